@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnscope.plans import accounts, data_quality, engagement, operations, reports, revenue
 from churnscope.plans import features as feat
-from churnscope.plans import revenue
+from churnscope.sources import schemas
 from churnscope.sources.tables import load, load_many
 
 
@@ -55,3 +56,248 @@ def customer_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_usage(spark: SparkSession, folder: str) -> DataFrame:
     return feat.latest_usage(load(spark, folder, "usage_metrics"))
+
+
+# ---- accounts -------------------------------------------------------------
+
+def duplicate_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return accounts.duplicate_accounts(load(spark, folder, "customers"))
+
+
+def accounts_per_domain(spark: SparkSession, folder: str) -> DataFrame:
+    return accounts.accounts_per_domain(load(spark, folder, "customers"))
+
+
+def duplicate_account_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return accounts.duplicate_account_clusters(load(spark, folder, "customers"))
+
+
+def customer_store_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_many(spark, folder, ["customers", "plans", "customer_docs"])
+    return accounts.customer_store_reconciliation(t["customers"], t["plans"], t["customer_docs"])
+
+
+# ---- engagement -----------------------------------------------------------
+
+def session_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.session_stats(load(spark, folder, "sessions"))
+
+
+def feature_session_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.feature_session_stats(load(spark, folder, "sessions"))
+
+
+def feature_engagement(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.feature_engagement(load(spark, folder, "product_events"))
+
+
+def approx_feature_users(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.approx_feature_users(load(spark, folder, "product_events"))
+
+
+def onboarding_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.onboarding_funnel(load(spark, folder, "product_events"))
+
+
+def funnel_step_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_many(spark, folder, ["product_events", "customers", "plans"])
+    return engagement.funnel_step_conversion(t["product_events"], t["customers"], t["plans"])
+
+
+def onboarding_depth_vs_churn(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.onboarding_depth_vs_churn(load(spark, folder, "product_events"),
+                                                load(spark, folder, "customers"))
+
+
+def upsell_fixed(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.upsell_fixed(load(spark, folder, "sessions"), load(spark, folder, "customer_docs"))
+
+
+def upsell_relative(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.upsell_relative(load(spark, folder, "sessions"), load(spark, folder, "customer_docs"))
+
+
+def customer_session_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.customer_session_documents(load(spark, folder, "customer_docs"),
+                                                 load(spark, folder, "sessions"))
+
+
+def top_customers_by_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.top_customers_by_sessions(load(spark, folder, "sessions"))
+
+
+def daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.daily_active_users(load(spark, folder, "product_events"))
+
+
+def event_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.event_sessions(load(spark, folder, "product_events"))
+
+
+def late_event_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.late_event_audit(load(spark, folder, "product_events"))
+
+
+def approx_session_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.approx_session_percentiles(load(spark, folder, "sessions"))
+
+
+# ---- data quality ---------------------------------------------------------
+
+def _all_tables(spark: SparkSession, folder: str, names=None):
+    return load_many(spark, folder, names or list(schemas.TABLES))
+
+
+def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return data_quality.null_profile(_all_tables(spark, folder))
+
+
+def duplicate_count(spark: SparkSession, folder: str) -> DataFrame:
+    return data_quality.duplicate_count(_all_tables(spark, folder))
+
+
+def unique_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return data_quality.unique_violations(_all_tables(spark, folder))
+
+
+def not_null_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return data_quality.not_null_violations(_all_tables(spark, folder, schemas.RELATIONAL))
+
+
+def domain_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return data_quality.domain_violations(_all_tables(spark, folder, ["plans", "subscriptions", "support_tickets"]))
+
+
+def orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return data_quality.orphan_rows(_all_tables(spark, folder, schemas.RELATIONAL))
+
+
+def date_order_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return data_quality.date_order_violations(
+        _all_tables(spark, folder, ["customers", "subscriptions", "support_tickets", "sessions"]))
+
+
+def type_check(spark: SparkSession, folder: str) -> DataFrame:
+    return data_quality.type_check(_all_tables(spark, folder, schemas.RELATIONAL))
+
+
+def ltv_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return data_quality.ltv_outliers(load(spark, folder, "customers"))
+
+
+# ---- reports over the enriched customer table ------------------------------
+
+def churn_by_tier(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.churn_by_tier(_features(spark, folder))
+
+
+def ltv_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.ltv_summary(_features(spark, folder))
+
+
+def ltv_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.ltv_distribution(_features(spark, folder))
+
+
+def tenure_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.tenure_distribution(_features(spark, folder))
+
+
+def ltv_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.ltv_quantiles(_features(spark, folder))
+
+
+def approx_ltv_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.approx_ltv_quantiles(_features(spark, folder))
+
+
+def tenure_by_status(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.tenure_by_status(_features(spark, folder))
+
+
+def ticket_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.ticket_distribution(_features(spark, folder))
+
+
+def ticket_density(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.ticket_density(_features(spark, folder))
+
+
+def engagement_points(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.engagement_points(_features(spark, folder))
+
+
+def signups_vs_churns(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.signups_vs_churns(load(spark, folder, "customers"))
+
+
+def executive_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.executive_summary(_features(spark, folder), load(spark, folder, "subscriptions"))
+
+
+def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.kpi_summary(_features(spark, folder))
+
+
+def tier_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.tier_stats(_features(spark, folder))
+
+
+def country_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.country_summary(load(spark, folder, "customers"))
+
+
+def tier_slice(spark: SparkSession, folder: str, tier: str = "pro") -> DataFrame:
+    return reports.tier_slice(_features(spark, folder), tier)
+
+
+def tenure_ttest(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.tenure_ttest(_features(spark, folder))
+
+
+def ticket_ttest(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.ticket_ttest(_features(spark, folder))
+
+
+def low_login_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.low_login_accounts(_features(spark, folder))
+
+
+def upgrade_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.upgrade_candidates(_features(spark, folder))
+
+
+def tenure_survival_by_tier(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.tenure_survival_by_tier(_features(spark, folder))
+
+
+# ---- operations -------------------------------------------------------------
+
+def ticket_resolution_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.ticket_resolution_stats(load(spark, folder, "support_tickets"))
+
+
+def ticket_category_mix(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_many(spark, folder, ["support_tickets", "customers", "plans"])
+    return operations.ticket_category_mix(t["support_tickets"], t["customers"], t["plans"])
+
+
+def monthly_usage_by_tier(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_many(spark, folder, ["usage_metrics", "customers", "plans"])
+    return operations.monthly_usage_by_tier(t["usage_metrics"], t["customers"], t["plans"])
+
+
+def mrr_month_over_month(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.mrr_month_over_month(load(spark, folder, "subscriptions"))
+
+
+def signup_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.signup_cohort_retention(load(spark, folder, "customers"))
+
+
+def plan_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.plan_transitions(load(spark, folder, "subscriptions"), load(spark, folder, "plans"))
+
+
+def ticket_sequence_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.ticket_sequence_ids(load(spark, folder, "support_tickets"))
