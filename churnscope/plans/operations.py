@@ -111,8 +111,9 @@ def signup_cohort_retention(customers: DataFrame, last_month: dt.date = LAST_MON
             .withColumn("__m", F.explode(F.sequence("cohort_month", F.lit(last_month),
                                                     F.expr("INTERVAL 1 MONTH"))))
             .withColumn("months_since", F.months_between("__m", "cohort_month").cast("int")))
-    joined = grid.join(lost, (grid["cohort_month"] == lost["cohort_month"])
-                       & (lost["churn_month"] <= grid["__m"]), "left").drop(lost["cohort_month"])
+    lost = lost.withColumnRenamed("cohort_month", "__lost_cohort")
+    joined = grid.join(lost, (F.col("cohort_month") == F.col("__lost_cohort"))
+                       & (F.col("churn_month") <= F.col("__m")), "left")
     g = joined.groupBy("cohort_month", "months_since", "cohort_size").agg(
         F.coalesce(F.sum("__lost"), F.lit(0)).alias("__lost"))
     retained = (F.col("cohort_size") - F.col("__lost")).cast("long")
