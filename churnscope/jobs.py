@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnscope.plans import accounts, data_quality, engagement, operations, reports, revenue
+from churnscope.plans import accounts, data_quality, engagement, loading, operations, reports, revenue, studies
 from churnscope.plans import features as feat
 from churnscope.sources import schemas
+from churnscope.sources.store import ResultStore
 from churnscope.sources.tables import load, load_many
 
 
@@ -301,3 +302,48 @@ def plan_transitions(spark: SparkSession, folder: str) -> DataFrame:
 
 def ticket_sequence_ids(spark: SparkSession, folder: str) -> DataFrame:
     return operations.ticket_sequence_ids(load(spark, folder, "support_tickets"))
+
+
+# ---- jobs that store their results ----------------------------------------
+
+def _store(spark: SparkSession, job: str, run_id: str | None) -> ResultStore:
+    return ResultStore.for_job(spark, job, run_id)
+
+
+def customer_features_stored(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """The enriched customer table, stored for the downstream reports and read back."""
+    return _store(spark, "customer_features", run_id).write(_features(spark, folder), "customer_features")
+
+
+def load_relational_tables(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    return loading.load_relational_tables(load_many(spark, folder, schemas.RELATIONAL),
+                                          _store(spark, "relational_tables", run_id))
+
+
+def load_document_collections(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    return loading.load_document_collections(load_many(spark, folder, schemas.DOCUMENTS),
+                                             _store(spark, "document_collections", run_id))
+
+
+def customer_snapshot_csv(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    return loading.customer_snapshot_csv(spark, _features(spark, folder), _store(spark, "customer_snapshot", run_id))
+
+
+def sql_churn_report(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    return studies.sql_churn_report(load_many(spark, folder, schemas.RELATIONAL),
+                                    _store(spark, "sql_churn_report", run_id))
+
+
+def document_engagement_report(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    return studies.document_engagement_report(load_many(spark, folder, schemas.DOCUMENTS),
+                                              _store(spark, "document_engagement_report", run_id))
+
+
+def churn_wrangling_report(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    return studies.churn_wrangling_report(load_many(spark, folder, schemas.RELATIONAL),
+                                          _store(spark, "churn_wrangling_report", run_id))
+
+
+def dashboard_data_build(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    return studies.dashboard_data_build(load_many(spark, folder, schemas.RELATIONAL),
+                                        _store(spark, "dashboard_data_build", run_id))

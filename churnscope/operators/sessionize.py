@@ -28,6 +28,10 @@ def gap_sessions(events: DataFrame, key: str, ts: str, gap_minutes: int = 30,
          .withColumn("__us", F.unix_micros(F.col("__t").cast("timestamp")))
          .withColumn("__b", F.floor(F.col("__us") / F.lit(bucket_us)).cast("long")))
 
+    # Equal timestamps of a key collapse into one row with a count, so the
+    # order inside every window below is unique and the same in each window.
+    e = e.groupBy("__k", "__b", "__us").agg(F.min("__t").alias("__t"), F.count(F.lit(1)).alias("__c"))
+
     in_bucket = Window.partitionBy("__k", "__b").orderBy("__us")
     e = e.withColumn("__prev", F.lag("__us").over(in_bucket))
 
@@ -49,5 +53,5 @@ def gap_sessions(events: DataFrame, key: str, ts: str, gap_minutes: int = 30,
     session = F.coalesce(F.col("__open"), F.col("__carried"))
     out = (e.groupBy("__k", session.alias("__s"))
            .agg(F.min("__t").alias("session_start"), F.max("__t").alias("session_end"),
-                F.count(F.lit(1)).alias("events")))
+                F.sum("__c").alias("events")))
     return out.select(F.col("__k").alias(key), "session_start", "session_end", "events")

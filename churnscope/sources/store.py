@@ -56,8 +56,9 @@ def committed_versions(spark: SparkSession, folder: str) -> list[str]:
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("v="):
-            marker = status.getPath().suffix("/_SUCCESS")
-            if fs.exists(marker):
+            done = status.getPath().suffix("/_SUCCESS")
+            stream_log = status.getPath().suffix("/_spark_metadata")
+            if fs.exists(done) or fs.exists(stream_log):
                 found.append(name)
     return sorted(found)
 
@@ -83,9 +84,13 @@ class ResultStore:
         df.write.format(fmt).options(**options).mode("errorifexists").save(path)
         return self.spark.read.format(fmt).options(**options).load(path)
 
-    def read(self, name: str) -> DataFrame:
-        """The newest committed version of ``name``."""
+    def path_of(self, name: str) -> str:
+        """Folder of the newest committed version of ``name``."""
         versions = committed_versions(self.spark, f"{self.root}/{name}")
         if not versions:
             raise FileNotFoundError(f"no committed version of {name} under {self.root}")
-        return self.spark.read.parquet(f"{self.root}/{name}/{versions[-1]}")
+        return f"{self.root}/{name}/{versions[-1]}"
+
+    def read(self, name: str) -> DataFrame:
+        """The newest committed version of ``name``."""
+        return self.spark.read.parquet(self.path_of(name))
