@@ -14,7 +14,8 @@ from churnscope.plans import accounts, data_quality, engagement, loading, operat
 from churnscope.plans import features as feat
 from churnscope.sources import schemas
 from churnscope.sources.store import ResultStore
-from churnscope.sources.tables import load, load_many
+from churnscope.sources.tables import load, load_many, table_path
+from churnscope.streaming import reports as stream_reports
 
 
 def _features(spark: SparkSession, folder: str) -> DataFrame:
@@ -347,3 +348,24 @@ def churn_wrangling_report(spark: SparkSession, folder: str, run_id: str | None
 def dashboard_data_build(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     return studies.dashboard_data_build(load_many(spark, folder, schemas.RELATIONAL),
                                         _store(spark, "dashboard_data_build", run_id))
+
+
+# ---- streaming --------------------------------------------------------------
+
+def _stream_state(spark: SparkSession, job: str, run_id: str | None) -> str:
+    return ResultStore.for_job(spark, job, run_id).version_path("state")
+
+
+def streaming_session_stats(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    return stream_reports.streaming_session_stats(spark, table_path(folder, "sessions"),
+                                                  _stream_state(spark, "streaming_session_stats", run_id))
+
+
+def streaming_daily_active_users(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    return stream_reports.streaming_daily_active_users(spark, table_path(folder, "product_events"),
+                                                       _stream_state(spark, "streaming_daily_active_users", run_id))
+
+
+def streaming_feature_counts_hourly(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    return stream_reports.streaming_feature_counts_hourly(
+        spark, table_path(folder, "product_events"), _stream_state(spark, "streaming_feature_counts_hourly", run_id))

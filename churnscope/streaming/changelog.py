@@ -1,0 +1,65 @@
+"""An append-only change log fed by ``foreachBatch``, exactly once per micro-batch.
+
+A streaming aggregation in update mode emits, per micro-batch, the groups
+whose values changed. ``ChangeLog`` stores each micro-batch under its batch
+id; a batch that Spark replays after a failure finds its id already
+committed and is skipped, and a half-written attempt is never read. The
+current value of a group is its row from the newest batch.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from churnscope.sources.store import _fs
+
+
+class ChangeLog:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _batch_dir(self, batch_id: int) -> str:
+        return f"{self.root}/batch={batch_id:012d}"
+
+    def _committed_attempts(self) -> list[tuple[int, str]]:
+        fs, hpath = _fs(self.spark, self.root)
+        if not fs.exists(hpath):
+            return []
+        out = []
+        for b in fs.listStatus(hpath):
+            name = b.getPath().getName()
+            if not (b.isDirectory() and name.startswith("batch=")):
+                continue
+            attempts = sorted(a.getPath().getName() for a in fs.listStatus(b.getPath())
+                              if a.isDirectory() and fs.exists(a.getPath().suffix("/_SUCCESS")))
+            if attempts:
+                out.append((int(name.split("=")[1]), f"{self.root}/{name}/{attempts[0]}"))
+        return sorted(out)
+
+    def is_committed(self, batch_id: int) -> bool:
+        return any(b == batch_id for b, _ in self._committed_attempts())
+
+    def append(self, df: DataFrame, batch_id: int) -> None:
+        """``foreachBatch`` sink: store the batch's changed rows once per batch id."""
+        if self.is_committed(batch_id):
+            return
+        (df.withColumn("__batch", F.lit(batch_id).cast("long"))
+         .write.mode("errorifexists").parquet(f"{self._batch_dir(batch_id)}/attempt={uuid.uuid4().hex}"))
+
+    def current(self, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
+        """The newest row of every key across all committed batches."""
+        paths = [p for _, p in self._committed_attempts()]
+        full = T.StructType(list(schema.fields) + [T.StructField("__batch", T.LongType())])
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(full).parquet(*paths)
+        values = [c for c in schema.fieldNames() if c not in keys]
+        latest = rows.groupBy(*keys).agg(
+            F.max_by(F.struct(*values), F.col("__batch")).alias("__v"))
+        return latest.select(*keys, *[F.col(f"__v.{c}").alias(c) for c in values])
