@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnscope.plans import accounts, data_quality, engagement, loading, operations, reports, revenue, studies
 from churnscope.plans import features as feat
+from churnscope.plans import propensity
 from churnscope.sources import schemas
 from churnscope.sources.store import ResultStore
 from churnscope.sources.tables import load, load_many, table_path
@@ -369,3 +370,8 @@ def streaming_daily_active_users(spark: SparkSession, folder: str, run_id: str |
 def streaming_feature_counts_hourly(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     return stream_reports.streaming_feature_counts_hourly(
         spark, table_path(folder, "product_events"), _stream_state(spark, "streaming_feature_counts_hourly", run_id))
+
+
+def churn_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
+    return propensity.churn_propensity_model(_features(spark, folder), load(spark, folder, "sessions"),
+                                             load(spark, folder, "product_events"))

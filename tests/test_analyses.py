@@ -228,3 +228,20 @@ def test_store_versions_replace_without_deleting(spark, tmp_path):
     store_b.write(spark.range(5), "t")
     assert store_b.read("t").count() == 5
     assert len(list((tmp_path / "store" / "t").iterdir())) == 2
+
+
+def test_propensity_model_beats_chance_on_held_out_customers(spark, sf001):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    from churnscope.plans import propensity
+    inputs = propensity.propensity_features(jobs.customer_features(spark, sf001),
+                                            spark.read.parquet(f"{sf001}/sessions.parquet"),
+                                            spark.read.parquet(f"{sf001}/product_events.parquet"))
+    held_out = F.pmod(F.xxhash64("customer_id"), F.lit(5)) == 0
+    model = propensity.fit_propensity(inputs.filter(~held_out))
+    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(inputs.filter(held_out)))
+    assert auc > 0.7
+    scored = jobs.churn_propensity_model(spark, sf001)
+    active = jobs.customer_features(spark, sf001).filter(~F.col("churned"))
+    assert scored.count() == active.count()
+    assert scored.filter((F.col("churn_probability") < 0) | (F.col("churn_probability") > 1)).count() == 0
