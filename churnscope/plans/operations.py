@@ -46,7 +46,7 @@ def ticket_category_mix(tickets: DataFrame, customers: DataFrame, plans: DataFra
     t = tickets.select("customer_id", F.lower(F.trim("category")).alias("category")).join(c, "customer_id")
     g = t.groupBy("tier", "churned", "category").agg(F.count(F.lit(1)).alias("tickets"))
     totals = g.groupBy("tier", "churned").agg(F.sum("tickets").alias("__all"))
-    return (join_null_safe(g, bounded_broadcast(totals), ["tier", "churned"])
+    return (join_null_safe(g, totals, ["tier", "churned"])
             .withColumn("share", F.col("tickets") / F.col("__all")).drop("__all"))
 
 

@@ -89,8 +89,7 @@ def ltv_ranking(customers: DataFrame, plans: DataFrame) -> DataFrame:
     running = ordered_prefix(c, ["tier"], order, sums=["ltv"])
     tier_ranks = value_ranks(c, ["tier"], "ltv").select("tier", "ltv", "rank")
     overall = value_ranks(c, [], "ltv").select("ltv", "dense_rank")
-    means = bounded_broadcast(c.groupBy("tier").agg(
-        exact_mean(F.sum("ltv"), F.count("ltv")).alias("__mean")))
+    means = c.groupBy("tier").agg(exact_mean(F.sum("ltv"), F.count("ltv")).alias("__mean"))
     out = join_null_safe(running, tier_ranks, ["tier", "ltv"])
     out = join_null_safe(out, overall, ["ltv"])
     out = join_null_safe(out, means, ["tier"])
