@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from churnscope.functions.scalar import email_domain
 from churnscope.operators.common import bounded_broadcast
 from churnscope.operators.graph import connected_components
+from churnscope.operators.joins import join_self_band
 
 NAME_MATCH = "exact name match"
 DOMAIN_MATCH = "same domain, close signup date"
@@ -36,27 +37,12 @@ def duplicate_accounts(customers: DataFrame, days: int = 30,
     ``skip_domains`` leaves out the domain rule for shared mail providers.
     """
     c = _keyed(customers)
-    a = c.select([F.col(x).alias(f"{x}_a") for x in c.columns])
-    b = c.select([F.col(x).alias(f"{x}_b") for x in c.columns])
-
-    by_name = (a.join(b, (F.col("lname_a") == F.col("lname_b"))
-                      & (F.col("customer_id_a") < F.col("customer_id_b")))
-               .withColumn("reason", F.lit(NAME_MATCH)))
-
-    width = days + 1
-    bucket = lambda side: F.floor(F.unix_date(F.col(f"signup_date_{side}")) / width).cast("long")
-    a_dom = a.filter(~F.col("domain_a").isin(list(skip_domains))) if skip_domains else a
-    a_dom = a_dom.withColumn("__bucket", bucket("a"))
-    b_dom = (b.withColumn("__bucket", F.explode(F.array(
-        bucket("b") - 1, bucket("b"), bucket("b") + 1))))
-    b_dom = b_dom.withColumnRenamed("__bucket", "__bucket_b")
-    on = (F.col("domain_a") == F.col("domain_b")) & (F.col("__bucket") == F.col("__bucket_b"))
-    by_domain = (a_dom.join(b_dom, on).drop("__bucket", "__bucket_b")
-                 .filter((F.col("customer_id_a") < F.col("customer_id_b"))
-                         & (F.abs(F.datediff("signup_date_b", "signup_date_a")) <= days)
-                         & ~F.col("lname_a").eqNullSafe(F.col("lname_b")))
-                 .withColumn("reason", F.lit(DOMAIN_MATCH)))
-    pairs = by_name.unionByName(by_domain)
+    block = F.col("domain")
+    if skip_domains:
+        block = F.when(~F.col("domain").isin(list(skip_domains)), F.col("domain"))
+    c = c.withColumn("block", block)
+    pairs = join_self_band(c, "customer_id", "lname", "block", "signup_date", days).withColumn(
+        "reason", F.when(F.col("by_exact"), F.lit(NAME_MATCH)).otherwise(F.lit(DOMAIN_MATCH)))
     return (pairs.select(
         F.col("customer_id_a").alias("id_a"), "name_a", "email_a",
         F.col("customer_id_b").alias("id_b"), "name_b", "email_b",

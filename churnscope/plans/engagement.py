@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from churnscope.functions.scalar import round_ratio
 from churnscope.operators.common import attach_scalar, bounded_broadcast, drop_copies
+from churnscope.operators.joins import lookup_nested
 from churnscope.operators.sessionize import gap_sessions
 from churnscope.sources.schemas import ONBOARDING_STEPS
 
@@ -220,17 +221,10 @@ def upsell_relative(sessions: DataFrame, docs: DataFrame, tier: str = "free",
 
 def customer_session_documents(docs: DataFrame, sessions: DataFrame) -> DataFrame:
     """Each account document with its sessions nested, sorted by start then id; empty when none."""
-    s = unique_sessions(sessions).filter(F.col("customer_id").isNotNull())
-    nested = s.groupBy("customer_id").agg(F.sort_array(F.collect_list(F.struct(
-        "session_start", "session_id", "duration_mins", "feature_used", "page_views"))).alias("__s"))
-    ordered = F.transform("__s", lambda x: F.struct(
-        x["session_id"].alias("session_id"), x["session_start"].alias("session_start"),
-        x["duration_mins"].alias("duration_mins"), x["feature_used"].alias("feature_used"),
-        x["page_views"].alias("page_views")))
-    empty = F.array().cast("array<struct<session_id:bigint,session_start:timestamp_ntz,"
-                           "duration_mins:int,feature_used:string,page_views:int>>")
-    return (docs.select("customer_id", "tier").join(nested, "customer_id", "left")
-            .select("customer_id", "tier", F.coalesce(ordered, empty).alias("sessions")))
+    s = unique_sessions(sessions)
+    fields = ["session_id", "session_start", "duration_mins", "feature_used", "page_views"]
+    return lookup_nested(docs.select("customer_id", "tier"), s, "customer_id", "customer_id", "sessions",
+                         fields, ["session_start", "session_id"])
 
 
 def top_customers_by_sessions(sessions: DataFrame, k: int = 100) -> DataFrame:

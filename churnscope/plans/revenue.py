@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnscope.functions.scalar import exact_mean, month_start, round_ratio
 from churnscope.operators.common import attach_scalar, bounded_broadcast, join_null_safe
+from churnscope.operators.joins import join_lookback
 from churnscope.operators.ranking import ordered_prefix, value_ranks
+from churnscope.operators.windows import lag_growth, rolling_ratio, running_total
 
 MONEY = T.DecimalType(20, 2)
 
@@ -114,12 +116,9 @@ def pre_downgrade_tickets(customers: DataFrame, plans: DataFrame, subscriptions:
     downgraders = (subscriptions
                    .filter((F.col("status") == "downgraded") & F.col("customer_id").isNotNull())
                    .groupBy("customer_id").agg(F.min("start_date").alias("downgrade_date")))
-    start = F.date_sub("downgrade_date", days).cast("timestamp_ntz")
-    end = F.col("downgrade_date").cast("timestamp_ntz")
-    counted = (tickets.select("customer_id", "created_at")
-               .join(downgraders, "customer_id", "inner")
-               .filter((F.col("created_at") >= start) & (F.col("created_at") < end))
-               .groupBy("customer_id").agg(F.count(F.lit(1)).alias("__n")))
+    counted = (join_lookback(downgraders, tickets.select("customer_id", "created_at").filter(
+        F.col("customer_id").isNotNull()), "customer_id", "downgrade_date", "created_at", days)
+        .groupBy("customer_id").agg(F.count("created_at").alias("__n")))
     per = (downgraders.join(counted, "customer_id", "left")
            .withColumn("tickets_before_downgrade", F.coalesce("__n", F.lit(0)).cast("long"))
            .drop("__n"))
@@ -152,18 +151,13 @@ def _monthly_counts(customers: DataFrame, subscriptions: DataFrame) -> DataFrame
 
 def _trend_columns(months: DataFrame) -> DataFrame:
     # One row per month: these windows sort a few hundred rows at most.
-    w = Window.orderBy("month")
-    frame3 = w.rowsBetween(-2, Window.currentRow)
-    prev = F.lag("new_customers").over(w)
+    prev, growth = lag_growth("new_customers", "month")
     return months.select(
         "month", "new_customers", "churned", "new_mrr",
-        F.sum("new_customers").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        .cast("long").alias("cumulative_customers"),
+        running_total("new_customers", "month").cast("long").alias("cumulative_customers"),
         prev.cast("long").alias("prev_month_signups"),
-        round_ratio(F.col("new_customers") - prev, prev, 2, "half_up", scale=100)
-        .cast(MONEY).alias("mom_growth_pct"),
-        round_ratio(F.sum("churned").over(frame3), F.sum("new_customers").over(frame3), 2, "half_up",
-                    scale=100).cast(MONEY).alias("rolling_3m_churn_pct"),
+        growth.cast(MONEY).alias("mom_growth_pct"),
+        rolling_ratio("churned", "new_customers", "month", rows=3).cast(MONEY).alias("rolling_3m_churn_pct"),
     ).orderBy("month")
 
 
