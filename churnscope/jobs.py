@@ -375,3 +375,13 @@ def streaming_feature_counts_hourly(spark: SparkSession, folder: str, run_id: st
 def churn_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
     return propensity.churn_propensity_model(_features(spark, folder), load(spark, folder, "sessions"),
                                              load(spark, folder, "product_events"))
+
+
+def mrr_movements(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_many(spark, folder, ["subscriptions", "customers", "plans"])
+    return operations.mrr_movements(t["subscriptions"], t["customers"], t["plans"])
+
+
+def ticket_load_before_churn(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_many(spark, folder, ["customers", "plans", "support_tickets"])
+    return operations.ticket_load_before_churn(t["customers"], t["plans"], t["support_tickets"])

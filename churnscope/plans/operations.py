@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from churnscope.functions.scalar import month_start
 from churnscope.operators.common import bounded_broadcast, join_null_safe
-from churnscope.operators.ranking import sequence_ids
+from churnscope.operators.joins import join_lookback
+from churnscope.operators.ranking import ordered_prefix, sequence_ids
 from churnscope.operators.stats import exact_quantiles
 
 LAST_MONTH = dt.date(2024, 2, 1)
@@ -145,3 +146,67 @@ def ticket_sequence_ids(tickets: DataFrame) -> DataFrame:
     t = tickets.select("ticket_id", "created_at")
     return sequence_ids(t, [F.col("created_at").asc_nulls_last(), F.col("ticket_id").asc()]).select(
         "ticket_id", F.col("seq").cast("long").alias("seq"))
+
+
+def mrr_movements(subscriptions: DataFrame, customers: DataFrame, plans: DataFrame,
+                  last_month: dt.date = LAST_MONTH) -> DataFrame:
+    """Monthly MRR movements per tier: new, expansion, contraction and churned revenue.
+
+    A customer's MRR at a month end is the sum over its subscription rows
+    covering that day (as in ``mrr_month_over_month``). It only changes in
+    months where one of its rows starts or ends, so each row contributes a
+    +mrr and a -mrr change; the customer's running total over its change
+    months (range-cut, so no account sits in one task) gives the MRR before
+    and after every change. A change from 0 is new, from positive to 0 is
+    churned, and otherwise expansion or contraction. Tier is the customer's
+    own plan tier (NULL when unknown); rows without a customer are left out.
+    """
+    s = subscriptions.filter(F.col("customer_id").isNotNull()).select(
+        "customer_id", month_start("start_date").alias("m0"), month_start("end_date").alias("m1"), "mrr")
+    valid = s.filter(F.col("m1").isNull() | (F.col("m1") > F.col("m0")))
+    deltas = (valid.select("customer_id", F.explode(F.array(
+        F.struct(F.col("m0").alias("month"), F.col("mrr").alias("d")),
+        F.struct(F.col("m1").alias("month"), (-F.col("mrr")).alias("d")))).alias("e"))
+        .select("customer_id", "e.*")
+        .filter(F.col("month").isNotNull() & (F.col("month") <= F.lit(last_month)))
+        .groupBy("customer_id", "month").agg(F.sum("d").alias("d"))
+        .filter(F.col("d") != 0))
+    running = ordered_prefix(deltas, ["customer_id"], [F.col("month").asc()], sums=["d"])
+    after = F.col("_cum_d")
+    before = after - F.col("d")
+    kind = (F.when(before == 0, "new").when(after == 0, "churned")
+            .when(F.col("d") > 0, "expansion").otherwise("contraction"))
+    moves = running.select("customer_id", "month", "d", kind.alias("kind"))
+    tiers = _tiers(customers, plans).select("customer_id", "tier")
+    j = moves.join(tiers, "customer_id", "left")
+    money = "decimal(22,2)"
+
+    def total(k: str):
+        return F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("d"))), F.lit(0)).cast(money)
+
+    return (j.groupBy("month", "tier").agg(
+        total("new").alias("new_mrr"), total("expansion").alias("expansion_mrr"),
+        (-total("contraction")).cast(money).alias("contraction_mrr"),
+        (-total("churned")).cast(money).alias("churned_mrr"),
+        F.sum("d").cast(money).alias("net_change"),
+        F.countDistinct(F.when(F.col("kind") == "new", F.col("customer_id"))).alias("new_customers"),
+        F.countDistinct(F.when(F.col("kind") == "churned", F.col("customer_id"))).alias("churned_customers")))
+
+
+def ticket_load_before_churn(customers: DataFrame, plans: DataFrame, tickets: DataFrame,
+                             as_of: dt.date = dt.date(2024, 3, 1), days: int = 90) -> DataFrame:
+    """Tickets per account in the ``days`` before churn, against the ``days`` before ``as_of`` for retained accounts.
+
+    Each account gets one anchor: its churn date when churned, else
+    ``as_of``. Tickets count in ``[anchor - days, anchor)``. One row per
+    (tier, churned): accounts, tickets in the window, and tickets per account.
+    """
+    c = _tiers(customers, plans).select(
+        "customer_id", "tier", F.col("churn_date").isNotNull().alias("churned"),
+        F.coalesce("churn_date", F.lit(as_of)).alias("anchor"))
+    t = tickets.filter(F.col("customer_id").isNotNull()).select("customer_id", "created_at")
+    per = (join_lookback(c, t, "customer_id", "anchor", "created_at", days)
+           .groupBy("customer_id", "tier", "churned").agg(F.count("created_at").alias("n")))
+    g = per.groupBy("tier", "churned").agg(F.count(F.lit(1)).alias("accounts"),
+                                           F.sum("n").cast("long").alias("tickets"))
+    return g.withColumn("tickets_per_account", F.col("tickets") / F.col("accounts"))
