@@ -8,6 +8,7 @@ the exact value and never on a binary approximation.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
@@ -19,8 +20,31 @@ __all__ = [
     "col_of", "email_domain", "month_start", "days_between", "shift_days",
     "safe_ratio", "round_ratio", "exact_mean", "round_half_up", "round_half_even",
     "clamp_scaled", "map_values", "case_when", "order_position", "month_end",
+    "ntz_micros", "ntz_from_micros", "event_time",
 ]
 
+_EPOCH = dt.datetime(1970, 1, 1)
+
+
+def ntz_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 to a zone-less timestamp, independent of the session time zone."""
+    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), col_of(ts))
+
+
+def ntz_from_micros(us: Column | str) -> Column:
+    """The zone-less timestamp ``us`` microseconds after 1970-01-01."""
+    secs = (col_of(us) / F.lit(1_000_000)).cast(T.DecimalType(18, 6))
+    return F.lit(_EPOCH).cast("timestamp_ntz") + F.make_dt_interval(secs=secs)
+
+
+def event_time(ts: Column | str) -> Column:
+    """A zoned timestamp whose UTC reading equals the zone-less wall clock, for watermarks and windows.
+
+    Event-time windows computed on it start on whole wall-clock hours and
+    days whatever the session time zone.
+    """
+    return F.timestamp_micros(ntz_micros(ts))
+
 
 def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnscope.functions.scalar import ntz_micros
+
 MICROS_PER_MINUTE = 60_000_000
 
 
@@ -25,7 +27,7 @@ def gap_sessions(events: DataFrame, key: str, ts: str, gap_minutes: int = 30,
     bucket_us = bucket_minutes * MICROS_PER_MINUTE
     gap_us = gap_minutes * MICROS_PER_MINUTE
     e = (events.select(F.col(key).alias("__k"), F.col(ts).alias("__t"))
-         .withColumn("__us", F.unix_micros(F.col("__t").cast("timestamp")))
+         .withColumn("__us", ntz_micros("__t"))
          .withColumn("__b", F.floor(F.col("__us") / F.lit(bucket_us)).cast("long")))
 
     # Equal timestamps of a key collapse into one row with a count, so the

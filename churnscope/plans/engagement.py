@@ -258,8 +258,7 @@ def event_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
 def late_event_audit(events: DataFrame, late_hours: int = 24) -> DataFrame:
     """Events, late events (arriving over ``late_hours`` after they happened) and the worst delay per day."""
     e = unique_events(events.select("event_id", "timestamp", "received_at"))
-    delay_us = F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(
-        F.col("timestamp").cast("timestamp"))
+    delay_us = F.timestamp_diff("MICROSECOND", F.col("timestamp"), F.col("received_at"))
     return e.groupBy(F.to_date("timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("events"),
         F.count(F.when(delay_us > late_hours * 3_600_000_000, F.lit(1))).alias("late_events"),

@@ -27,8 +27,7 @@ def ticket_resolution_stats(tickets: DataFrame) -> DataFrame:
     Only tickets resolved at or after creation enter the resolution figures;
     the median interpolates exactly between the two middle durations.
     """
-    us = (F.unix_micros(F.col("resolved_at").cast("timestamp"))
-          - F.unix_micros(F.col("created_at").cast("timestamp")))
+    us = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("resolved_at"))
     t = tickets.select("category", "severity", "resolved_at",
                        F.when(F.col("resolved_at") >= F.col("created_at"), us).alias("__us"))
     g = t.groupBy("category", "severity").agg(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnscope.functions.scalar import round_ratio
+from churnscope.functions.scalar import event_time, ntz_from_micros, round_ratio
 from churnscope.sources import schemas
 from churnscope.streaming.changelog import ChangeLog
 
@@ -92,8 +92,8 @@ def streaming_session_stats(spark: SparkSession, source: str, state_root: str,
 
 
 def _usage_events(stream: DataFrame) -> DataFrame:
-    # Watermarks need a zoned timestamp: the wall-clock time is read in the session time zone.
-    e = (stream.withColumn("__ts", F.col("timestamp").cast("timestamp"))
+    # Watermarks need a zoned timestamp; event_time keeps windows on wall-clock hours and days.
+    e = (stream.withColumn("__ts", event_time("timestamp"))
          .withWatermark("__ts", EVENT_LATENESS)
          .dropDuplicatesWithinWatermark(["event_id"]))
     return e.filter(F.col("event_type") == "usage")
@@ -116,7 +116,7 @@ def streaming_daily_active_users(spark: SparkSession, source: str, state_root: s
     e = _usage_events(read_stream(spark, source, schemas.PRODUCT_EVENTS, files_per_batch))
     partial = (e.groupBy(F.window("__ts", "1 day").alias("w"), "tier", "customer_id")
                .agg(F.count(F.lit(1)).alias("events"))
-               .select(F.to_date(F.col("w.start").cast("timestamp_ntz")).alias("day"), "tier", "customer_id", "events"))
+               .select(F.to_date(ntz_from_micros(F.unix_micros("w.start"))).alias("day"), "tier", "customer_id", "events"))
     log = ChangeLog(spark, f"{state_root}/changes")
     _run(partial, log, f"{state_root}/checkpoint")
     cur = log.current(DAU_PARTIAL, ["day", "tier", "customer_id"])
@@ -136,7 +136,7 @@ def streaming_feature_counts_hourly(spark: SparkSession, source: str, state_root
     e = _usage_events(read_stream(spark, source, schemas.PRODUCT_EVENTS, files_per_batch))
     partial = (e.groupBy(F.window("__ts", "1 hour").alias("w"), F.col("event").alias("feature"), "customer_id")
                .agg(F.count(F.lit(1)).alias("events"))
-               .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "feature", "customer_id", "events"))
+               .select(ntz_from_micros(F.unix_micros("w.start")).alias("window_start"), "feature", "customer_id", "events"))
     log = ChangeLog(spark, f"{state_root}/changes")
     _run(partial, log, f"{state_root}/checkpoint")
     cur = log.current(HOURLY_PARTIAL, ["window_start", "feature", "customer_id"])

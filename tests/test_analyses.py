@@ -245,3 +245,16 @@ def test_propensity_model_beats_chance_on_held_out_customers(spark, sf001):
     active = jobs.customer_features(spark, sf001).filter(~F.col("churned"))
     assert scored.count() == active.count()
     assert scored.filter((F.col("churn_probability") < 0) | (F.col("churn_probability") > 1)).count() == 0
+
+
+def test_time_arithmetic_ignores_session_time_zone(spark):
+    t0 = dt.datetime(2024, 3, 10, 1, 50)   # clocks in Los Angeles jump from 02:00 to 03:00 this night
+    df = spark.createDataFrame([(1, t0), (1, t0 + dt.timedelta(minutes=40)), (1, t0 + dt.timedelta(minutes=65))],
+                               "k long, ts timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = sorted((r.session_start, r.events) for r in gap_sessions(df, "k", "ts", 30).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [(t0, 1), (t0 + dt.timedelta(minutes=40), 2)]
