@@ -8,7 +8,6 @@ the exact value and never on a binary approximation.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
@@ -23,7 +22,8 @@ __all__ = [
     "ntz_micros", "ntz_from_micros", "event_time",
 ]
 
-_EPOCH = dt.datetime(1970, 1, 1)
+# Zone-less epoch, built from text so that no time zone takes part in the conversion.
+_EPOCH = "1970-01-01 00:00:00"
 
 
 def ntz_micros(ts: Column | str) -> Column:

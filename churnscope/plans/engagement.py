@@ -71,7 +71,7 @@ def recent_usage_events(events: DataFrame, as_of: dt.date = ANALYSIS_DATE, days:
     """Usage events from ``days`` before ``as_of`` on, with no upper bound, each id once."""
     cutoff = dt.datetime.combine(as_of - dt.timedelta(days=days), dt.time())
     recent = events.filter((F.col("event_type") == "usage")
-                           & (F.col("timestamp") >= F.lit(cutoff).cast("timestamp_ntz")))
+                           & (F.col("timestamp") >= F.lit(cutoff.isoformat(" ")).cast("timestamp_ntz")))
     return unique_events(recent.select("event_id", "tier", "event", "customer_id"))
 
 
