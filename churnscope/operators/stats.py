@@ -197,3 +197,17 @@ def latest_per_key(df: DataFrame, key: str, order: Sequence[str], cols: Sequence
     o = F.struct(*[F.col(c) for c in order])
     return df.groupBy(key).agg(*[
         F.max_by(F.col(c), F.when(F.col(c).isNotNull(), o)).alias(c) for c in cols])
+
+
+def pivot_table(df: DataFrame, index: Sequence[str], column: str, values: Sequence[object],
+                value: str, agg: str = "avg", names: Sequence[str] | None = None) -> DataFrame:
+    """Long to wide: one row per ``index``, one column per listed ``values`` of ``column``.
+
+    Listing the values avoids a pass to discover them; a cell with no rows is
+    NULL. ``names`` renames the new columns, in the order of ``values``.
+    """
+    wide = df.groupBy(*index).pivot(column, list(values)).agg(getattr(F, agg)(value))
+    if names:
+        wide = wide.select(*index, *[F.col(f"`{v}`").alias(n) for v, n in zip(
+            [str(v).lower() if isinstance(v, bool) else str(v) for v in values], names)])
+    return wide

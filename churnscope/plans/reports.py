@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from churnscope.functions.scalar import clamp_scaled, exact_mean, map_values, order_position, round_ratio
 from churnscope.operators.common import attach_scalar, complete_categories
-from churnscope.operators.stats import (box_stats, describe_by, exact_quantiles, kernel_density,
+from churnscope.operators.stats import (box_stats, describe_by, exact_quantiles, kernel_density, pivot_table,
                                         value_frequencies, welch_ttest)
 from churnscope.sources.schemas import COUNTRY_ISO3, TIERS
 
@@ -67,9 +67,8 @@ def approx_ltv_quantiles(features: DataFrame, probs=(0.01, 0.1, 0.5, 0.9, 0.99),
 
 def tenure_by_status(features: DataFrame) -> DataFrame:
     """Mean tenure of churned and retained customers for each of the four tiers."""
-    g = features.groupBy("tier").agg(
-        F.avg(F.when(F.col("churned"), F.col("tenure_days"))).alias("churned_avg_tenure"),
-        F.avg(F.when(~F.col("churned"), F.col("tenure_days"))).alias("retained_avg_tenure"))
+    g = pivot_table(features, ["tier"], "churned", [True, False], "tenure_days",
+                    names=["churned_avg_tenure", "retained_avg_tenure"])
     return complete_categories(g, "tier", TIERS)
 
 

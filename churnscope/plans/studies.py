@@ -7,6 +7,7 @@ caller can see at a glance what was produced.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +18,21 @@ from churnscope.sources import schemas
 from churnscope.sources.store import ResultStore
 
 
-def _store_all(store: ResultStore, results: Mapping[str, Callable[[], DataFrame]]) -> DataFrame:
-    counts = []
-    for name, make in results.items():
+def _store_all(store: ResultStore, results: Mapping[str, Callable[[], DataFrame]],
+               parallel: int = 4) -> DataFrame:
+    """Compute and store independent results, submitting up to ``parallel`` Spark jobs at once.
+
+    The results do not depend on each other, so their jobs share the
+    cluster instead of queueing; each write is still atomic on its own.
+    """
+    def one(item):
+        name, make = item
         stored = store.write(make(), name)
-        counts.append(stored.agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(name).alias("result_name"), "row_count"))
+        return (stored.agg(F.count(F.lit(1)).alias("row_count"))
+                .select(F.lit(name).alias("result_name"), "row_count"))
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        counts = list(pool.map(one, results.items()))
     return union_all(counts)
 
 
