@@ -55,3 +55,22 @@ def test_event_streams_equal_batch(spark, sf001, tmp_path):
                                                            F.countDistinct("customer_id").alias("users"))
     a, b = same_rows(hourly.collect(), batch.collect())
     assert a == b
+
+
+def test_collection_loader_is_exactly_once(spark, sf001, tmp_path):
+    from churnscope.streaming.loading import stream_collection
+
+    sessions = spark.read.schema(schemas.SESSIONS).parquet(f"{sf001}/sessions.parquet")
+    pieces = sessions.randomSplit([1.0, 1.0, 1.0], 5)
+    landing, target, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    pieces[0].coalesce(1).write.parquet(f"{landing}/b0")
+    stream_collection(spark, f"{landing}/*", schemas.SESSIONS, "session_id", target, ckpt, files_per_batch=1)
+    stream_collection(spark, f"{landing}/*", schemas.SESSIONS, "session_id", target, ckpt)   # rerun: nothing new
+    pieces[1].coalesce(1).write.parquet(f"{landing}/b1")
+    pieces[2].coalesce(1).write.parquet(f"{landing}/b2")
+    pieces[0].limit(30).coalesce(1).write.parquet(f"{landing}/b3")   # replayed copies
+    loaded = stream_collection(spark, f"{landing}/*", schemas.SESSIONS, "session_id", target, ckpt,
+                               files_per_batch=1)
+    expected = engagement.unique_sessions(sessions)
+    a, b = same_rows(loaded.collect(), expected.collect())
+    assert a == b
