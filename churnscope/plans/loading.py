@@ -8,6 +8,7 @@ stopped run never leaves a half-written table behind.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,16 +82,23 @@ def load_relational_tables(tables: Mapping[str, DataFrame], store: ResultStore)
     references against it. No value is altered.
     """
     clean: dict[str, DataFrame] = {}
-    summary = []
-    for name in schemas.RELATIONAL:
+
+    def validate(name: str) -> DataFrame:
         src = tables[name]
-        flagged = quarantine_rules(name, src, clean)
+        # The rules are evaluated once; both stored tables are cut from the materialized flags.
+        flagged = quarantine_rules(name, src, clean).checkpoint(eager=True)
         bad = store.write(flagged.filter(F.size("broken_rules") > 0), f"quarantine_{name}")
         clean[name] = store.write(flagged.filter(F.size("broken_rules") == 0).drop("broken_rules"), name)
-        summary.append(src.agg(F.count(F.lit(1)).alias("rows_read"))
-                       .crossJoin(bad.agg(F.count(F.lit(1)).alias("rows_quarantined")))
-                       .select(F.lit(name).alias("table_name"), "rows_read", "rows_quarantined",
-                               (F.col("rows_read") - F.col("rows_quarantined")).alias("rows_written")))
+        return (src.agg(F.count(F.lit(1)).alias("rows_read"))
+                .crossJoin(bad.agg(F.count(F.lit(1)).alias("rows_quarantined")))
+                .select(F.lit(name).alias("table_name"), "rows_read", "rows_quarantined",
+                        (F.col("rows_read") - F.col("rows_quarantined")).alias("rows_written")))
+
+    # Parents first; the three child tables only depend on clean plans and customers.
+    summary = [validate("plans"), validate("customers")]
+    children = [n for n in schemas.RELATIONAL if n not in ("plans", "customers")]
+    with ThreadPoolExecutor(max_workers=len(children)) as pool:
+        summary += list(pool.map(validate, children))
     return union_all(summary)
 
 

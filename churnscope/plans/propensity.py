@@ -60,6 +60,7 @@ def score(model: PipelineModel, inputs: DataFrame) -> DataFrame:
 
 def churn_propensity_model(features: DataFrame, sessions: DataFrame, events: DataFrame) -> DataFrame:
     """Train on all customers, then score the accounts that have not churned."""
-    inputs = propensity_features(features, sessions, events)
+    # Fitting reads the inputs once per pipeline stage and per optimiser pass: materialize them once.
+    inputs = propensity_features(features, sessions, events).checkpoint(eager=True)
     model = fit_propensity(inputs)
     return score(model, inputs.filter(F.col("label") == 0.0))
