@@ -79,9 +79,15 @@ class ResultStore:
         return f"{self.root}/{name}/v={self.run_id}"
 
     def write(self, df: DataFrame, name: str, fmt: str = "parquet", **options) -> DataFrame:
-        """Store ``df`` as this run's version of ``name`` and return it read back."""
+        """Store ``df`` as this run's version of ``name`` and return it read back.
+
+        When a restarted run (same run id) finds the version already
+        committed, the stored result is kept and read back instead.
+        """
         path = self.version_path(name)
-        df.write.format(fmt).options(**options).mode("errorifexists").save(path)
+        fs, marker = _fs(self.spark, path + "/_SUCCESS")
+        if not fs.exists(marker):
+            df.write.format(fmt).options(**options).mode("errorifexists").save(path)
         return self.spark.read.format(fmt).options(**options).load(path)
 
     def path_of(self, name: str) -> str:

@@ -258,3 +258,10 @@ def test_time_arithmetic_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == [(t0, 1), (t0 + dt.timedelta(minutes=40), 2)]
+
+
+def test_store_resumes_a_run(spark, tmp_path):
+    first = ResultStore(spark, str(tmp_path / "resume"), run_id="r1")
+    first.write(spark.range(3), "t")
+    again = ResultStore(spark, str(tmp_path / "resume"), run_id="r1")
+    assert again.write(spark.range(7), "t").count() == 3
