@@ -98,3 +98,12 @@ def project(df: DataFrame, cols: Mapping[str, Column | str]) -> DataFrame:
     """Select and rename columns in one step: ``{output_name: source}``."""
     return df.select([(F.col(src) if isinstance(src, str) else src).alias(out)
                       for out, src in cols.items()])
+
+
+def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Bulk-append rows to a table folder, creating it on first use.
+
+    Replacing a table is done through ``store.ResultStore``, which writes a
+    new version instead of deleting the old one.
+    """
+    df.write.format(fmt).mode("append").save(path)
