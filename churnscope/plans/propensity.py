@@ -34,7 +34,7 @@ def propensity_features(features: DataFrame, sessions: DataFrame, events: DataFr
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in NUMERIC])
 
 
-def propensity_pipeline(reg: float = 0.01) -> Pipeline:
+def propensity_estimator(reg: float = 0.01) -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol="tier", outputCol="tier_ix", handleInvalid="keep"),
         OneHotEncoder(inputCols=["tier_ix"], outputCols=["tier_vec"]),
@@ -46,7 +46,7 @@ def propensity_pipeline(reg: float = 0.01) -> Pipeline:
 
 
 def fit_propensity(inputs: DataFrame, reg: float = 0.01) -> PipelineModel:
-    return propensity_pipeline(reg).fit(inputs)
+    return propensity_estimator(reg).fit(inputs)
 
 
 def score(model: PipelineModel, inputs: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Readers for the eight input tables and the other supported formats.
 
-Every reader applies a declared schema, so a file that drifts from the
-contract fails loudly instead of silently changing column types, and no
-reader ever infers a schema from the data.
+Every reader applies a declared schema, so a file that drifts from its
+declared types fails loudly instead of silently changing column types, and
+no reader ever infers a schema from the data.
 """
 
 from __future__ import annotations
