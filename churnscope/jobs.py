@@ -385,3 +385,7 @@ def mrr_movements(spark: SparkSession, folder: str) -> DataFrame:
 def ticket_load_before_churn(spark: SparkSession, folder: str) -> DataFrame:
     t = load_many(spark, folder, ["customers", "plans", "support_tickets"])
     return operations.ticket_load_before_churn(t["customers"], t["plans"], t["support_tickets"])
+
+
+def customer_session_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.customer_session_pages(load(spark, folder, "customer_docs"), load(spark, folder, "sessions"))

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from churnscope.functions.scalar import round_ratio
 from churnscope.operators.common import attach_scalar, bounded_broadcast, drop_copies
 from churnscope.operators.joins import lookup_nested
+from churnscope.operators.ranking import ordered_prefix
 from churnscope.operators.sessionize import gap_sessions
 from churnscope.sources.schemas import ONBOARDING_STEPS
 
@@ -227,6 +228,31 @@ def customer_session_documents(docs: DataFrame, sessions: DataFrame) -> DataFram
                          fields, ["session_start", "session_id"])
 
 
+def customer_session_pages(docs: DataFrame, sessions: DataFrame, page_size: int = 1000) -> DataFrame:
+    """Each account document with its sessions in pages of at most ``page_size``, sorted by start then id.
+
+    The bounded form of ``customer_session_documents``: sessions are
+    numbered within their account by range-cut prefix sums, so an account
+    holding a large share of all sessions is spread over many tasks and no
+    row grows without bound. Page 0 of an account without sessions is empty.
+    """
+    s = unique_sessions(sessions).filter(F.col("customer_id").isNotNull()).select(
+        "customer_id", "session_id", "session_start", "duration_mins", "feature_used", "page_views")
+    numbered = ordered_prefix(s, ["customer_id"], [F.col("session_start").asc(), F.col("session_id").asc()])
+    paged = numbered.withColumn("page", ((F.col("_pos") - 1) / F.lit(page_size)).cast("long"))
+    fields = ["session_id", "session_start", "duration_mins", "feature_used", "page_views"]
+    items = (paged.groupBy("customer_id", "page").agg(F.sort_array(F.collect_list(
+        F.struct("_pos", *fields))).alias("__items"))
+        .withColumn("sessions", F.transform("__items", lambda x: F.struct(*[x[f].alias(f) for f in fields])))
+        .drop("__items"))
+    d = docs.select("customer_id", "tier")
+    empty = F.array().cast("array<struct<session_id:bigint,session_start:timestamp_ntz,"
+                           "duration_mins:int,feature_used:string,page_views:int>>")
+    return (d.join(items, "customer_id", "left")
+            .select("customer_id", "tier", F.coalesce("page", F.lit(0)).cast("long").alias("page"),
+                    F.coalesce("sessions", empty).alias("sessions")))
+
+
 def top_customers_by_sessions(sessions: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` customers with most sessions (ties by id), with their total minutes."""
     s = unique_sessions(sessions.select("session_id", "customer_id", "duration_mins"))

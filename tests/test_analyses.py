@@ -265,3 +265,15 @@ def test_store_resumes_a_run(spark, tmp_path):
     first.write(spark.range(3), "t")
     again = ResultStore(spark, str(tmp_path / "resume"), run_id="r1")
     assert again.write(spark.range(7), "t").count() == 3
+
+
+def test_session_pages_concatenate_to_the_nested_list(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/customer_docs.parquet")
+    sessions = spark.read.parquet(f"{sf001}/sessions.parquet")
+    pages = engagement.customer_session_pages(docs, sessions, page_size=7).collect()
+    assert max(len(r.sessions) for r in pages) <= 7
+    joined: dict[int, list] = {}
+    for r in sorted(pages, key=lambda r: (r.customer_id, r.page)):
+        joined.setdefault(r.customer_id, []).extend(r.sessions)
+    full = {r.customer_id: list(r.sessions) for r in engagement.customer_session_documents(docs, sessions).collect()}
+    assert joined == full
