@@ -10,18 +10,31 @@ from pyspark.sql import functions as F
 
 def join_lookback(anchors: DataFrame, facts: DataFrame, key: str, anchor_date: str, ts: str,
                   days: int) -> DataFrame:
-    """Left interval join: each anchor with the facts of its key in ``[anchor - days, anchor)``.
+    """Facts joined to their key's anchor when they fall in ``[anchor - days, anchor)``.
 
     Bounds are midnights: a fact at midnight ``days`` before is in, one on the
-    anchor day is out. Planned as an equi-join on ``key`` with a range
-    filter, so facts shuffle once by key; anchors without facts keep one row
-    with NULL fact columns.
+    anchor day is out. ``anchors`` holds one row per key. The facts are the
+    streamed side of an inner equi-join with a range filter, so adaptive
+    execution can split a key that holds a large share of the facts.
     """
     start = F.date_sub(anchor_date, days).cast("timestamp_ntz")
     end = F.col(anchor_date).cast("timestamp_ntz")
-    f = facts.withColumnRenamed(key, "__fk")
-    cond = (F.col(key) == F.col("__fk")) & (F.col(ts) >= start) & (F.col(ts) < end)
-    return anchors.join(f, cond, "left").drop("__fk")
+    a = anchors.withColumnRenamed(key, "__ak")
+    cond = (F.col(key) == F.col("__ak")) & (F.col(ts) >= start) & (F.col(ts) < end)
+    return facts.join(a, cond, "inner").drop("__ak")
+
+
+def lookback_counts(anchors: DataFrame, facts: DataFrame, key: str, anchor_date: str, ts: str,
+                    days: int, name: str = "n") -> DataFrame:
+    """Every anchor row with the number of its facts in ``[anchor - days, anchor)`` (0 when none).
+
+    Facts are counted per key after the inner join (partial aggregation
+    first), and the one-row-per-key counts are joined back to the anchors.
+    """
+    counts = (join_lookback(anchors.select(key, anchor_date), facts.select(key, ts), key, anchor_date, ts, days)
+              .groupBy(key).agg(F.count(F.lit(1)).alias(name)))
+    return (anchors.join(counts, key, "left")
+            .withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("long")))
 
 
 def join_self_band(df: DataFrame, id_col: str, exact_key: str, block_key: str, date_col: str,

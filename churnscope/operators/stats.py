@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnscope.functions.scalar import exact_mean
-from churnscope.operators.common import join_null_safe
+from churnscope.operators.common import bounded_broadcast, join_null_safe
 from churnscope.operators.ranking import ordered_prefix
 
 
@@ -46,6 +46,8 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequenc
                .withColumn("__lo", F.floor(pos).cast("long"))
                .withColumn("__hi", F.ceil(pos).cast("long"))
                .withColumn("__frac", pos - F.floor(pos)))
+    # Checked broadcast: the targets come from checkpointed counts, so the check reads no input.
+    targets = bounded_broadcast(targets)
 
     hit_lo = (F.col("__lo") >= F.col("__first")) & (F.col("__lo") <= F.col("__last"))
     hit_hi = (F.col("__hi") >= F.col("__first")) & (F.col("__hi") <= F.col("__last"))
@@ -71,9 +73,10 @@ def box_stats(df: DataFrame, by: Sequence[str], value: str, k: float = 1.5) -> D
         F.max(F.when(F.col("prob") == 0.5, F.col("value"))).cast("double").alias("median"),
         F.max(F.when(F.col("prob") == 0.75, F.col("value"))).cast("double").alias("q3"))
     iqr = F.col("q3") - F.col("q1")
-    # One row per group: adaptive execution broadcasts it once its size is measured.
-    fences = (wide.withColumn("__lo", F.col("q1") - k * iqr)
-              .withColumn("__hi", F.col("q3") + k * iqr))
+    # One row per group, derived from checkpointed counts: checked and broadcast, so the rows of a
+    # group never meet their fences in a join partitioned by a handful of group keys.
+    fences = bounded_broadcast(wide.withColumn("__lo", F.col("q1") - k * iqr)
+                               .withColumn("__hi", F.col("q3") + k * iqr))
     v = F.col(value).cast("double")
     inside = (v >= F.col("__lo")) & (v <= F.col("__hi"))
     agg = (join_null_safe(df.select(*by, value).filter(F.col(value).isNotNull()), fences, list(by))
@@ -170,6 +173,7 @@ def kernel_density(df: DataFrame, by: Sequence[str], value: str, points: int = 5
     grid = (params.withColumn("point_index", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
             .withColumn("x", F.col("__min") - 2 * F.col("__h") + F.col("point_index")
                         * (F.col("__max") - F.col("__min") + 4 * F.col("__h")) / (points - 1)))
+    grid = bounded_broadcast(grid.checkpoint(eager=True))
     counts = vals.groupBy(*by, "__x").agg(F.count(F.lit(1)).alias("__c"))
     z = (F.col("x") - F.col("__x")) / F.col("__h")
     dens = (join_null_safe(counts, grid, list(by))
@@ -182,8 +186,8 @@ def kernel_density(df: DataFrame, by: Sequence[str], value: str, points: int = 5
 
 def value_frequencies(df: DataFrame, by: Sequence[str], col: str) -> DataFrame:
     """Rows per value and group, with the value's share of its group."""
-    counts = df.groupBy(*by, col).agg(F.count(F.lit(1)).alias("customers"))
-    totals = counts.groupBy(*by).agg(F.sum("customers").alias("__t"))
+    counts = df.groupBy(*by, col).agg(F.count(F.lit(1)).alias("customers")).checkpoint(eager=True)
+    totals = bounded_broadcast(counts.groupBy(*by).agg(F.sum("customers").alias("__t")))
     return (join_null_safe(counts, totals, list(by))
             .withColumn("share", F.col("customers") / F.col("__t")).drop("__t"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from churnscope.functions.scalar import month_start
 from churnscope.operators.common import bounded_broadcast, join_null_safe
-from churnscope.operators.joins import join_lookback
+from churnscope.operators.joins import lookback_counts
 from churnscope.operators.ranking import ordered_prefix, sequence_ids
 from churnscope.operators.stats import exact_quantiles
 
@@ -204,8 +204,7 @@ def ticket_load_before_churn(customers: DataFrame, plans: DataFrame, tickets: Da
         "customer_id", "tier", F.col("churn_date").isNotNull().alias("churned"),
         F.coalesce("churn_date", F.lit(as_of)).alias("anchor"))
     t = tickets.filter(F.col("customer_id").isNotNull()).select("customer_id", "created_at")
-    per = (join_lookback(c, t, "customer_id", "anchor", "created_at", days)
-           .groupBy("customer_id", "tier", "churned").agg(F.count("created_at").alias("n")))
+    per = lookback_counts(c, t, "customer_id", "anchor", "created_at", days, "n")
     g = per.groupBy("tier", "churned").agg(F.count(F.lit(1)).alias("accounts"),
                                            F.sum("n").cast("long").alias("tickets"))
     return g.withColumn("tickets_per_account", F.col("tickets") / F.col("accounts"))

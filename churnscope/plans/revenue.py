@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from churnscope.functions.scalar import exact_mean, month_start, round_ratio
 from churnscope.operators.common import attach_scalar, bounded_broadcast, join_null_safe
-from churnscope.operators.joins import join_lookback
+from churnscope.operators.joins import lookback_counts
 from churnscope.operators.ranking import ordered_prefix, value_ranks
 from churnscope.operators.windows import lag_growth, rolling_ratio, running_total
 
@@ -91,7 +91,10 @@ def ltv_ranking(customers: DataFrame, plans: DataFrame) -> DataFrame:
     running = ordered_prefix(c, ["tier"], order, sums=["ltv"])
     tier_ranks = value_ranks(c, ["tier"], "ltv").select("tier", "ltv", "rank")
     overall = value_ranks(c, [], "ltv").select("ltv", "dense_rank")
-    means = c.groupBy("tier").agg(exact_mean(F.sum("ltv"), F.count("ltv")).alias("__mean"))
+    # Tier means from the checkpointed rows, checked and broadcast: a join on the tier key alone
+    # would put each tier's customers in one task.
+    means = bounded_broadcast(running.groupBy("tier").agg(
+        exact_mean(F.sum("ltv"), F.count("ltv")).alias("__mean")))
     out = join_null_safe(running, tier_ranks, ["tier", "ltv"])
     out = join_null_safe(out, overall, ["ltv"])
     out = join_null_safe(out, means, ["tier"])
@@ -116,12 +119,8 @@ def pre_downgrade_tickets(customers: DataFrame, plans: DataFrame, subscriptions:
     downgraders = (subscriptions
                    .filter((F.col("status") == "downgraded") & F.col("customer_id").isNotNull())
                    .groupBy("customer_id").agg(F.min("start_date").alias("downgrade_date")))
-    counted = (join_lookback(downgraders, tickets.select("customer_id", "created_at").filter(
-        F.col("customer_id").isNotNull()), "customer_id", "downgrade_date", "created_at", days)
-        .groupBy("customer_id").agg(F.count("created_at").alias("__n")))
-    per = (downgraders.join(counted, "customer_id", "left")
-           .withColumn("tickets_before_downgrade", F.coalesce("__n", F.lit(0)).cast("long"))
-           .drop("__n"))
+    per = lookback_counts(downgraders, tickets.filter(F.col("customer_id").isNotNull()), "customer_id",
+                          "downgrade_date", "created_at", days, "tickets_before_downgrade")
     mean = per.agg(round_ratio(F.sum("tickets_before_downgrade"), F.count(F.lit(1)), 2, "half_up")
                    .cast("decimal(12,2)").alias("avg_for_all_downgraders"))
     rows = (per.join(_customer_plans(customers, plans), "customer_id", "inner")
