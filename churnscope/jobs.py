@@ -389,3 +389,8 @@ def ticket_load_before_churn(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_session_pages(spark: SparkSession, folder: str) -> DataFrame:
     return engagement.customer_session_pages(load(spark, folder, "customer_docs"), load(spark, folder, "sessions"))
+
+
+def streaming_event_sessions(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    return stream_reports.streaming_event_sessions(spark, table_path(folder, "product_events"),
+                                                   _stream_state(spark, "streaming_event_sessions", run_id))

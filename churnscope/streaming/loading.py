@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from churnscope.streaming.reports import read_stream
+from churnscope.streaming.source import read_stream
 
 
 def stream_collection(spark: SparkSession, landing: str, schema: T.StructType, key: str,

@@ -15,28 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnscope.functions.scalar import event_time, ntz_from_micros, round_ratio
+from churnscope.operators.sessionize import gap_sessions
 from churnscope.sources import schemas
 from churnscope.streaming.changelog import ChangeLog
+from churnscope.streaming.loading import stream_collection
+from churnscope.streaming.source import read_stream
 
 # Product events arrive at most 10 days late; one more day of slack.
 EVENT_LATENESS = "11 days"
 
 
-def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
-    """A Parquet file stream: every new file in the folder ``path`` is read once, in arrival order.
-
-    ``path`` may also name a single Parquet file, which is then streamed as
-    the only file of its folder that matches its name.
-    """
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if path.rstrip("/").endswith(".parquet"):
-        folder, _, name = path.rstrip("/").rpartition("/")
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
-
-
 def _run(partials: DataFrame, log: ChangeLog, checkpoint: str, until_done: bool = True):
     query = (partials.writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint)
@@ -142,3 +130,18 @@ def streaming_feature_counts_hourly(spark: SparkSession, source: str, state_root
     cur = log.current(HOURLY_PARTIAL, ["window_start", "feature", "customer_id"])
     return cur.groupBy("window_start", "feature").agg(F.sum("events").cast("long").alias("events"),
                                                      F.count("customer_id").alias("users"))
+
+
+def streaming_event_sessions(spark: SparkSession, source: str, state_root: str,
+                             files_per_batch: int | None = None, gap_minutes: int = 30) -> DataFrame:
+    """Activity sessions over an event stream, equal to the batch sessions of all events so far.
+
+    New event files are appended exactly once, one row per event id, to a
+    store under ``state_root``; sessions are then cut over the stored events
+    by the distributed gap sessionizer, so an event arriving late merges or
+    splits sessions exactly as its timestamp requires.
+    """
+    events = stream_collection(spark, source, schemas.PRODUCT_EVENTS, "event_id", f"{state_root}/events",
+                               f"{state_root}/checkpoint", files_per_batch)
+    e = events.filter(F.col("customer_id").isNotNull()).select("customer_id", "timestamp")
+    return gap_sessions(e, "customer_id", "timestamp", gap_minutes)

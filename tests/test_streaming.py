@@ -74,3 +74,14 @@ def test_collection_loader_is_exactly_once(spark, sf001, tmp_path):
     expected = engagement.unique_sessions(sessions)
     a, b = same_rows(loaded.collect(), expected.collect())
     assert a == b
+
+
+def test_event_session_stream_equals_batch(spark, sf001, tmp_path):
+    events = spark.read.schema(schemas.PRODUCT_EVENTS).parquet(f"{sf001}/product_events.parquet")
+    arrival = events.withColumn("received_at_s", F.unix_micros(F.col("received_at").cast("timestamp")).cast("double"))
+    landing = str(tmp_path / "events")
+    _land_in_arrival_order(arrival, landing, 3)
+    state = str(tmp_path / "sessions")
+    got = stream_reports.streaming_event_sessions(spark, f"{landing}/*", state, files_per_batch=1)
+    a, b = same_rows(got.collect(), engagement.event_sessions(events).collect())
+    assert a == b
