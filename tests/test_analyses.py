@@ -277,3 +277,21 @@ def test_session_pages_concatenate_to_the_nested_list(spark, sf001):
         joined.setdefault(r.customer_id, []).extend(r.sessions)
     full = {r.customer_id: list(r.sessions) for r in engagement.customer_session_documents(docs, sessions).collect()}
     assert joined == full
+
+
+def test_document_reader_and_defaults(spark, tmp_path):
+    from churnscope.sources.tables import apply_defaults, project, scan_documents
+    path = tmp_path / "docs.jsonl"
+    # made-up account documents; the second omits tier and churned
+    path.write_text('{"customer_id": 1, "name": "Ann", "tier": "pro", "churned": false, "ltv": 12.5}\n'
+                    '{"customer_id": 2, "name": "Bo", "ltv": 3}\n', encoding="utf-8")
+    docs = scan_documents(spark, str(path), schemas.CUSTOMER_DOCS)
+    rows = {r.customer_id: r for r in docs.collect()}
+    assert rows[1].tier == "pro" and rows[1].churned is False and rows[1].ltv == Decimal("12.50")
+    assert rows[2].tier is None and rows[2].churned is None and rows[2].country is None
+    from pyspark.sql import types as T
+    filled = apply_defaults(docs.drop("ltv"), {"ltv": (0, T.DecimalType(12, 2)), "tier": ("free", T.StringType())})
+    got = {r.customer_id: (r.ltv, r.tier) for r in filled.collect()}
+    assert got == {1: (Decimal("0.00"), "pro"), 2: (Decimal("0.00"), None)}
+    renamed = project(docs, {"id": "customer_id", "is_churned": F.col("churned")})
+    assert renamed.columns == ["id", "is_churned"]
