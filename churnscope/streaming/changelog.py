@@ -43,7 +43,11 @@ class ChangeLog:
         return sorted(out)
 
     def is_committed(self, batch_id: int) -> bool:
-        return any(b == batch_id for b, _ in self._committed_attempts())
+        """Whether some attempt of ``batch_id`` committed; looks only inside that batch's folder."""
+        fs, hpath = _fs(self.spark, self._batch_dir(batch_id))
+        if not fs.exists(hpath):
+            return False
+        return any(a.isDirectory() and fs.exists(a.getPath().suffix("/_SUCCESS")) for a in fs.listStatus(hpath))
 
     def append(self, df: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` sink: store the batch's changed rows once per batch id."""
