@@ -27,14 +27,15 @@ class ChangeLog:
     def _batch_dir(self, batch_id: int) -> str:
         return f"{self.root}/batch={batch_id:012d}"
 
-    def _committed_attempts(self) -> list[tuple[int, str]]:
+    def _committed(self, prefix: str) -> list[tuple[int, str]]:
+        """(id, path of its first committed attempt) for every ``<prefix>=<id>`` folder."""
         fs, hpath = _fs(self.spark, self.root)
         if not fs.exists(hpath):
             return []
         out = []
         for b in fs.listStatus(hpath):
             name = b.getPath().getName()
-            if not (b.isDirectory() and name.startswith("batch=")):
+            if not (b.isDirectory() and name.startswith(prefix + "=")):
                 continue
             attempts = sorted(a.getPath().getName() for a in fs.listStatus(b.getPath())
                               if a.isDirectory() and fs.exists(a.getPath().suffix("/_SUCCESS")))
@@ -42,6 +43,9 @@ class ChangeLog:
                 out.append((int(name.split("=")[1]), f"{self.root}/{name}/{attempts[0]}"))
         return sorted(out)
 
+    def _committed_attempts(self) -> list[tuple[int, str]]:
+        return self._committed("batch")
+
     def is_committed(self, batch_id: int) -> bool:
         """Whether some attempt of ``batch_id`` committed; looks only inside that batch's folder."""
         fs, hpath = _fs(self.spark, self._batch_dir(batch_id))
@@ -56,14 +60,42 @@ class ChangeLog:
         (df.withColumn("__batch", F.lit(batch_id).cast("long"))
          .write.mode("errorifexists").parquet(f"{self._batch_dir(batch_id)}/attempt={uuid.uuid4().hex}"))
 
-    def current(self, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
-        """The newest row of every key across all committed batches."""
-        paths = [p for _, p in self._committed_attempts()]
-        full = T.StructType(list(schema.fields) + [T.StructField("__batch", T.LongType())])
+    def _sources(self) -> tuple[list[str], int]:
+        """Paths to read: the newest snapshot, if any, and the batches after it."""
+        snapshots = self._committed("snapshot")
+        upto = snapshots[-1][0] if snapshots else -1
+        paths = [snapshots[-1][1]] if snapshots else []
+        batches = [(b, p) for b, p in self._committed_attempts() if b > upto]
+        return paths + [p for _, p in batches], len(batches)
+
+    def _latest(self, schema: T.StructType, keys: Sequence[str]) -> DataFrame | None:
+        paths, _ = self._sources()
         if not paths:
-            return self.spark.createDataFrame([], schema)
+            return None
+        full = T.StructType(list(schema.fields) + [T.StructField("__batch", T.LongType())])
         rows = self.spark.read.schema(full).parquet(*paths)
-        values = [c for c in schema.fieldNames() if c not in keys]
-        latest = rows.groupBy(*keys).agg(
-            F.max_by(F.struct(*values), F.col("__batch")).alias("__v"))
+        values = [c for c in schema.fieldNames() if c not in keys] + ["__batch"]
+        latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("__batch")).alias("__v"))
         return latest.select(*keys, *[F.col(f"__v.{c}").alias(c) for c in values])
+
+    def current(self, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
+        """The newest row of every key across all committed batches."""
+        latest = self._latest(schema, keys)
+        if latest is None:
+            return self.spark.createDataFrame([], schema)
+        return latest.drop("__batch")
+
+    def compact(self, schema: T.StructType, keys: Sequence[str], min_batches: int = 50) -> bool:
+        """Write a snapshot of the newest row per key once ``min_batches`` batches followed the last one.
+
+        Readers then read the snapshot and later batches only, so reading
+        stays proportional to the live keys rather than to the stream's age.
+        Older batches are left in place.
+        """
+        _, pending = self._sources()
+        if pending < min_batches:
+            return False
+        latest = self._latest(schema, keys)
+        upto = max(b for b, _ in self._committed_attempts())
+        latest.write.mode("errorifexists").parquet(f"{self.root}/snapshot={upto:012d}/attempt={uuid.uuid4().hex}")
+        return True

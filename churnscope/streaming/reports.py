@@ -76,6 +76,7 @@ def streaming_session_stats(spark: SparkSession, source: str, state_root: str,
     log = ChangeLog(spark, f"{state_root}/changes")
     _run(session_partials(read_stream(spark, source, schemas.SESSIONS, files_per_batch)), log,
          f"{state_root}/checkpoint")
+    log.compact(SESSION_PARTIAL, ["tier", "customer_id"])
     return session_stats_from_partials(log.current(SESSION_PARTIAL, ["tier", "customer_id"]))
 
 
@@ -107,6 +108,7 @@ def streaming_daily_active_users(spark: SparkSession, source: str, state_root: s
                .select(F.to_date(ntz_from_micros(F.unix_micros("w.start"))).alias("day"), "tier", "customer_id", "events"))
     log = ChangeLog(spark, f"{state_root}/changes")
     _run(partial, log, f"{state_root}/checkpoint")
+    log.compact(DAU_PARTIAL, ["day", "tier", "customer_id"])
     cur = log.current(DAU_PARTIAL, ["day", "tier", "customer_id"])
     return cur.groupBy("day", "tier").agg(F.count("customer_id").alias("active_users"),
                                          F.sum("events").cast("long").alias("events"))
@@ -127,6 +129,7 @@ def streaming_feature_counts_hourly(spark: SparkSession, source: str, state_root
                .select(ntz_from_micros(F.unix_micros("w.start")).alias("window_start"), "feature", "customer_id", "events"))
     log = ChangeLog(spark, f"{state_root}/changes")
     _run(partial, log, f"{state_root}/checkpoint")
+    log.compact(HOURLY_PARTIAL, ["window_start", "feature", "customer_id"])
     cur = log.current(HOURLY_PARTIAL, ["window_start", "feature", "customer_id"])
     return cur.groupBy("window_start", "feature").agg(F.sum("events").cast("long").alias("events"),
                                                      F.count("customer_id").alias("users"))

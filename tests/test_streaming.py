@@ -85,3 +85,18 @@ def test_event_session_stream_equals_batch(spark, sf001, tmp_path):
     got = stream_reports.streaming_event_sessions(spark, f"{landing}/*", state, files_per_batch=1)
     a, b = same_rows(got.collect(), engagement.event_sessions(events).collect())
     assert a == b
+
+
+def test_change_log_compaction_keeps_the_latest_rows(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from churnscope.streaming.changelog import ChangeLog
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+    log = ChangeLog(spark, str(tmp_path / "log"))
+    log.append(spark.createDataFrame([(1, 10), (2, 20)], schema), 0)
+    log.append(spark.createDataFrame([(1, 11)], schema), 1)
+    log.append(spark.createDataFrame([(1, 99)], schema), 1)          # a replayed batch id is ignored
+    assert log.compact(schema, ["k"], min_batches=2)
+    log.append(spark.createDataFrame([(2, 21), (3, 30)], schema), 2)
+    assert not log.compact(schema, ["k"], min_batches=2)
+    assert sorted(map(tuple, log.current(schema, ["k"]).collect())) == [(1, 11), (2, 21), (3, 30)]
