@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_iterations: int = 100) -> DataFrame:
+                         max_iterations: int = 10_000) -> DataFrame:
     """Label every vertex of an undirected graph with the smallest vertex id of its component.
 
     Min-label propagation with pointer jumping: each round a vertex takes the
@@ -15,7 +15,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     label, which roughly halves path lengths per round. Each round's labels
     are checkpointed to the shared folder, so lineage stays short and a lost
     executor only repeats the current round. Only the number of changed
-    labels reaches the driver. Returns ``vertex`` and ``component``.
+    labels reaches the driver. Rounds continue until no label changes; if
+    ``max_iterations`` rounds pass first, an error is raised rather than a
+    partial labelling returned. Returns ``vertex`` and ``component``.
     """
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(F.col("a") != F.col("b"))
     both = e.union(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint(eager=True)
@@ -35,5 +37,5 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                    .filter(F.col("label") != F.col("old")).limit(1).count())
         labels = jumped
         if changed == 0:
-            break
-    return labels.select("vertex", F.col("label").alias("component"))
+            return labels.select("vertex", F.col("label").alias("component"))
+    raise RuntimeError(f"connected components did not converge in {max_iterations} rounds")
