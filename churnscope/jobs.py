@@ -394,3 +394,7 @@ def customer_session_pages(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_event_sessions(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     return stream_reports.streaming_event_sessions(spark, table_path(folder, "product_events"),
                                                    _stream_state(spark, "streaming_event_sessions", run_id))
+
+
+def feature_adoption_by_tenure(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.feature_adoption_by_tenure(load(spark, folder, "sessions"), load(spark, folder, "customers"))

@@ -300,3 +300,28 @@ def approx_session_percentiles(sessions: DataFrame, probs=(0.5, 0.9, 0.99), accu
         F.percentile_approx("duration_mins", list(probs), accuracy).alias("__q"))
     return g.select("feature_used", "n", *[F.col("__q")[i].cast("int").alias(f"p{int(round(p * 100))}")
                                            for i, p in enumerate(probs)])
+
+
+def feature_adoption_by_tenure(sessions: DataFrame, customers: DataFrame) -> DataFrame:
+    """Share of active accounts using each feature, by months since signup.
+
+    A session belongs to tenure month k when its start falls k calendar
+    months after the account's signup month (k >= 0). Per k, ``active`` is
+    the accounts with any session that month and ``adopters`` those using
+    the feature (as stored; NULL features are left out); ``share`` is
+    adopters / active. Every count is a distinct count after partial
+    aggregation, so an account with a large share of the sessions adds
+    one row per month and feature.
+    """
+    s = (unique_sessions(sessions.select("session_id", "customer_id", "session_start", "feature_used"))
+         .filter(F.col("customer_id").isNotNull()))
+    c = customers.select("customer_id", F.trunc("signup_date", "month").alias("__m0"))
+    k = F.months_between(F.trunc(F.to_date("session_start"), "month"), F.col("__m0")).cast("int")
+    j = s.join(c, "customer_id").withColumn("months_since", k).filter(F.col("months_since") >= 0)
+    per = j.groupBy("months_since", "feature_used", "customer_id").agg(F.count(F.lit(1)).alias("__n"))
+    active = per.groupBy("months_since").agg(F.countDistinct("customer_id").alias("active"))
+    adopters = (per.filter(F.col("feature_used").isNotNull())
+                .groupBy("months_since", "feature_used").agg(F.count(F.lit(1)).alias("adopters")))
+    return (adopters.join(active, "months_since")
+            .select(F.col("months_since").cast("int").alias("months_since"), "feature_used", "adopters", "active",
+                    (F.col("adopters") / F.col("active")).alias("share")))
