@@ -478,3 +478,8 @@ def streaming_event_sessions(spark: SparkSession, folder: str, run_id: str | Non
 def feature_adoption_by_tenure(spark: SparkSession, folder: str) -> DataFrame:
     """Share of active accounts using each feature, by months since signup."""
     return engagement.feature_adoption_by_tenure(load(spark, folder, "sessions"), load(spark, folder, "customers"))
+
+
+def revenue_retention_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """Net and gross recurring-revenue retention of each signup-month cohort."""
+    return operations.revenue_retention_by_cohort(load(spark, folder, "subscriptions"), load(spark, folder, "customers"))

@@ -160,16 +160,7 @@ def mrr_movements(subscriptions: DataFrame, customers: DataFrame, plans: DataFra
     churned, and otherwise expansion or contraction. Tier is the customer's
     own plan tier (NULL when unknown); rows without a customer are left out.
     """
-    s = subscriptions.filter(F.col("customer_id").isNotNull()).select(
-        "customer_id", month_start("start_date").alias("m0"), month_start("end_date").alias("m1"), "mrr")
-    valid = s.filter(F.col("m1").isNull() | (F.col("m1") > F.col("m0")))
-    deltas = (valid.select("customer_id", F.explode(F.array(
-        F.struct(F.col("m0").alias("month"), F.col("mrr").alias("d")),
-        F.struct(F.col("m1").alias("month"), (-F.col("mrr")).alias("d")))).alias("e"))
-        .select("customer_id", "e.*")
-        .filter(F.col("month").isNotNull() & (F.col("month") <= F.lit(last_month)))
-        .groupBy("customer_id", "month").agg(F.sum("d").alias("d"))
-        .filter(F.col("d") != 0))
+    deltas = _mrr_change_points(subscriptions, last_month)
     running = ordered_prefix(deltas, ["customer_id"], [F.col("month").asc()], sums=["d"])
     after = F.col("_cum_d")
     before = after - F.col("d")
@@ -208,3 +199,66 @@ def ticket_load_before_churn(customers: DataFrame, plans: DataFrame, tickets: Da
     g = per.groupBy("tier", "churned").agg(F.count(F.lit(1)).alias("accounts"),
                                            F.sum("n").cast("long").alias("tickets"))
     return g.withColumn("tickets_per_account", F.col("tickets") / F.col("accounts"))
+
+
+def _mrr_change_points(subscriptions: DataFrame, last_month: dt.date) -> DataFrame:
+    """Per customer and month, the net MRR change at that month's end (non-zero changes only)."""
+    s = subscriptions.filter(F.col("customer_id").isNotNull()).select(
+        "customer_id", month_start("start_date").alias("m0"), month_start("end_date").alias("m1"), "mrr")
+    valid = s.filter(F.col("m1").isNull() | (F.col("m1") > F.col("m0")))
+    return (valid.select("customer_id", F.explode(F.array(
+        F.struct(F.col("m0").alias("month"), F.col("mrr").alias("d")),
+        F.struct(F.col("m1").alias("month"), (-F.col("mrr")).alias("d")))).alias("e"))
+        .select("customer_id", "e.*")
+        .filter(F.col("month").isNotNull() & (F.col("month") <= F.lit(last_month)))
+        .groupBy("customer_id", "month").agg(F.sum("d").alias("d"))
+        .filter(F.col("d") != 0))
+
+
+def revenue_retention_by_cohort(subscriptions: DataFrame, customers: DataFrame,
+                                last_month: dt.date = LAST_MONTH) -> DataFrame:
+    """Net and gross recurring-revenue retention of each signup-month cohort.
+
+    A customer's starting MRR is its month-end MRR in its signup month.
+    For month k after signup, net retention is the cohort's month-end MRR
+    over its starting MRR; gross retention caps each customer at its
+    starting MRR, so expansion does not count. Both are percentages, NULL
+    when the cohort started with no MRR.
+
+    No per-customer monthly series is built: a customer's MRR only changes
+    at change points, whose running totals come from range-cut prefix sums;
+    the capped change at a point is ``min(after, start) - min(before, start)``.
+    Changes are then summed per (cohort, month) and accumulated over the
+    small cohort-by-month grid.
+    """
+    cohorts = customers.filter(F.col("signup_date").isNotNull()).select(
+        "customer_id", F.trunc("signup_date", "month").alias("cohort_month")).filter(
+        F.col("cohort_month") <= F.lit(last_month))
+    changes = _mrr_change_points(subscriptions, last_month).join(cohorts, "customer_id")
+    running = ordered_prefix(changes, ["customer_id"], [F.col("month").asc()], sums=["d"])
+    base = (running.filter(F.col("month") <= F.col("cohort_month")).groupBy("customer_id")
+            .agg(F.sum("d").alias("base")))
+    later = (running.filter(F.col("month") > F.col("cohort_month")).join(base, "customer_id", "left")
+             .withColumn("base", F.coalesce("base", F.lit(0))))
+    after = F.col("_cum_d")
+    before = after - F.col("d")
+    capped = F.least(after, F.col("base")) - F.least(before, F.col("base"))
+    moves = (later.groupBy("cohort_month", "month")
+             .agg(F.sum("d").alias("__net"), F.sum(capped).alias("__gross")))
+    start = (cohorts.join(base, "customer_id", "left").groupBy("cohort_month")
+             .agg(F.count(F.lit(1)).alias("cohort_customers"),
+                  F.coalesce(F.sum("base"), F.lit(0)).alias("starting_mrr")))
+    grid = (start.withColumn("month", F.explode(F.sequence("cohort_month", F.lit(last_month),
+                                                           F.expr("INTERVAL 1 MONTH"))))
+            .withColumn("months_since", F.months_between("month", "cohort_month").cast("int")))
+    moves = moves.withColumnRenamed("cohort_month", "__c").withColumnRenamed("month", "__m")
+    joined = grid.join(moves, (F.col("__c") == F.col("cohort_month")) & (F.col("__m") <= F.col("month")), "left")
+    g = joined.groupBy("cohort_month", "months_since", "cohort_customers", "starting_mrr").agg(
+        F.coalesce(F.sum("__net"), F.lit(0)).alias("__net"), F.coalesce(F.sum("__gross"), F.lit(0)).alias("__gross"))
+    money = "decimal(22,2)"
+    mrr = (F.col("starting_mrr") + F.col("__net")).cast(money)
+    kept = (F.col("starting_mrr") + F.col("__gross")).cast(money)
+    pct = lambda x: F.when(F.col("starting_mrr") != 0, (x * 100 / F.col("starting_mrr")).cast("double"))
+    return g.select("cohort_month", "months_since", "cohort_customers",
+                    F.col("starting_mrr").cast(money).alias("starting_mrr"), mrr.alias("mrr"),
+                    pct(mrr).alias("net_retention_pct"), pct(kept).alias("gross_retention_pct"))
