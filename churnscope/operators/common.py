@@ -20,12 +20,30 @@ def drop_copies(df: DataFrame, key: str) -> DataFrame:
     return df.dropDuplicates([key])
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
+# Largest optimizer size estimate, in bytes, that is broadcast without counting rows (Spark's own
+# default threshold for automatic broadcasts).
+BROADCAST_BYTES_LIMIT = 10 * 1024 * 1024
 
-    Above the bound the frame is returned unchanged and Spark plans a
-    shuffle join instead. The check reads at most ``max_rows + 1`` rows.
+
+def _estimated_bytes(df: DataFrame) -> int | None:
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                      max_bytes: int = BROADCAST_BYTES_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking its size; otherwise return it unchanged.
+
+    The optimizer's size estimate (file sizes for scans, an upper bound
+    through aggregations) is checked first, which costs no job; when it is
+    above ``max_bytes`` or unknown, the rows are counted, reading at most
+    ``max_rows + 1`` of them. Above both bounds Spark plans a shuffle join.
     """
+    est = _estimated_bytes(df)
+    if est is not None and est <= max_bytes:
+        return F.broadcast(df)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
