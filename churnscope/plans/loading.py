@@ -108,15 +108,18 @@ def load_document_collections(collections: Mapping[str, DataFrame], store: Resul
     Rows sharing an id are exact copies; nothing else is filtered, and
     values are stored unchanged.
     """
-    summary = []
-    for name in schemas.DOCUMENTS:
+    def load_one(name: str) -> DataFrame:
         src = collections[name]
         written = store.write(drop_copies(src, schemas.KEYS[name]), name)
-        summary.append(src.agg(F.count(F.lit(1)).alias("rows_read"))
-                       .crossJoin(written.agg(F.count(F.lit(1)).alias("rows_written")))
-                       .select(F.lit(name).alias("collection"), "rows_read",
-                               (F.col("rows_read") - F.col("rows_written")).alias("copies_dropped"),
-                               "rows_written"))
+        return (src.agg(F.count(F.lit(1)).alias("rows_read"))
+                .crossJoin(written.agg(F.count(F.lit(1)).alias("rows_written")))
+                .select(F.lit(name).alias("collection"), "rows_read",
+                        (F.col("rows_read") - F.col("rows_written")).alias("copies_dropped"),
+                        "rows_written"))
+
+    # The collections are independent: their writes run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(schemas.DOCUMENTS)) as pool:
+        summary = list(pool.map(load_one, schemas.DOCUMENTS))
     return union_all(summary)
 
 

@@ -70,16 +70,18 @@ def churn_wrangling_report(tables: Mapping[str, DataFrame], store: ResultStore)
     The checks only report: every input row still reaches the enriched table.
     """
     raw = {n: tables[n] for n in schemas.RELATIONAL}
-    checks = _store_all(store, {
+    # The checks and the enriched table only read the raw tables, so they are stored side by side.
+    first = _store_all(store, {
         "null_profile": lambda: data_quality.null_profile(raw),
         "duplicate_count": lambda: data_quality.duplicate_count(raw),
         "ltv_outliers": lambda: data_quality.ltv_outliers(raw["customers"]),
         "date_order_violations": lambda: union_all([
             data_quality.q.date_order_violations(raw[n], n, schemas.KEYS[n], s, e)
             for n, s, e in data_quality.DATE_PAIRS if n in raw]),
+        "customer_features": lambda: features.customer_features(
+            raw["customers"], raw["plans"], raw["support_tickets"], raw["usage_metrics"]),
     })
-    feats = store.write(features.customer_features(raw["customers"], raw["plans"], raw["support_tickets"],
-                                                   raw["usage_metrics"]), "customer_features")
+    feats = store.read("customer_features")
     analyses = _store_all(store, {
         "tenure_ttest": lambda: reports.tenure_ttest(feats),
         "ticket_ttest": lambda: reports.ticket_ttest(feats),
@@ -92,9 +94,7 @@ def churn_wrangling_report(tables: Mapping[str, DataFrame], store: ResultStore)
         "signups_vs_churns": lambda: reports.signups_vs_churns(feats),
         "executive_summary": lambda: reports.executive_summary(feats, raw["subscriptions"]),
     })
-    feat_count = feats.agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit("customer_features").alias("result_name"), "row_count")
-    return union_all([checks, feat_count, analyses])
+    return union_all([first, analyses])
 
 
 def dashboard_data_build(tables: Mapping[str, DataFrame], store: ResultStore) -> DataFrame:

@@ -1,8 +1,9 @@
 """Versioned result store on the cluster's shared folder.
 
 Reports write each result into a new version folder
-``<root>/<name>/v=<run id>`` and readers take the newest version whose
-write committed (Spark leaves a ``_SUCCESS`` marker on commit). A rerun
+``<root>/<name>/v=<run id>`` and readers take the most recently committed
+version (Spark leaves a ``_SUCCESS`` marker on commit); a run reads its own
+versions first. A rerun
 therefore replaces what readers see without deleting anything, a write that
 stops half way is never read, and no row is ever stored twice.
 
@@ -48,7 +49,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def committed_versions(spark: SparkSession, folder: str) -> list[str]:
-    """Committed version folders under ``folder``, oldest first."""
+    """Committed version folders under ``folder``, oldest commit first."""
     fs, hpath = _fs(spark, folder)
     if not fs.exists(hpath):
         return []
@@ -56,11 +57,12 @@ def committed_versions(spark: SparkSession, folder: str) -> list[str]:
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("v="):
-            done = status.getPath().suffix("/_SUCCESS")
-            stream_log = status.getPath().suffix("/_spark_metadata")
-            if fs.exists(done) or fs.exists(stream_log):
-                found.append(name)
-    return sorted(found)
+            for marker in ("/_SUCCESS", "/_spark_metadata"):
+                mpath = status.getPath().suffix(marker)
+                if fs.exists(mpath):
+                    found.append((fs.getFileStatus(mpath).getModificationTime(), name))
+                    break
+    return [name for _, name in sorted(found)]
 
 
 class ResultStore:
@@ -91,12 +93,13 @@ class ResultStore:
         return self.spark.read.format(fmt).options(**options).load(path)
 
     def path_of(self, name: str) -> str:
-        """Folder of the newest committed version of ``name``."""
+        """Folder of this run's version of ``name`` if committed, else of the newest committed one."""
         versions = committed_versions(self.spark, f"{self.root}/{name}")
         if not versions:
             raise FileNotFoundError(f"no committed version of {name} under {self.root}")
-        return f"{self.root}/{name}/{versions[-1]}"
+        own = f"v={self.run_id}"
+        return f"{self.root}/{name}/{own if own in versions else versions[-1]}"
 
     def read(self, name: str) -> DataFrame:
-        """The newest committed version of ``name``."""
+        """This run's version of ``name``, or else the most recently committed one."""
         return self.spark.read.parquet(self.path_of(name))
