@@ -11,7 +11,7 @@ MICROS_PER_MINUTE = 60_000_000
 
 
 def gap_sessions(events: DataFrame, key: str, ts: str, gap_minutes: int = 30,
-                 bucket_minutes: int = 60) -> DataFrame:
+                 bucket_minutes: int = 60, unique_id: str | None = None) -> DataFrame:
     """Cut each key's events into sessions separated by more than ``gap_minutes`` of silence.
 
     A session starts at a key's first event and at every event more than the
@@ -23,12 +23,24 @@ def gap_sessions(events: DataFrame, key: str, ts: str, gap_minutes: int = 30,
     holding a large share of all events is spread over many tasks. What a
     bucket needs from earlier buckets, the previous event time and the last
     session start, comes from a table with one row per non-empty bucket.
+
+    With ``unique_id``, rows sharing that id are copies and count once; they
+    are removed inside the same (key, bucket) partitioning, without a shuffle
+    of their own.
     """
     bucket_us = bucket_minutes * MICROS_PER_MINUTE
     gap_us = gap_minutes * MICROS_PER_MINUTE
-    e = (events.select(F.col(key).alias("__k"), F.col(ts).alias("__t"))
+    cols = [F.col(key).alias("__k"), F.col(ts).alias("__t")]
+    if unique_id:
+        cols.append(F.col(unique_id).alias("__id"))
+    e = (events.select(*cols)
          .withColumn("__us", ntz_micros("__t"))
-         .withColumn("__b", F.floor(F.col("__us") / F.lit(bucket_us)).cast("long")))
+         .withColumn("__b", F.floor(F.col("__us") / F.lit(bucket_us)).cast("long"))
+         .repartition("__k", "__b"))
+    # Every step below groups or windows by (key, bucket) plus more columns, so this one
+    # shuffle serves them all.
+    if unique_id:
+        e = e.dropDuplicates(["__k", "__b", "__us", "__id"])
 
     # Equal timestamps of a key collapse into one row with a count, so the
     # order inside every window below is unique and the same in each window.

@@ -276,9 +276,8 @@ def daily_active_users(events: DataFrame) -> DataFrame:
 
 def event_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Activity sessions of each account: events more than ``gap_minutes`` apart start a new one."""
-    e = unique_events(events.filter(F.col("customer_id").isNotNull())
-                      .select("event_id", "customer_id", "timestamp"))
-    return gap_sessions(e, "customer_id", "timestamp", gap_minutes)
+    e = events.filter(F.col("customer_id").isNotNull()).select("event_id", "customer_id", "timestamp")
+    return gap_sessions(e, "customer_id", "timestamp", gap_minutes, unique_id="event_id")
 
 
 def late_event_audit(events: DataFrame, late_hours: int = 24) -> DataFrame:
