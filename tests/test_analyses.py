@@ -295,3 +295,15 @@ def test_document_reader_and_defaults(spark, tmp_path):
     assert got == {1: (Decimal("0.00"), "pro"), 2: (Decimal("0.00"), None)}
     renamed = project(docs, {"id": "customer_id", "is_churned": F.col("churned")})
     assert renamed.columns == ["id", "is_churned"]
+
+
+def test_append_table_and_stored_features(spark, sf001, tmp_path):
+    from churnscope.sources.tables import append_table
+    target = str(tmp_path / "appended")
+    append_table(spark.range(3), target)
+    append_table(spark.range(4), target)
+    assert spark.read.parquet(target).count() == 7
+    stored = jobs.customer_features_stored(spark, sf001)
+    a = sorted(map(tuple, stored.collect()))
+    b = sorted(map(tuple, jobs.customer_features(spark, sf001).collect()))
+    assert a == b
