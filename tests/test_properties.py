@@ -60,3 +60,28 @@ def test_duplicate_pairs_equal_the_plain_or_join(spark):
         F.when(F.col("a.ltv") >= F.col("b.ltv"), F.col("a.customer_id")).otherwise(F.col("b.customer_id")))
     assert got == {tuple(r) for r in plain.collect()}
     assert len(got) > 100
+
+
+def test_round_ratio_matches_exact_rational_rounding(spark):
+    from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, localcontext
+    from fractions import Fraction
+
+    from churnscope.functions.scalar import round_ratio
+
+    rnd = random.Random(5)
+    pairs = [(rnd.randint(-10_000, 10_000), rnd.choice([1, 2, 3, 7, 8, 40, 400, 999, 1000, 10_007]))
+             for _ in range(400)] + [(1, 8), (-1, 8), (5, 400), (-3, 40), (0, 3)]
+    df = spark.createDataFrame(pairs, "n long, d long")
+    rows = df.select("n", "d", round_ratio("n", "d", 2, "half_up").alias("u"),
+                     round_ratio("n", "d", 2, "half_even").alias("e")).collect()
+
+    def exact(n, d, mode):
+        f = Fraction(n, d)
+        with localcontext() as ctx:
+            ctx.prec = 50
+            x = Decimal(f.numerator) / Decimal(f.denominator)
+            return x.quantize(Decimal("0.01"), rounding=mode)
+
+    for r in rows:
+        assert r.u == exact(r.n, r.d, ROUND_HALF_UP), (r.n, r.d)
+        assert r.e == exact(r.n, r.d, ROUND_HALF_EVEN), (r.n, r.d)
