@@ -20,7 +20,7 @@ from churnscope.llm.chunks import ChunkEncoder
 #: Split pattern of the public byte-level vocabularies: contractions, words, numbers, signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: States and neighbour tests that are remembered before the transducer is built afresh.
-MAX_STATES = 250_000
+MAX_STATES = 120_000
 
 
 class BytePairTransducer:
@@ -151,16 +151,16 @@ def round_trip(documents: DataFrame, ranks: str) -> DataFrame:
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load(ranks)
         for batch in batches:
-            rows = []
-            for encoded in batch.column("token_ids"):
-                ids, decoded = encoded.as_py(), hashlib.sha256()
-                for text in bpe.decode(np.frombuffer(ids, "<u4").tolist()):
-                    decoded.update(text.encode())
-                rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), decoded.hexdigest()))
-            counts, ids, texts = zip(*rows) if rows else ((), (), ())
+            counts, ids, texts = [], [], []
+            for text in batch.column("text"):
+                encoded, decoded = bpe.encode(text.as_py() or ""), hashlib.sha256()
+                for part in bpe.decode(np.frombuffer(encoded, "<u4").tolist()):
+                    decoded.update(part.encode())
+                counts.append(len(encoded) // 4)
+                ids.append(hashlib.sha256(encoded).hexdigest())
+                texts.append(decoded.hexdigest())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(texts, pa.string())],
                                              ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    encoded = encode_documents(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), ranks)
-    return encoded.select("doc_id", "token_ids").mapInArrow(
-        digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return rows.mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

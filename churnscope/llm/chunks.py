@@ -8,7 +8,7 @@ from collections.abc import Callable
 #: White space, then a space, then no word: only here can tokens cross the start of a space.
 _JOINED = re.compile(r" (?!\S)(?<=\s )")
 #: Characters of memoised words, at most, before the memo starts afresh.
-MEMO_CHARS = 8_000_000
+MEMO_CHARS = 6_000_000
 
 
 class ChunkEncoder:
