@@ -19,8 +19,8 @@ from churnscope.llm.chunks import ChunkEncoder
 
 #: Split pattern of the public byte-level vocabularies: contractions, words, numbers, signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: States and neighbour tests that are remembered before the transducer is built afresh.
-MAX_STATES = 120_000
+#: States that are remembered before the transducer is built afresh.
+MAX_STATES = 200_000
 
 
 class BytePairTransducer:
@@ -38,29 +38,49 @@ class BytePairTransducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.prefixes = {token[:i] for token in ranks for i in range(1, len(token))}
+        self.ends: dict[bytes, tuple[list, list] | None] = {b"": ([], [])}
         self._restart()
 
     def _restart(self) -> None:
         self.states = [(((), b"", b""),)]
         self.numbers = {self.states[0]: 0}
         self.moves: dict[tuple[int, int], tuple[int, tuple[bytes, ...]]] = {}
-        self.neighbours: dict[tuple[bytes, bytes], bool] = {}
 
-    def merged(self, piece: bytes) -> list[bytes]:
-        """Merge the pair of lowest rank until none is left."""
-        parts = [piece[i:i + 1] for i in range(len(piece))]
-        while len(parts) > 1:
+    def _last_merge(self, token: bytes) -> list[bytes]:
+        """The parts that merging by rank, lowest and leftmost first, leaves of a token before the last merge."""
+        parts = [token[i:i + 1] for i in range(len(token))]
+        while len(parts) > 2:
             rank, at = min((self.ranks.get(a + b, 1 << 62), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
             if rank == 1 << 62:
                 break
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
+    def _ends(self, token: bytes) -> tuple[list, list] | None:
+        """What a token begins and ends with while it is merged, each with the rank of the merge that takes it up.
+
+        None for a token that merging never makes of its own bytes.
+        """
+        if token not in self.ends:
+            parts, rank = self._last_merge(token), self.ranks[token]
+            if len(parts) > 2:
+                self.ends[token] = None
+            else:
+                first, last = ([], []) if len(parts) < 2 else (self._ends(parts[0])[0], self._ends(parts[1])[1])
+                self.ends[token] = tuple([(part, min(until, rank)) for part, until in side] + [(token, 1 << 62)] for side in (first, last))
+        return self.ends[token]
+
     def _fits(self, last: bytes, token: bytes) -> bool:
-        key = (last, token)
-        if key not in self.neighbours:
-            self.neighbours[key] = self.merged(last + token) == [t for t in key if t]
-        return self.neighbours[key]
+        """Whether the bytes of two tokens are encoded as these two: no merge across the border comes first."""
+        before, after = self._ends(last), self._ends(token)
+        if after is None:
+            return False
+        for left, left_until in before[1]:
+            for right, right_until in after[0]:
+                rank = self.ranks.get(left + right)
+                if rank is not None and rank < left_until and rank <= right_until:
+                    return False
+        return True
 
     def _move(self, state: int, byte: int) -> tuple[int, tuple[bytes, ...]]:
         ways, ended = [], None
@@ -81,7 +101,7 @@ class BytePairTransducer:
     def tokens(self, piece: bytes) -> list[bytes]:
         if piece in self.ranks:
             return [piece]
-        if len(self.states) > MAX_STATES or len(self.neighbours) > 2 * MAX_STATES:
+        if len(self.states) > MAX_STATES:
             self._restart()
         state, found = 0, []
         for byte in piece:
