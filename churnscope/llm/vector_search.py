@@ -18,8 +18,8 @@ DIRECTIONS, BITS = 4, 12
 #: Share of all vectors, before and after a query along each curve, that is searched at least. Vectors without
 #: clusters need this much for a recall of 0.9; clustered ones do with far less.
 WINDOW = 0.2
-#: Vectors in a block of a curve, about.
-BLOCK_ROWS = 4_096
+#: Vectors in a block of a curve, about. Each query has k hits from every block it visits, so larger blocks leave fewer to merge.
+BLOCK_ROWS = 16_384
 
 
 def usable(vector: str) -> Column:
