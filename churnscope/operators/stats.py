@@ -68,16 +68,14 @@ def box_stats(df: DataFrame, by: Sequence[str], value: str, k: float = 1.5) -> D
     value have no row. All statistics are doubles.
     """
     q = exact_quantiles(df, by, value, [0.25, 0.5, 0.75])
-    wide = q.groupBy(*by).agg(
-        F.max(F.when(F.col("prob") == 0.25, F.col("value"))).cast("double").alias("q1"),
-        F.max(F.when(F.col("prob") == 0.5, F.col("value"))).cast("double").alias("median"),
-        F.max(F.when(F.col("prob") == 0.75, F.col("value"))).cast("double").alias("q3"))
-    iqr = F.col("q3") - F.col("q1")
+    wide = q.groupBy(*by).agg(*(F.max(F.when(F.col("prob") == p, F.col("value"))).alias(name)
+                                for p, name in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))))
+    # Decimals stay decimal until the end, so a value on a fence is inside.
+    reach = F.lit(Decimal(str(k))) * (F.col("q3") - F.col("q1"))
     # One row per group, derived from checkpointed counts: checked and broadcast, so the rows of a
     # group never meet their fences in a join partitioned by a handful of group keys.
-    fences = bounded_broadcast(wide.withColumn("__lo", F.col("q1") - k * iqr)
-                               .withColumn("__hi", F.col("q3") + k * iqr))
-    v = F.col(value).cast("double")
+    fences = bounded_broadcast(wide.withColumn("__lo", F.col("q1") - reach).withColumn("__hi", F.col("q3") + reach))
+    v = F.col(value)
     inside = (v >= F.col("__lo")) & (v <= F.col("__hi"))
     agg = (join_null_safe(df.select(*by, value).filter(F.col(value).isNotNull()), fences, list(by))
            .groupBy(*by, "q1", "median", "q3")
@@ -86,7 +84,8 @@ def box_stats(df: DataFrame, by: Sequence[str], value: str, k: float = 1.5) -> D
                 F.min(F.when(inside, v)).alias("whisker_low"),
                 F.max(F.when(inside, v)).alias("whisker_high"),
                 F.count(F.when(~inside, F.lit(1))).alias("n_outliers")))
-    return agg.select(*by, "n", "mean", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers")
+    doubles = [F.col(c).cast("double").alias(c) for c in ("mean", "q1", "median", "q3", "whisker_low", "whisker_high")]
+    return agg.select(*by, "n", *doubles, "n_outliers")
 
 
 def _mean_of(value: str, df: DataFrame) -> Column:

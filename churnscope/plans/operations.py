@@ -91,8 +91,8 @@ def mrr_month_over_month(subscriptions: DataFrame, last_month: dt.date = LAST_MO
                         prev.cast("decimal(22,2)").alias("prev_mrr"))
     return out.select(
         "month", "mrr", "prev_mrr", (F.col("mrr") - F.col("prev_mrr")).cast("decimal(22,2)").alias("mrr_change"),
-        F.when(F.col("prev_mrr") != 0, (F.col("mrr") - F.col("prev_mrr")) * 100 / F.col("prev_mrr"))
-        .cast("double").alias("mrr_change_pct")).orderBy("month")
+        F.when(F.col("prev_mrr") != 0, ((F.col("mrr") - F.col("prev_mrr")) * 100).cast("double")
+               / F.col("prev_mrr").cast("double")).alias("mrr_change_pct")).orderBy("month")
 
 
 def signup_cohort_retention(customers: DataFrame, last_month: dt.date = LAST_MONTH) -> DataFrame:

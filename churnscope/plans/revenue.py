@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,8 +62,8 @@ def tier_health(customers: DataFrame, plans: DataFrame, subscriptions: DataFrame
         ltv_sum.alias("__ltv_sum"), ltv_n.alias("__ltv_n"),
         mrr_sum.alias("__mrr"), tix_sum.alias("total_tickets"),
         F.min("monthly_price").alias("__price"))
-    avg_ltv = F.round(F.when(F.col("__ltv_n") > 0, F.col("__ltv_sum").cast("decimal(38,2)")
-                             / F.col("__ltv_n").cast("decimal(20,0)")), 2)
+    # The mean in cents, rounded once from whole numbers.
+    avg_ltv = round_ratio(F.col("__ltv_sum") * 100, "__ltv_n", 0) * F.lit(Decimal("0.01"))
     return (g.select(
         "tier", "plan_name", "total_customers", "churned_customers",
         round_ratio("churned_customers", "total_customers", 1, "half_up", scale=100)

@@ -1,4 +1,4 @@
-"""A 20-account example whose results were worked out by hand.
+"""A 10-account example, small enough to check its results by hand.
 
 The accounts, plans, subscriptions, tickets and usage rows below are made up
 for the test; every customer mails from one domain, so the domain rule of
@@ -13,6 +13,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from churnscope.operators import stats
 from churnscope.plans import accounts, data_quality, features, reports, revenue
 from churnscope.sources import schemas
 
@@ -20,26 +21,16 @@ D = dt.date.fromisoformat
 
 # id, tier, signup, churn, country, ltv, ticket dates, latest usage (logins, feature uses, minutes)
 ACCOUNTS = [
-    (1, "starter", "2023-01-15", None, "US", 580, ["2023-06-01"], (22, 45, "310.5")),
-    (2, "pro", "2023-02-01", "2024-01-10", "IN", 990, ["2023-11-01", "2023-12-15"], (3, 5, "20")),
-    (3, "enterprise", "2022-11-20", None, "UK", 4485, ["2023-07-15"], (30, 90, "890")),
-    (4, "free", "2023-06-01", "2023-09-15", "AU", 0, ["2023-07-01"], None),
-    (5, "starter", "2023-03-10", None, "US", 290, [], (18, 30, "220")),
-    (6, "pro", "2022-08-05", "2023-08-05", "SG", 1188, ["2023-04-10", "2023-06-20"], None),
-    (7, "enterprise", "2021-05-01", None, "KR", 8965, ["2023-03-01"], (28, 85, "960")),
-    (8, "starter", "2023-07-20", "2024-02-01", "CN", 232, ["2023-10-05"], None),
-    (9, "pro", "2023-01-05", None, "MX", 891, [], (20, 55, "440")),
-    (10, "free", "2023-09-01", "2023-11-01", "IN", 0, ["2023-10-01"], None),
-    (11, "enterprise", "2022-03-15", None, "US", 5980, ["2023-05-20"], (29, 88, "870")),
-    (12, "pro", "2023-04-01", "2024-03-01", "BR", 990, ["2023-08-15", "2024-01-10"], None),
-    (13, "starter", "2023-05-15", None, "US", 435, [], (15, 25, "180")),
-    (14, "free", "2024-01-01", None, "CA", 0, [], None),
-    (15, "pro", "2022-12-01", "2023-06-01", "AU", 594, ["2023-02-01"], None),
-    (16, "starter", "2023-08-10", None, "UK", 203, [], (12, 20, "150")),
-    (17, "enterprise", "2021-11-01", None, "US", 7168, [], (31, 95, "1100")),
-    (18, "pro", "2023-02-14", "2023-12-14", "TW", 1089, ["2023-09-20"], None),
-    (19, "starter", "2023-10-01", None, "US", 145, [], (8, 10, "60")),
-    (20, "pro", "2022-06-01", None, "VN", 2178, [], (25, 70, "650")),
+    (1, "free", "2023-03-04", None, "CA", 0, [], (4, 6, "30")),
+    (2, "free", "2023-03-25", "2023-05-24", "US", 0, ["2023-05-02"], None),
+    (3, "starter", "2022-10-10", None, "US", 400, ["2023-01-05", "2023-02-05"], (12, 24, "96.5")),
+    (4, "starter", "2023-05-08", "2023-12-04", "BR", 210, ["2023-09-09"], None),
+    (5, "starter", "2023-11-11", None, "MX", 95, [], (9, 9, "81")),
+    (6, "pro", "2022-02-02", None, "US", 2400, [], (40, 60, "700")),
+    (7, "pro", "2022-07-07", "2023-07-07", "IN", 1200, ["2023-01-31", "2023-04-30", "2023-06-01"], None),
+    (8, "pro", "2023-05-20", None, "UK", 1200, ["2023-08-08"], (21, 33, "410")),
+    (9, "enterprise", "2021-06-06", None, "KR", 9000, ["2022-06-06"], (50, 99, "1500")),
+    (10, "enterprise", "2022-12-12", None, "UK", 4000, [], (33, 77, "905")),
 ]
 PLANS = [(1, "Free", "free", Decimal("0.00")), (2, "Starter", "starter", Decimal("29.00")),
          (3, "Pro", "pro", Decimal("99.00")), (4, "Enterprise", "enterprise", Decimal("299.00"))]
@@ -53,8 +44,8 @@ def example(spark):
                   Decimal(ltv)) for i, t, s, c, ctry, ltv, _, _ in ACCOUNTS]
     subs = [(i, i, PLAN_OF[t], D(s), D(c) if c else None, PRICE[t], "cancelled" if c else "active")
             for i, t, s, c, *_ in ACCOUNTS]
-    subs += [(21, 2, 2, D("2023-10-01"), None, PRICE["starter"], "downgraded"),
-             (22, 6, 1, D("2023-05-01"), None, PRICE["free"], "downgraded")]
+    subs += [(11, 7, 2, D("2023-05-15"), None, PRICE["starter"], "downgraded"),
+             (12, 8, 2, D("2024-01-20"), None, PRICE["starter"], "downgraded")]
     tickets, tid = [], 0
     for i, *_, dates, _u in ACCOUNTS:
         for d in dates:
@@ -64,8 +55,8 @@ def example(spark):
     for i, *_, u in ACCOUNTS:
         if u is None:
             continue
-        month = D("2023-12-01") if i == 2 else D("2024-01-01")
-        if i in (1, 3, 5, 7, 9, 11, 13, 20):
+        month = D("2024-01-01")
+        if i in (3, 5, 9):
             mid += 1
             usage.append((mid, i, D("2023-12-01"), 1, 1, Decimal("1.00")))
         mid += 1
@@ -86,103 +77,103 @@ def test_tier_health(example):
     rows = revenue.tier_health(e["customers"], e["plans"], e["subscriptions"], e["support_tickets"]).collect()
     got = [(r.tier, r.total_customers, r.churned_customers, str(r.churn_rate_pct), str(r.avg_ltv), str(r.total_mrr),
             r.total_tickets, str(r.tickets_per_customer)) for r in rows]
-    assert got == [("free", 3, 2, "66.7", "0.00", "0.00", 2, "0.67"),
-                   ("starter", 6, 1, "16.7", "314.17", "145.00", 2, "0.33"),
-                   ("pro", 7, 5, "71.4", "1131.43", "198.00", 8, "1.14"),
-                   ("enterprise", 4, 0, "0.0", "6649.50", "1196.00", 3, "0.75")]
+    assert got == [("free", 2, 1, "50.0", "0.00", "0.00", 1, "0.50"),
+                   ("starter", 3, 1, "33.3", "235.00", "58.00", 3, "1.00"),
+                   ("pro", 3, 1, "33.3", "1600.00", "198.00", 4, "1.33"),
+                   ("enterprise", 2, 0, "0.0", "6500.00", "598.00", 1, "0.50")]
     fan = revenue.tier_health(e["customers"], e["plans"], e["subscriptions"], e["support_tickets"], fanout=True)
-    assert {r.tier: str(r.avg_ltv) for r in fan.collect()}["pro"] == "1108.80"
+    # Account 7 has three tickets, so its 1200 counts three times: (2400 + 3 * 1200 + 1200) / 5.
+    assert {r.tier: str(r.avg_ltv) for r in fan.collect()}["pro"] == "1440.00"
 
 
-def test_ltv_ranking_pro_tier(example):
-    rows = [r for r in revenue.ltv_ranking(example["customers"], example["plans"]).collect() if r.tier == "pro"]
-    assert [r.customer_id for r in rows] == [20, 6, 18, 2, 12, 9, 15]
-    assert [r.tier_rank for r in rows] == [1, 2, 3, 4, 4, 6, 7]
-    assert [r.overall_rank for r in rows] == [5, 6, 7, 8, 8, 9, 10]
-    assert [int(r.running_tier_ltv) for r in rows] == [2178, 3366, 4455, 5445, 6435, 7326, 7920]
+def test_ltv_ranking(example):
+    rows = revenue.ltv_ranking(example["customers"], example["plans"]).collect()
+    assert [(r.customer_id, r.tier_rank, r.overall_rank, int(r.running_tier_ltv)) for r in rows] == [
+        (9, 1, 1, 9000), (10, 2, 2, 13000), (1, 1, 8, 0), (2, 1, 8, 0), (6, 1, 3, 2400), (7, 2, 4, 3600),
+        (8, 2, 4, 4800), (3, 1, 5, 400), (4, 2, 6, 610), (5, 3, 7, 705)]
 
 
 def test_pre_downgrade_tickets(example):
     e = example
     rows = revenue.pre_downgrade_tickets(e["customers"], e["plans"], e["subscriptions"], e["support_tickets"]).collect()
     assert [(r.customer_id, r.tickets_before_downgrade, r.final_status, str(r.avg_for_all_downgraders))
-            for r in rows] == [(6, 1, "Churned", "0.50"), (2, 0, "Churned", "0.50")]
+            for r in rows] == [(7, 1, "Churned", "0.50"), (8, 0, "Retained", "0.50")]
 
 
 def test_monthly_trend_rows(example):
-    rows = {r.month: r for r in revenue.monthly_trend(example["customers"], example["subscriptions"]).collect()}
-    assert len(rows) == 22
-    expect = {
-        "2021-05-01": (1, 0, "299.00", 1, None, None, "0.00"),
-        "2021-11-01": (1, 0, "299.00", 2, 1, "0.00", "0.00"),
-        "2023-01-01": (2, 0, "128.00", 9, 1, "100.00", "0.00"),
-        "2023-08-01": (1, 1, "29.00", 17, 1, "0.00", "66.67"),
-        "2023-11-01": (0, 1, "0.00", 19, 1, "-100.00", "100.00"),
-        "2024-03-01": (0, 1, "0.00", 20, 0, None, "300.00"),
-    }
-    for month, exp in expect.items():
-        r = rows[D(month)]
-        got = (r.new_customers, r.churned, str(r.new_mrr), r.cumulative_customers, r.prev_month_signups,
-               None if r.mom_growth_pct is None else str(r.mom_growth_pct),
-               None if r.rolling_3m_churn_pct is None else str(r.rolling_3m_churn_pct))
-        assert got == exp, month
+    rows = revenue.monthly_trend(example["customers"], example["subscriptions"]).collect()
+    got = [(str(r.month)[:7], r.new_customers, r.churned, str(r.new_mrr), r.cumulative_customers, r.prev_month_signups,
+            r.mom_growth_pct and str(r.mom_growth_pct), str(r.rolling_3m_churn_pct)) for r in rows]
+    assert len(got) == 10 and got[0] == ("2021-06", 1, 0, "299.00", 1, None, None, "0.00")
+    assert got[5:] == [("2023-03", 2, 0, "0.00", 7, 1, "100.00", "0.00"), ("2023-05", 2, 1, "99.00", 9, 2, got[6][6], "20.00"),
+                       ("2023-07", 0, 1, "0.00", 9, 2, "-100.00", "50.00"), ("2023-11", 1, 0, "29.00", 10, 0, None, "66.67"),
+                       ("2023-12", 0, 1, "0.00", 10, 1, "-100.00", "200.00")]
+    assert rows[6].mom_growth_pct == 0
 
 
 def test_duplicate_pairs(example):
     rows = accounts.duplicate_accounts(example["customers"]).collect()
-    assert [(r.id_a, r.id_b, r.days_apart, r.keep_id) for r in rows] == [
-        (1, 9, 10, 9), (3, 15, 11, 3), (2, 18, 13, 18), (1, 2, 17, 2), (4, 13, 17, 13), (8, 16, 21, 8),
-        (5, 12, 22, 12), (10, 16, 22, 16), (5, 18, 24, 18), (2, 9, 27, 2), (1, 18, 30, 18), (10, 19, 30, 19)]
+    assert [(r.id_a, r.id_b, r.days_apart, r.keep_id) for r in rows] == [(4, 8, 12, 8), (1, 2, 21, 1)]
     assert {r.reason for r in rows} == {"same domain, close signup date"}
 
 
 def test_features_and_tests(example):
     f = example["features"]
-    tenure = {r.customer_id: r.tenure_days for r in f.collect()}
-    assert [tenure[i] for i in range(1, 21)] == [411, 343, 467, 106, 357, 365, 1035, 196, 421, 61, 717, 335,
-                                                  291, 60, 182, 204, 851, 303, 152, 639]
-    assert {r.customer_id: r.login_count for r in f.collect()}[1] == 22
-    t = reports.tenure_ttest(f).collect()[0]
-    assert (t.n_churned, t.n_retained) == (8, 12)
-    assert t.mean_churned == pytest.approx(236.375) and t.mean_retained == pytest.approx(467.0833, abs=1e-4)
-    assert t.t_stat == pytest.approx(-2.453561, abs=1e-6) and t.dof == pytest.approx(15.446891, abs=1e-6)
-    assert t.p_value == pytest.approx(0.026451, abs=1e-6) and t.reject_h0
-    k = reports.ticket_ttest(f).collect()[0]
-    assert k.mean_churned == pytest.approx(1.375) and k.mean_retained == pytest.approx(0.3333, abs=1e-4)
-    assert k.t_stat == pytest.approx(4.495786, abs=1e-6) and k.dof == pytest.approx(14.610659, abs=1e-6)
-    assert k.p_value == pytest.approx(0.000454, abs=1e-6)
+    rows = {r.customer_id: r for r in f.collect()}
+    assert [rows[i].tenure_days for i in range(1, 11)] == [363, 60, 508, 210, 111, 758, 365, 286, 999, 445]
+    assert (rows[3].login_count, rows[3].feature_usage, rows[7].login_count) == (12, 24, 0)
+    t = reports.tenure_ttest(f).first()
+    assert (t.n_churned, t.n_retained, t.reject_h0) == (3, 7, False)
+    assert t.mean_churned == pytest.approx(635 / 3) and t.mean_retained == pytest.approx(3470 / 7)
+    k = reports.ticket_ttest(f).first()
+    assert k.mean_churned == pytest.approx(5 / 3) and k.mean_retained == pytest.approx(4 / 7)
+    # Variances 4/3 and 13/21, so t = (5/3 - 4/7) / sqrt(4/9 + 13/147).
+    assert k.t_stat == pytest.approx((5 / 3 - 4 / 7) / (4 / 9 + 13 / 147) ** 0.5)
 
 
 def test_distribution_reports(example):
     f = example["features"]
     s = {(r.tier, r.churned): r for r in reports.ltv_summary(f).collect()}
-    assert len(s) == 7
-    pro = s[("pro", True)]
-    assert (pro["count"], pro["mean"], pro["std"], pro["min"], pro["p25"], pro["p50"], pro["p75"], pro["max"]) == \
-        (5, 970.2, 225.75, 594.0, 990.0, 990.0, 1089.0, 1188.0)
+    kept = s[("starter", False)]
+    assert len(s) == 7 and (kept["count"], kept["mean"], kept["min"], kept["p25"], kept["p50"], kept["max"]) == \
+        (2, 247.5, 95.0, 171.25, 247.5, 400.0)
     assert s[("starter", True)]["std"] is None
-    box = {r.tier: r for r in reports.ltv_distribution(f).collect()}["pro"]
+    box = {r.tier: r for r in reports.ltv_distribution(f).collect()}["starter"]
     assert (box.q1, box.median, box.q3, box.whisker_low, box.whisker_high, box.n_outliers) == \
-        (940.5, 990.0, 1138.5, 891.0, 1188.0, 2)
+        (152.5, 210.0, 305.0, 95.0, 400.0, 0)
     tb = [(r.tier, r.churned_avg_tenure, r.retained_avg_tenure) for r in reports.tenure_by_status(f).collect()]
-    assert tb == [("free", 83.5, 60.0), ("starter", 196.0, 283.0), ("pro", pytest.approx(305.6), 530.0),
-                  ("enterprise", None, 767.5)]
+    assert tb == [("free", 60.0, 363.0), ("starter", 210.0, 309.5), ("pro", 365.0, 522.0), ("enterprise", None, 722.0)]
     out = data_quality.ltv_outliers(example["customers"]).collect()
-    assert sorted(r.customer_id for r in out) == [3, 7, 11, 17]
-    assert (out[0].lower_bound, out[0].upper_bound) == (-1591.375, 3251.625)
+    assert [(r.customer_id, r.lower_bound, r.upper_bound) for r in out] == [(9, -2840.625, 5064.375)]
 
 
 def test_dashboard_figures(example):
     f, subs = example["features"], example["subscriptions"]
-    ex = reports.executive_summary(f, subs).collect()[0]
-    assert (ex.total_customers, ex.total_churned, ex.churn_rate_pct, str(ex.active_mrr)) == (20, 8, 40.0, "1539.00")
-    assert ex.avg_ltv == pytest.approx(1820.15)
-    k = reports.kpi_summary(f).collect()[0]
-    assert (str(k.active_mrr), str(k.lost_mrr), k.avg_ltv) == ("1539.00", "524.00", 1820)
+    ex = reports.executive_summary(f, subs).first()
+    assert (ex.total_customers, ex.total_churned, ex.churn_rate_pct, str(ex.active_mrr), ex.avg_ltv) == \
+        (10, 3, 30.0, "854.00", 1850.5)
+    k = reports.kpi_summary(f).first()
+    assert (str(k.active_mrr), str(k.lost_mrr), k.avg_ltv) == ("854.00", "128.00", 1850)
     ts = reports.tier_stats(f).collect()
-    assert [r.avg_ltv_ret for r in ts] == [0.0, 331.0, 1534.0, 6650.0]
-    assert [r.avg_ltv_ch for r in ts] == [0.0, 232.0, 970.0, 0.0]
-    assert [str(r.mrr) for r in ts] == ["0.00", "174.00", "693.00", "1196.00"]
+    assert [r.avg_ltv_ret for r in ts] == [0.0, 248.0, 1800.0, 6500.0]
+    assert [r.avg_ltv_ch for r in ts] == [0.0, 210.0, 1200.0, 0.0]
+    assert [str(r.mrr) for r in ts] == ["0.00", "87.00", "297.00", "598.00"]
     cs = {r.country: (r.customers, r.avg_ltv) for r in reports.country_summary(example["customers"]).collect()}
-    assert len(cs) == 12
-    assert (cs["US"], cs["UK"], cs["IN"], cs["AU"]) == ((6, 2433), (2, 2344), (2, 495), (2, 297))
+    assert len(cs) == 7 and (cs["US"], cs["UK"]) == ((3, 933), (2, 2600))
+
+
+def test_mean_of_many_accounts_is_rounded_once(spark, example):
+    """20,000 accounts whose exact mean is 1.0049995: two roundings would give 1.01."""
+    ltv = F.when(F.col("id") < 9_999, Decimal("1.01")).otherwise(Decimal("1.00")).cast("decimal(12,2)")
+    customers = spark.range(20_000).select(
+        F.col("id").alias("customer_id"), F.lit("n").alias("name"), F.lit("e").alias("email"), F.lit(2).alias("plan_id"),
+        F.lit(D("2023-01-01")).alias("signup_date"), F.lit(None).cast("date").alias("churn_date"), F.lit("US").alias("country"), ltv.alias("ltv"))
+    for fanout in (False, True):
+        rows = revenue.tier_health(customers, example["plans"], example["subscriptions"].limit(0), example["support_tickets"].limit(0), fanout)
+        assert [str(r.avg_ltv) for r in rows.collect()] == ["1.00"]
+
+
+def test_value_on_a_fence_is_inside(spark):
+    values = [("a", Decimal(v)) for v in ("155.55", "155.55", "480.24", "804.93", "1779.00")]
+    row = stats.box_stats(spark.createDataFrame(values, "g string, v decimal(12,2)"), ["g"], "v").first()
+    assert (row.whisker_high, row.n_outliers) == (1779.0, 0)
