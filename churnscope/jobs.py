@@ -338,6 +338,11 @@ def ticket_resolution_stats(spark: SparkSession, folder: str) -> DataFrame:
     return operations.ticket_resolution_stats(load(spark, folder, "support_tickets"))
 
 
+def support_sla_breaches(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets resolved later than the target for their severity, per month and category."""
+    return operations.support_sla_breaches(load(spark, folder, "support_tickets"))
+
+
 def ticket_category_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each ticket category per tier and churn status; categories trimmed and lower-cased."""
     t = load_many(spark, folder, ["support_tickets", "customers", "plans"])

@@ -40,6 +40,30 @@ def ticket_resolution_stats(tickets: DataFrame) -> DataFrame:
     return join_null_safe(g, med, ["category", "severity"], "left")
 
 
+def support_sla_breaches(tickets: DataFrame, target_hours: dict[str, int] | None = None,
+                         as_of: dt.date = dt.date(2024, 3, 1)) -> DataFrame:
+    """Tickets resolved later than the target for their severity, per month and category.
+
+    Severity and category are compared trimmed and in lower case. A ticket
+    resolved exactly on target, or before it was created, is no breach. Open
+    tickets are overdue if their target ended before ``as_of``. The rate is
+    taken over tickets whose severity has a target.
+    """
+    targets = target_hours or {"critical": 4, "high": 24, "medium": 72, "low": 168}
+    severity = F.lower(F.trim("severity"))
+    allowed = F.coalesce(*(F.when(severity == name, F.lit(hours * 3_600_000_000)) for name, hours in targets.items()))
+    deadline = F.lit(as_of.isoformat()).cast(tickets.schema["created_at"].dataType)
+    t = tickets.select(month_start("created_at").alias("month"), F.lower(F.trim("category")).alias("category"),
+                       "resolved_at", allowed.alias("__allowed"),
+                       F.timestamp_diff("MICROSECOND", F.col("created_at"), F.coalesce("resolved_at", deadline)).alias("__took"))
+    late, is_open = F.col("__took") > F.col("__allowed"), F.col("resolved_at").isNull()
+    g = t.groupBy("month", "category").agg(
+        F.count(F.lit(1)).alias("tickets"), F.count("__allowed").alias("targeted"),
+        F.count_if(late & ~is_open).alias("breached"), F.count_if(late & is_open).alias("open_overdue"))
+    return g.withColumn("breach_pct", F.try_divide(
+        (100 * (F.col("breached") + F.col("open_overdue"))).cast("double"), F.col("targeted").cast("double")))
+
+
 def ticket_category_mix(tickets: DataFrame, customers: DataFrame, plans: DataFrame) -> DataFrame:
     """Share of each ticket category per tier and churn status; categories trimmed and lower-cased."""
     c = _tiers(customers, plans).select("customer_id", "tier", F.col("churn_date").isNotNull().alias("churned"))
