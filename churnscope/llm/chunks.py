@@ -6,7 +6,7 @@ import re
 from collections.abc import Callable
 
 #: White space, then a space, then no word: only here can tokens cross the start of a space.
-_JOINED = re.compile(r" (?!\S)(?<=\s )")
+JOINED_SPACE = re.compile(r" (?!\S)(?<=\s )")
 #: Characters of memoised words, at most, before the memo starts afresh.
 MEMO_CHARS = 6_000_000
 
@@ -20,20 +20,21 @@ class ChunkEncoder:
     strings and returns the id bytes of each.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], memo_chars: int | None = None):
         self.encode = encode
+        self.limit = memo_chars or MEMO_CHARS
         self.memo: dict[str, bytes] = {}
         self.chars = 0
 
     def __call__(self, text: str) -> bytes:
         if not text:
             return b""
-        if _JOINED.search(text):
+        if JOINED_SPACE.search(text):
             return self.encode([text])[0]
         first, *words = text.split(" ")
         new = [w for w in set(words) if w not in self.memo]
         if new:
-            if self.chars > MEMO_CHARS:
+            if self.chars > self.limit:
                 self.memo, self.chars, new = {}, 0, list(set(words))
             self.memo.update(zip(new, self.encode([f" {w}" for w in new])))
             self.chars += sum(map(len, new))

@@ -22,11 +22,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.taskcontext import TaskContext
 
-from churnscope.llm.chunks import ChunkEncoder
+from churnscope.llm.chunks import JOINED_SPACE, ChunkEncoder
 from churnscope.sources.store import checkpoint_dir
 
 #: Bytes of ids after which a shard is closed; a longer document has a shard of its own.
 SHARD_BYTES = 4_000_000
+#: Characters of words whose ids an encoding task remembers.
+MEMO_CHARS = 12_000_000
 #: Id appended to each document.
 END_ID = 0
 
@@ -127,10 +129,23 @@ def load_encoder(path: str) -> tuple[Callable[[str], bytes], int]:
     tokenizer = Tokenizer.from_file(path)
     width = 2 if tokenizer.get_vocab_size() <= 65_536 else 4
 
-    def encode(texts: list[str]) -> list[bytes]:
-        return [np.array(found.ids, f"<u{width}").tobytes() for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    # Byte-level vocabularies write each byte as one sign.
+    sizes = np.array([len(tokenizer.id_to_token(i) or "") for i in range(tokenizer.get_vocab_size())])
+
+    def ids_of(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(found.ids, f"<u{width}") for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    return ChunkEncoder(encode), width
+    def encode(texts: list[str]) -> list[bytes]:
+        """One call for all words: their tokens are told apart by the bytes they stand for."""
+        line = "".join(texts)
+        if len(texts) == 1 or JOINED_SPACE.search(line):
+            return [ids.tobytes() for ids in ids_of(texts)]
+        ids = ids_of([line])[0]
+        ends = np.searchsorted(np.cumsum(sizes[ids]), np.cumsum([len(t.encode()) for t in texts]), side="right") * width
+        packed, ends = ids.tobytes(), ends.tolist()
+        return [packed[start:end] for start, end in zip([0, *ends], ends)]
+
+    return ChunkEncoder(encode, MEMO_CHARS), width
 
 
 def write_store(documents: DataFrame, tokenizer: str, folder: str) -> None:
