@@ -19,7 +19,7 @@ __all__ = [
     "col_of", "email_domain", "month_start", "days_between", "shift_days",
     "safe_ratio", "round_ratio", "exact_mean", "round_half_up", "round_half_even",
     "clamp_scaled", "map_values", "case_when", "order_position", "month_end",
-    "ntz_micros", "ntz_from_micros", "event_time",
+    "ntz_micros", "ntz_from_micros",
 ]
 
 # Zone-less epoch, built from text so that no time zone takes part in the conversion.
@@ -37,15 +37,6 @@ def ntz_from_micros(us: Column | str) -> Column:
     return F.lit(_EPOCH).cast("timestamp_ntz") + F.make_dt_interval(secs=secs)
 
 
-def event_time(ts: Column | str) -> Column:
-    """A zoned timestamp whose UTC reading equals the zone-less wall clock, for watermarks and windows.
-
-    Event-time windows computed on it start on whole wall-clock hours and
-    days whatever the session time zone.
-    """
-    return F.timestamp_micros(ntz_micros(ts))
-
-
 def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -8,13 +8,15 @@ through ``churnscope.sources.store`` under the session's shared folder.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from churnscope.plans import accounts, data_quality, engagement, loading, operations, reports, revenue, studies
 from churnscope.plans import features as feat
 from churnscope.plans import propensity
 from churnscope.sources import schemas
-from churnscope.sources.store import ResultStore
+from churnscope.sources.store import ResultStore, output_root
 from churnscope.sources.tables import load, load_many, table_path
 from churnscope.streaming import reports as stream_reports
 
@@ -429,26 +431,27 @@ def dashboard_data_build(spark: SparkSession, folder: str, run_id: str | None =
 
 # ---- streaming --------------------------------------------------------------
 
-def _stream_state(spark: SparkSession, job: str, run_id: str | None) -> str:
-    return ResultStore.for_job(spark, job, run_id).version_path("state")
+def _stream_state(spark: SparkSession, job: str, source: str) -> str:
+    """State folder of a stream: the same for each call on one source, so that a call goes on where the last one ended."""
+    return f"{output_root(spark)}/{job}/source-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
 
 
-def streaming_session_stats(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+def streaming_session_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Session statistics per tier, updated batch by batch as session files arrive."""
-    return stream_reports.streaming_session_stats(spark, table_path(folder, "sessions"),
-                                                  _stream_state(spark, "streaming_session_stats", run_id))
+    source = table_path(folder, "sessions")
+    return stream_reports.streaming_session_stats(spark, source, _stream_state(spark, "streaming_session_stats", source))
 
 
-def streaming_daily_active_users(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+def streaming_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
     """Daily active users per tier from the event stream; late events update their own day."""
-    return stream_reports.streaming_daily_active_users(spark, table_path(folder, "product_events"),
-                                                       _stream_state(spark, "streaming_daily_active_users", run_id))
+    source = table_path(folder, "product_events")
+    return stream_reports.streaming_daily_active_users(spark, source, _stream_state(spark, "streaming_daily_active_users", source))
 
 
-def streaming_feature_counts_hourly(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+def streaming_feature_counts_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly usage events and distinct users per feature in event-time windows."""
-    return stream_reports.streaming_feature_counts_hourly(
-        spark, table_path(folder, "product_events"), _stream_state(spark, "streaming_feature_counts_hourly", run_id))
+    source = table_path(folder, "product_events")
+    return stream_reports.streaming_feature_counts_hourly(spark, source, _stream_state(spark, "streaming_feature_counts_hourly", source))
 
 
 def churn_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -474,10 +477,10 @@ def customer_session_pages(spark: SparkSession, folder: str) -> DataFrame:
     return engagement.customer_session_pages(load(spark, folder, "customer_docs"), load(spark, folder, "sessions"))
 
 
-def streaming_event_sessions(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+def streaming_event_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Activity sessions over an event stream, equal to the batch sessions of all events so far."""
-    return stream_reports.streaming_event_sessions(spark, table_path(folder, "product_events"),
-                                                   _stream_state(spark, "streaming_event_sessions", run_id))
+    source = table_path(folder, "product_events")
+    return stream_reports.streaming_event_sessions(spark, source, _stream_state(spark, "streaming_event_sessions", source))
 
 
 def feature_adoption_by_tenure(spark: SparkSession, folder: str) -> DataFrame:

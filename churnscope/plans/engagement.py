@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnscope.functions.scalar import round_ratio
+from churnscope.functions.scalar import ntz_from_micros, ntz_micros, round_ratio
 from churnscope.operators.common import attach_scalar, bounded_broadcast, drop_copies
 from churnscope.operators.joins import lookup_nested
 from churnscope.operators.ranking import ordered_prefix
@@ -248,9 +248,10 @@ def customer_session_pages(docs: DataFrame, sessions: DataFrame, page_size: int
     d = docs.select("customer_id", "tier")
     empty = F.array().cast("array<struct<session_id:bigint,session_start:timestamp_ntz,"
                            "duration_mins:int,feature_used:string,page_views:int>>")
-    return (d.join(items, "customer_id", "left")
-            .select("customer_id", "tier", F.coalesce("page", F.lit(0)).cast("long").alias("page"),
-                    F.coalesce("sessions", empty).alias("sessions")))
+    # An inner join, unlike a left one, can split the pages of an account with very many sessions.
+    filled = items.join(d, "customer_id").select("customer_id", "tier", "page", "sessions")
+    idle = d.join(sessions.select("customer_id").distinct(), "customer_id", "left_anti")
+    return filled.union(idle.select("customer_id", "tier", F.lit(0).cast("long"), empty))
 
 
 def top_customers_by_sessions(sessions: DataFrame, k: int = 100) -> DataFrame:
@@ -274,6 +275,16 @@ def daily_active_users(events: DataFrame) -> DataFrame:
         F.countDistinct("customer_id").alias("active_users"), F.count(F.lit(1)).alias("events"))
 
 
+def feature_counts_hourly(events: DataFrame) -> DataFrame:
+    """Usage events and distinct accounts per feature in each hour of the events' own time."""
+    u = unique_events(events.filter((F.col("event_type") == "usage") & F.col("timestamp").isNotNull())
+                      .select("event_id", "timestamp", "event", "customer_id"))
+    us = ntz_micros("timestamp")
+    return u.groupBy(ntz_from_micros(us - F.pmod(us, F.lit(3_600_000_000))).alias("window_start"),
+                     F.col("event").alias("feature")).agg(
+        F.count(F.lit(1)).alias("events"), F.countDistinct("customer_id").alias("users"))
+
+
 def event_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Activity sessions of each account: events more than ``gap_minutes`` apart start a new one."""
     e = events.filter(F.col("customer_id").isNotNull()).select("event_id", "customer_id", "timestamp")

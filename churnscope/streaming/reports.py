@@ -1,62 +1,82 @@
-"""Streaming session and event reports whose final result equals the batch reports.
-
-Each report is a stateful streaming query: copies are removed with
-streaming deduplication, per-key partial aggregates are kept in the state
-store and emitted in update mode to a ``ChangeLog``, and the report itself
-is a small batch aggregation over the current partial rows. A restart with
-the same checkpoint folder resumes where the query stopped; each id is
-counted once across restarts.
+"""Session and event reports kept current while their rows arrive as a stream.
+
+New rows are appended to a store that is partitioned by month. A second
+stream follows that store: each of its batches computes the report anew
+for the days that got rows, and only for those. A row
+therefore counts in its own day however late it comes, one with a
+date far in the future harms no other, and copies, which share their day,
+are recognised without keeping ids in memory. Both streams have checkpoints
+under ``state``: a later call with the same ``state`` reads only files that
+are new, and a batch repeated after a failure counts once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnscope.functions.scalar import event_time, ntz_from_micros, round_ratio
-from churnscope.operators.sessionize import gap_sessions
+from churnscope.functions.scalar import month_start, round_ratio
+from churnscope.plans import engagement
 from churnscope.sources import schemas
 from churnscope.streaming.changelog import ChangeLog
-from churnscope.streaming.loading import stream_collection
 from churnscope.streaming.source import read_stream
 
-# Product events arrive at most 10 days late; one more day of slack.
-EVENT_LATENESS = "11 days"
-
-
-def _run(partials: DataFrame, log: ChangeLog, checkpoint: str, until_done: bool = True):
-    query = (partials.writeStream.outputMode("update")
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(log.append))
-    query = query.trigger(availableNow=True) if until_done else query.trigger(processingTime="1 minute")
-    started = query.start()
-    if until_done:
-        started.awaitTermination()
-    return started
-
-
-SESSION_PARTIAL = T.StructType([
-    T.StructField("tier", T.StringType()), T.StructField("customer_id", T.LongType()),
-    T.StructField("sessions", T.LongType()), T.StructField("dur", T.LongType()),
-    T.StructField("ndur", T.LongType()), T.StructField("pv", T.LongType()), T.StructField("npv", T.LongType()),
-])
-
-
-def session_partials(stream: DataFrame) -> DataFrame:
-    """Per (tier, customer): sessions and the sums behind the means, each session_id once."""
-    s = stream.select("session_id", "tier", "customer_id", "duration_mins", "page_views").dropDuplicates(["session_id"])
-    return s.groupBy("tier", "customer_id").agg(
+MONTH = "stored_month"
+
+
+def _store_arrivals(spark: SparkSession, source: str, schema: T.StructType, time: str, state: str,
+                    files_per_batch: int | None) -> str:
+    """Append all rows of files not read before to ``state``, by month of ``time``; return the store's folder."""
+    rows = read_stream(spark, source, schema, files_per_batch).withColumn(MONTH, month_start(time))
+    # Cut by time, a task writes few months, files can be skipped by time, and a busy day is spread over tasks.
+    rows = rows.repartitionByRange(time)
+    (rows.writeStream.format("parquet").partitionBy(MONTH).option("checkpointLocation", f"{state}/arrivals")
+     .trigger(availableNow=True).start(f"{state}/rows").awaitTermination())
+    return f"{state}/rows"
+
+
+def _by_changed_day(spark: SparkSession, source: str, schema: T.StructType, time: str, state: str,
+                    files_per_batch: int | None, report: Callable[[DataFrame], DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Rows of ``report``, whose groups never span days, after computing it anew for every day with new rows."""
+    folder = _store_arrivals(spark, source, schema, time, state, files_per_batch)
+    stored = T.StructType([*schema.fields, T.StructField(MONTH, T.DateType())])
+    log = ChangeLog(spark, f"{state}/changes")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        # Calendar days only, so the list stays short.
+        found = {r[0] for r in batch.select(F.to_date(time)).distinct().collect()}
+        rows = batch.sparkSession.read.schema(stored).parquet(folder)
+        changed = F.col(time).isNull() if None in found else F.lit(False)
+        if days := sorted(found - {None}):
+            # Months prune folders and the time span prunes files; the days decide.
+            changed |= (F.col(MONTH).isin({d.replace(day=1) for d in days}) & F.to_date(time).isin(days)
+                        & F.col(time).between(F.lit(days[0]).cast("timestamp_ntz"), F.date_add(F.lit(days[-1]), 1).cast("timestamp_ntz")))
+        log.append(report(rows.filter(changed)), batch_id)
+
+    (spark.readStream.schema(stored).parquet(folder).writeStream.foreachBatch(update)
+     .option("checkpointLocation", f"{state}/updates").trigger(availableNow=True).start().awaitTermination())
+    result = report(spark.createDataFrame([], stored)).schema
+    log.compact(result, keys)
+    return log.current(result, keys)
+
+
+def session_partials(sessions: DataFrame) -> DataFrame:
+    """Per day, tier and customer: sessions and the sums behind the means, each session_id once."""
+    s = engagement.unique_sessions(sessions.select("session_id", "session_start", "tier", "customer_id", "duration_mins", "page_views"))
+    return s.groupBy(F.to_date("session_start").alias("day"), "tier", "customer_id").agg(
         F.count(F.lit(1)).alias("sessions"),
-        F.sum("duration_mins").cast("long").alias("dur"), F.count("duration_mins").alias("ndur"),
-        F.sum("page_views").cast("long").alias("pv"), F.count("page_views").alias("npv"))
+        F.sum("duration_mins").alias("dur"), F.count("duration_mins").alias("ndur"),
+        F.sum("page_views").alias("pv"), F.count("page_views").alias("npv"))
 
 
 def session_stats_from_partials(p: DataFrame) -> DataFrame:
     g = p.groupBy("tier").agg(
         F.sum("sessions").cast("long").alias("total_sessions"),
         F.sum("dur").alias("__d"), F.sum("ndur").alias("__nd"), F.sum("pv").alias("__p"), F.sum("npv").alias("__np"),
-        F.count("customer_id").alias("unique_customers"))
+        F.countDistinct("customer_id").alias("unique_customers"))
     return (g.select("tier", "total_sessions",
                      round_ratio("__d", "__nd", 2, "half_even", as_double=True).alias("avg_duration_mins"),
                      F.coalesce("__d", F.lit(0)).cast("long").alias("total_duration_mins"),
@@ -65,86 +85,33 @@ def session_stats_from_partials(p: DataFrame) -> DataFrame:
             .orderBy(F.col("total_sessions").desc(), "tier"))
 
 
-def streaming_session_stats(spark: SparkSession, source: str, state_root: str,
+def streaming_session_stats(spark: SparkSession, source: str, state: str,
                             files_per_batch: int | None = None) -> DataFrame:
-    """Session statistics per tier, updated batch by batch as session files arrive.
-
-    No watermark: a replayed copy is recognised however late it comes and no
-    session is dropped for lateness, so the state holds every session id
-    seen (use the RocksDB state store for large streams).
-    """
-    log = ChangeLog(spark, f"{state_root}/changes")
-    _run(session_partials(read_stream(spark, source, schemas.SESSIONS, files_per_batch)), log,
-         f"{state_root}/checkpoint")
-    log.compact(SESSION_PARTIAL, ["tier", "customer_id"])
-    return session_stats_from_partials(log.current(SESSION_PARTIAL, ["tier", "customer_id"]))
+    """Session statistics per tier, updated for the days of newly arrived sessions."""
+    return session_stats_from_partials(_by_changed_day(
+        spark, source, schemas.SESSIONS, "session_start", state, files_per_batch, session_partials, ["day", "tier", "customer_id"]))
 
 
-def _usage_events(stream: DataFrame) -> DataFrame:
-    # Watermarks need a zoned timestamp; event_time keeps windows on wall-clock hours and days.
-    e = (stream.withColumn("__ts", event_time("timestamp"))
-         .withWatermark("__ts", EVENT_LATENESS)
-         .dropDuplicatesWithinWatermark(["event_id"]))
-    return e.filter(F.col("event_type") == "usage")
-
-
-DAU_PARTIAL = T.StructType([
-    T.StructField("day", T.DateType()), T.StructField("tier", T.StringType()),
-    T.StructField("customer_id", T.LongType()), T.StructField("events", T.LongType()),
-])
-
-
-def streaming_daily_active_users(spark: SparkSession, source: str, state_root: str,
+def streaming_daily_active_users(spark: SparkSession, source: str, state: str,
                                  files_per_batch: int | None = None) -> DataFrame:
-    """Daily active users per tier from the event stream; late events update their own day.
-
-    Events are grouped in one-day event-time windows under an 11-day
-    watermark, so state for a day is dropped only after no event for it can
-    still arrive, and copies are removed while they can still reappear.
-    """
-    e = _usage_events(read_stream(spark, source, schemas.PRODUCT_EVENTS, files_per_batch))
-    partial = (e.groupBy(F.window("__ts", "1 day").alias("w"), "tier", "customer_id")
-               .agg(F.count(F.lit(1)).alias("events"))
-               .select(F.to_date(ntz_from_micros(F.unix_micros("w.start"))).alias("day"), "tier", "customer_id", "events"))
-    log = ChangeLog(spark, f"{state_root}/changes")
-    _run(partial, log, f"{state_root}/checkpoint")
-    log.compact(DAU_PARTIAL, ["day", "tier", "customer_id"])
-    cur = log.current(DAU_PARTIAL, ["day", "tier", "customer_id"])
-    return cur.groupBy("day", "tier").agg(F.count("customer_id").alias("active_users"),
-                                         F.sum("events").cast("long").alias("events"))
+    """Daily active users per tier from the event stream; late events update their own day."""
+    return _by_changed_day(spark, source, schemas.PRODUCT_EVENTS, "timestamp", state, files_per_batch,
+                           engagement.daily_active_users, ["day", "tier"])
 
 
-HOURLY_PARTIAL = T.StructType([
-    T.StructField("window_start", T.TimestampNTZType()), T.StructField("feature", T.StringType()),
-    T.StructField("customer_id", T.LongType()), T.StructField("events", T.LongType()),
-])
+def streaming_feature_counts_hourly(spark: SparkSession, source: str, state: str,
+                                    files_per_batch: int | None = None) -> DataFrame:
+    """Hourly usage events and distinct users per feature; late events count in their own hour."""
+    return _by_changed_day(spark, source, schemas.PRODUCT_EVENTS, "timestamp", state, files_per_batch,
+                           engagement.feature_counts_hourly, ["window_start", "feature"])
 
 
-def streaming_feature_counts_hourly(spark: SparkSession, source: str, state_root: str,
-                                    files_per_batch: int | None = None) -> DataFrame:
-    """Hourly usage events and distinct users per feature in event-time windows."""
-    e = _usage_events(read_stream(spark, source, schemas.PRODUCT_EVENTS, files_per_batch))
-    partial = (e.groupBy(F.window("__ts", "1 hour").alias("w"), F.col("event").alias("feature"), "customer_id")
-               .agg(F.count(F.lit(1)).alias("events"))
-               .select(ntz_from_micros(F.unix_micros("w.start")).alias("window_start"), "feature", "customer_id", "events"))
-    log = ChangeLog(spark, f"{state_root}/changes")
-    _run(partial, log, f"{state_root}/checkpoint")
-    log.compact(HOURLY_PARTIAL, ["window_start", "feature", "customer_id"])
-    cur = log.current(HOURLY_PARTIAL, ["window_start", "feature", "customer_id"])
-    return cur.groupBy("window_start", "feature").agg(F.sum("events").cast("long").alias("events"),
-                                                     F.count("customer_id").alias("users"))
-
-
-def streaming_event_sessions(spark: SparkSession, source: str, state_root: str,
+def streaming_event_sessions(spark: SparkSession, source: str, state: str,
                              files_per_batch: int | None = None, gap_minutes: int = 30) -> DataFrame:
     """Activity sessions over an event stream, equal to the batch sessions of all events so far.
 
-    New event files are appended exactly once, one row per event id, to a
-    store under ``state_root``; sessions are then cut over the stored events
-    by the distributed gap sessionizer, so an event arriving late merges or
-    splits sessions exactly as its timestamp requires.
+    Sessions are cut over all stored events, so an event arriving late
+    merges or splits sessions exactly as its timestamp requires.
     """
-    events = stream_collection(spark, source, schemas.PRODUCT_EVENTS, "event_id", f"{state_root}/events",
-                               f"{state_root}/checkpoint", files_per_batch)
-    e = events.filter(F.col("customer_id").isNotNull()).select("customer_id", "timestamp")
-    return gap_sessions(e, "customer_id", "timestamp", gap_minutes)
+    folder = _store_arrivals(spark, source, schemas.PRODUCT_EVENTS, "timestamp", state, files_per_batch)
+    return engagement.event_sessions(spark.read.schema(schemas.PRODUCT_EVENTS).parquet(folder), gap_minutes)

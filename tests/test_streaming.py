@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
+from churnscope import jobs
 from churnscope.plans import engagement
 from churnscope.sources import schemas
+from churnscope.sources.store import OUTPUT_SETTING
+from churnscope.sources.tables import load
 from churnscope.streaming import reports as stream_reports
 from tests.compare import same_rows
 
@@ -49,7 +54,7 @@ def test_event_streams_equal_batch(spark, sf001, tmp_path):
     assert a == b
     hourly = stream_reports.streaming_feature_counts_hourly(spark, f"{landing}/*", str(tmp_path / "hourly"),
                                                             files_per_batch=1)
-    u = engagement.unique_events(events.filter(F.col("event_type") == "usage"))
+    u = events.filter(F.col("event_type") == "usage").dropDuplicates(["event_id"])
     batch = u.groupBy(F.date_trunc("hour", "timestamp").cast("timestamp_ntz").alias("window_start"),
                       F.col("event").alias("feature")).agg(F.count(F.lit(1)).alias("events"),
                                                            F.countDistinct("customer_id").alias("users"))
@@ -57,6 +62,41 @@ def test_event_streams_equal_batch(spark, sf001, tmp_path):
     assert a == b
 
 
+def test_jobs_resume_and_count_events_of_any_date(spark, tmp_path):
+    """Made-up events: the second call brings a copy, one event 30 days late and one dated far in the future."""
+    folder = str(tmp_path)
+    day = dt.datetime(2023, 6, 1, 10, 15)
+
+    def deliver(*events):
+        rows = [(i, c, "pro", "reports", "usage", t, False, t) for i, c, t in events]
+        (spark.createDataFrame(rows, schemas.PRODUCT_EVENTS).coalesce(1).write.mode("append").parquet(f"{folder}/product_events.parquet"))
+
+    def batches():
+        return len(list(tmp_path.glob("state/*/source-*/rows/_spark_metadata/[0-9]*")))
+
+    def check():
+        events = load(spark, folder, "product_events")
+        for name, job, batch in [("daily", jobs.streaming_daily_active_users, engagement.daily_active_users),
+                                 ("hourly", jobs.streaming_feature_counts_hourly, engagement.feature_counts_hourly),
+                                 ("sessions", jobs.streaming_event_sessions, engagement.event_sessions)]:
+            a, b = same_rows(job(spark, folder).collect(), batch(events).collect())
+            assert a == b, name
+        return batches()
+
+    spark.conf.set(OUTPUT_SETTING, f"{folder}/state")
+    try:
+        deliver((1, 1, day), (2, 2, day + dt.timedelta(hours=1)))
+        assert check() == 3
+        assert check() == 3     # nothing new: no further batch
+        deliver((1, 1, day), (3, 3, day - dt.timedelta(days=30)), (4, 1, dt.datetime(2099, 1, 1)))
+        assert check() == 6
+        deliver((5, 4, day))
+        assert check() == 9
+        assert sum(r.events for r in jobs.streaming_daily_active_users(spark, folder).collect()) == 5
+    finally:
+        spark.conf.unset(OUTPUT_SETTING)
+
+
 def test_collection_loader_is_exactly_once(spark, sf001, tmp_path):
     from churnscope.streaming.loading import stream_collection
 
