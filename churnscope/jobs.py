@@ -455,9 +455,8 @@ def streaming_feature_counts_hourly(spark: SparkSession, folder: str) -> DataFra
 
 
 def churn_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Train on all customers, then score the accounts that have not churned."""
-    return propensity.churn_propensity_model(_features(spark, folder), load(spark, folder, "sessions"),
-                                             load(spark, folder, "product_events"))
+    """Chance of every active account to churn in the next 90 days."""
+    return propensity.churn_propensity_model(load_many(spark, folder, propensity.TABLES))
 
 
 def mrr_movements(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,16 +14,19 @@ d AS (SELECT *, mrr - coalesce(lag(mrr) OVER (PARTITION BY customer_id ORDER BY
              coalesce(lag(mrr) OVER (PARTITION BY customer_id ORDER BY month), 0) AS before FROM m),
 k AS (
     SELECT d.customer_id, month, d.d,
-           CASE WHEN before = 0 THEN 'new' WHEN mrr = 0 THEN 'churned'
+           CASE WHEN dense_rank() OVER (PARTITION BY d.customer_id ORDER BY month) = 1 THEN 'new'
+                WHEN before = 0 THEN 'returning' WHEN mrr = 0 THEN 'churned'
                 WHEN d.d > 0 THEN 'expansion' ELSE 'contraction' END AS kind, p.tier
     FROM d LEFT JOIN customers c ON c.customer_id = d.customer_id LEFT JOIN plans p ON p.plan_id = c.plan_id
     WHERE d.d <> 0)
 SELECT month, tier,
        CAST(coalesce(sum(CASE WHEN kind = 'new' THEN d END), 0) AS DECIMAL(22,2)) AS new_mrr,
+       CAST(coalesce(sum(CASE WHEN kind = 'returning' THEN d END), 0) AS DECIMAL(22,2)) AS returning_mrr,
        CAST(coalesce(sum(CASE WHEN kind = 'expansion' THEN d END), 0) AS DECIMAL(22,2)) AS expansion_mrr,
        CAST(-coalesce(sum(CASE WHEN kind = 'contraction' THEN d END), 0) AS DECIMAL(22,2)) AS contraction_mrr,
        CAST(-coalesce(sum(CASE WHEN kind = 'churned' THEN d END), 0) AS DECIMAL(22,2)) AS churned_mrr,
        CAST(sum(d) AS DECIMAL(22,2)) AS net_change,
        count(DISTINCT CASE WHEN kind = 'new' THEN customer_id END) AS new_customers,
+       count(DISTINCT CASE WHEN kind = 'returning' THEN customer_id END) AS returning_customers,
        count(DISTINCT CASE WHEN kind = 'churned' THEN customer_id END) AS churned_customers
 FROM k GROUP BY month, tier

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from churnscope.functions.scalar import month_start
 from churnscope.operators.common import bounded_broadcast, join_null_safe
 from churnscope.operators.joins import lookback_counts
-from churnscope.operators.ranking import ordered_prefix, sequence_ids
+from churnscope.operators.ranking import sequence_ids
 from churnscope.operators.stats import exact_quantiles
 
 LAST_MONTH = dt.date(2024, 2, 1)
@@ -173,22 +173,21 @@ def ticket_sequence_ids(tickets: DataFrame) -> DataFrame:
 
 def mrr_movements(subscriptions: DataFrame, customers: DataFrame, plans: DataFrame,
                   last_month: dt.date = LAST_MONTH) -> DataFrame:
-    """Monthly MRR movements per tier: new, expansion, contraction and churned revenue.
+    """Monthly MRR movements per tier: new, returning, expansion, contraction and churned revenue.
 
     A customer's MRR at a month end is the sum over its subscription rows
     covering that day (as in ``mrr_month_over_month``). It only changes in
     months where one of its rows starts or ends, so each row contributes a
     +mrr and a -mrr change; the customer's running total over its change
-    months (range-cut, so no account sits in one task) gives the MRR before
-    and after every change. A change from 0 is new, from positive to 0 is
-    churned, and otherwise expansion or contraction. Tier is the customer's
+    months gives the MRR before and after every change. A customer's first
+    change is new, a later one from 0 is returning, one from positive to 0
+    is churned, and any other is expansion or contraction. Tier is the customer's
     own plan tier (NULL when unknown); rows without a customer are left out.
     """
-    deltas = _mrr_change_points(subscriptions, last_month)
-    running = ordered_prefix(deltas, ["customer_id"], [F.col("month").asc()], sums=["d"])
-    after = F.col("_cum_d")
+    running = _with_running_mrr(_mrr_change_points(subscriptions, last_month))
+    after = F.col("after")
     before = after - F.col("d")
-    kind = (F.when(before == 0, "new").when(after == 0, "churned")
+    kind = (F.when(F.col("change") == 1, "new").when(before == 0, "returning").when(after == 0, "churned")
             .when(F.col("d") > 0, "expansion").otherwise("contraction"))
     moves = running.select("customer_id", "month", "d", kind.alias("kind"))
     tiers = _tiers(customers, plans).select("customer_id", "tier")
@@ -199,11 +198,12 @@ def mrr_movements(subscriptions: DataFrame, customers: DataFrame, plans: DataFra
         return F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("d"))), F.lit(0)).cast(money)
 
     return (j.groupBy("month", "tier").agg(
-        total("new").alias("new_mrr"), total("expansion").alias("expansion_mrr"),
+        total("new").alias("new_mrr"), total("returning").alias("returning_mrr"), total("expansion").alias("expansion_mrr"),
         (-total("contraction")).cast(money).alias("contraction_mrr"),
         (-total("churned")).cast(money).alias("churned_mrr"),
         F.sum("d").cast(money).alias("net_change"),
         F.countDistinct(F.when(F.col("kind") == "new", F.col("customer_id"))).alias("new_customers"),
+        F.countDistinct(F.when(F.col("kind") == "returning", F.col("customer_id"))).alias("returning_customers"),
         F.countDistinct(F.when(F.col("kind") == "churned", F.col("customer_id"))).alias("churned_customers")))
 
 
@@ -239,6 +239,12 @@ def _mrr_change_points(subscriptions: DataFrame, last_month: dt.date) -> DataFra
         .filter(F.col("d") != 0))
 
 
+def _with_running_mrr(changes: DataFrame) -> DataFrame:
+    """Add the customer's MRR ``after`` each change and the number of the ``change``; a customer has at most one a month."""
+    by_month = Window.partitionBy("customer_id").orderBy("month")
+    return changes.withColumns({"after": F.sum("d").over(by_month), "change": F.row_number().over(by_month)})
+
+
 def revenue_retention_by_cohort(subscriptions: DataFrame, customers: DataFrame,
                                 last_month: dt.date = LAST_MONTH) -> DataFrame:
     """Net and gross recurring-revenue retention of each signup-month cohort.
@@ -250,7 +256,7 @@ def revenue_retention_by_cohort(subscriptions: DataFrame, customers: DataFrame,
     when the cohort started with no MRR.
 
     No per-customer monthly series is built: a customer's MRR only changes
-    at change points, whose running totals come from range-cut prefix sums;
+    at change points, at most one a month, over which a running total is kept;
     the capped change at a point is ``min(after, start) - min(before, start)``.
     Changes are then summed per (cohort, month) and accumulated over the
     small cohort-by-month grid.
@@ -259,12 +265,12 @@ def revenue_retention_by_cohort(subscriptions: DataFrame, customers: DataFrame,
         "customer_id", F.trunc("signup_date", "month").alias("cohort_month")).filter(
         F.col("cohort_month") <= F.lit(last_month))
     changes = _mrr_change_points(subscriptions, last_month).join(cohorts, "customer_id")
-    running = ordered_prefix(changes, ["customer_id"], [F.col("month").asc()], sums=["d"])
+    running = _with_running_mrr(changes)
     base = (running.filter(F.col("month") <= F.col("cohort_month")).groupBy("customer_id")
             .agg(F.sum("d").alias("base")))
     later = (running.filter(F.col("month") > F.col("cohort_month")).join(base, "customer_id", "left")
              .withColumn("base", F.coalesce("base", F.lit(0))))
-    after = F.col("_cum_d")
+    after = F.col("after")
     before = after - F.col("d")
     capped = F.least(after, F.col("base")) - F.least(before, F.col("base"))
     moves = (later.groupBy("cohort_month", "month")

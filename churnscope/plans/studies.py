@@ -19,7 +19,7 @@ from churnscope.sources.store import ResultStore
 
 
 def _store_all(store: ResultStore, results: Mapping[str, Callable[[], DataFrame]],
-               parallel: int = 4) -> DataFrame:
+               parallel: int = 4, keep_order: bool = False) -> DataFrame:
     """Compute and store independent results, submitting up to ``parallel`` Spark jobs at once.
 
     The results do not depend on each other, so their jobs share the
@@ -27,7 +27,7 @@ def _store_all(store: ResultStore, results: Mapping[str, Callable[[], DataFrame]
     """
     def one(item):
         name, make = item
-        stored = store.write(make(), name)
+        stored = store.write(make(), name, keep_order)
         return (stored.agg(F.count(F.lit(1)).alias("row_count"))
                 .select(F.lit(name).alias("result_name"), "row_count"))
 
@@ -38,7 +38,7 @@ def _store_all(store: ResultStore, results: Mapping[str, Callable[[], DataFrame]
 
 def sql_churn_report(tables: Mapping[str, DataFrame], store: ResultStore) -> DataFrame:
     """Load and validate the relational tables, then store the five relational reports on the clean tables."""
-    loading.load_relational_tables(tables, store).collect()
+    loading.load_relational_tables(tables, store)
     t = {n: store.read(n) for n in schemas.RELATIONAL}
     return _store_all(store, {
         "tier_health": lambda: revenue.tier_health(t["customers"], t["plans"], t["subscriptions"],
@@ -48,12 +48,12 @@ def sql_churn_report(tables: Mapping[str, DataFrame], store: ResultStore) -> Dat
             t["customers"], t["plans"], t["subscriptions"], t["support_tickets"]),
         "monthly_trend": lambda: revenue.monthly_trend(t["customers"], t["subscriptions"]),
         "duplicate_accounts": lambda: accounts.duplicate_accounts(t["customers"]),
-    })
+    }, keep_order=True)
 
 
 def document_engagement_report(collections: Mapping[str, DataFrame], store: ResultStore) -> DataFrame:
     """Load the document collections, then store the five engagement reports computed on them."""
-    loading.load_document_collections(collections, store).collect()
+    loading.load_document_collections(collections, store)
     d = {n: store.read(n) for n in schemas.DOCUMENTS}
     return _store_all(store, {
         "session_stats": lambda: engagement.session_stats(d["sessions"]),
@@ -61,7 +61,7 @@ def document_engagement_report(collections: Mapping[str, DataFrame], store: Resu
         "onboarding_funnel": lambda: engagement.onboarding_funnel(d["product_events"]),
         "upsell_fixed": lambda: engagement.upsell_fixed(d["sessions"], d["customer_docs"]),
         "upsell_relative": lambda: engagement.upsell_relative(d["sessions"], d["customer_docs"]),
-    })
+    }, keep_order=True)
 
 
 def churn_wrangling_report(tables: Mapping[str, DataFrame], store: ResultStore) -> DataFrame:

@@ -1,11 +1,14 @@
 """Versioned result store on the cluster's shared folder.
 
-Reports write each result into a new version folder
-``<root>/<name>/v=<run id>`` and readers take the most recently committed
+Each run writes its results into a folder of its own,
+``<root>/v=<run id>/<name>``, so a result's folder holds one version and can
+be read by any Parquet reader. ``read`` takes the most recently committed
 version (Spark leaves a ``_SUCCESS`` marker on commit); a run reads its own
-versions first. A rerun
-therefore replaces what readers see without deleting anything, a write that
-stops half way is never read, and no row is ever stored twice.
+versions first. A rerun therefore replaces what readers see without deleting
+anything, and a write that stops half way is never read.
+
+Several files have no order among them. A result whose row order matters is
+stored with the position of each row, by which ``read`` sorts.
 
 The root is the ``churnscope.output.dir`` setting when present, otherwise a
 ``churnscope`` folder inside the session's ``spark.checkpoint.dir``; both
@@ -18,8 +21,11 @@ import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_SETTING = "churnscope.output.dir"
+#: Column that holds the position of each row in results stored with their order.
+POSITION = "row_position"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -48,21 +54,18 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def committed_versions(spark: SparkSession, folder: str) -> list[str]:
-    """Committed version folders under ``folder``, oldest commit first."""
-    fs, hpath = _fs(spark, folder)
+def committed_versions(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Folders of the committed versions of ``name`` under ``root``, oldest commit first."""
+    fs, hpath = _fs(spark, root)
     if not fs.exists(hpath):
         return []
     found = []
     for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v="):
-            for marker in ("/_SUCCESS", "/_spark_metadata"):
-                mpath = status.getPath().suffix(marker)
-                if fs.exists(mpath):
-                    found.append((fs.getFileStatus(mpath).getModificationTime(), name))
-                    break
-    return [name for _, name in sorted(found)]
+        run = status.getPath().getName()
+        marker = status.getPath().suffix(f"/{name}/_SUCCESS")
+        if run.startswith("v=") and fs.exists(marker):
+            found.append((fs.getFileStatus(marker).getModificationTime(), f"{root}/{run}/{name}"))
+    return [folder for _, folder in sorted(found)]
 
 
 class ResultStore:
@@ -78,9 +81,9 @@ class ResultStore:
         return cls(spark, f"{output_root(spark)}/{job}", run_id)
 
     def version_path(self, name: str) -> str:
-        return f"{self.root}/{name}/v={self.run_id}"
+        return f"{self.root}/v={self.run_id}/{name}"
 
-    def write(self, df: DataFrame, name: str, fmt: str = "parquet", **options) -> DataFrame:
+    def write(self, df: DataFrame, name: str, keep_order: bool = False) -> DataFrame:
         """Store ``df`` as this run's version of ``name`` and return it read back.
 
         When a restarted run (same run id) finds the version already
@@ -89,17 +92,22 @@ class ResultStore:
         path = self.version_path(name)
         fs, marker = _fs(self.spark, path + "/_SUCCESS")
         if not fs.exists(marker):
-            df.write.format(fmt).options(**options).mode("errorifexists").save(path)
-        return self.spark.read.format(fmt).options(**options).load(path)
+            stored = df.withColumn(POSITION, F.monotonically_increasing_id()) if keep_order else df
+            stored.write.mode("errorifexists").parquet(path)
+        return self._load(path)
+
+    def _load(self, path: str) -> DataFrame:
+        df = self.spark.read.parquet(path)
+        return df.orderBy(POSITION).drop(POSITION) if POSITION in df.columns else df
 
     def path_of(self, name: str) -> str:
         """Folder of this run's version of ``name`` if committed, else of the newest committed one."""
-        versions = committed_versions(self.spark, f"{self.root}/{name}")
+        versions = committed_versions(self.spark, self.root, name)
         if not versions:
             raise FileNotFoundError(f"no committed version of {name} under {self.root}")
-        own = f"v={self.run_id}"
-        return f"{self.root}/{name}/{own if own in versions else versions[-1]}"
+        own = self.version_path(name)
+        return own if own in versions else versions[-1]
 
     def read(self, name: str) -> DataFrame:
         """This run's version of ``name``, or else the most recently committed one."""
-        return self.spark.read.parquet(self.path_of(name))
+        return self._load(self.path_of(name))

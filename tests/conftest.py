@@ -47,3 +47,8 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return str(data_root() / "odd")
+
+
+@pytest.fixture(scope="session")
+def sf01() -> str:
+    return str(data_root() / "sf0.1")

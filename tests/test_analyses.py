@@ -16,9 +16,11 @@ from churnscope.functions.scalar import round_ratio
 from churnscope.operators.ranking import ordered_prefix, value_ranks
 from churnscope.operators.sessionize import gap_sessions
 from churnscope.operators.stats import exact_quantiles, welch_ttest
-from churnscope.plans import accounts, engagement, loading
+from churnscope.plans import accounts, engagement, loading, operations
 from churnscope.sources import schemas
 from churnscope.sources.store import ResultStore
+from churnscope.sources.tables import load, load_many
+from tests.compare import same_rows
 
 
 def t_two_sided_p(t: float, dof: float, steps: int = 200_000) -> float:
@@ -230,23 +232,42 @@ def test_store_versions_replace_without_deleting(spark, tmp_path):
     assert len(list((tmp_path / "store" / "t").iterdir())) == 2
 
 
-def test_propensity_model_beats_chance_on_held_out_customers(spark, sf001):
+def test_propensity_model_foretells_a_later_quarter(spark, sf01):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
     from churnscope.plans import propensity
-    inputs = propensity.propensity_features(jobs.customer_features(spark, sf001),
-                                            spark.read.parquet(f"{sf001}/sessions.parquet"),
-                                            spark.read.parquet(f"{sf001}/product_events.parquet"))
-    held_out = F.pmod(F.xxhash64("customer_id"), F.lit(5)) == 0
-    model = propensity.fit_propensity(inputs.filter(~held_out))
-    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(inputs.filter(held_out)))
-    assert auc > 0.7
+    tables = load_many(spark, sf01, propensity.TABLES)
+    model = propensity.fit_propensity(propensity.propensity_features(tables, dt.date(2023, 9, 3)))
+    later = propensity.propensity_features(tables, dt.date(2023, 12, 2))
+    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(later))
+    assert auc > 0.6
+
+
+def test_propensity_inputs_ignore_what_comes_after_the_date(spark, sf001):
+    from churnscope.plans import propensity
+    tables, day = load_many(spark, sf001, propensity.TABLES), dt.date(2023, 12, 2)
+    earlier = tables | {name: tables[name].filter(F.col(time) < F.lit(day)) for name, time in [
+        ("support_tickets", "created_at"), ("usage_metrics", "month"), ("sessions", "session_start"), ("product_events", "timestamp")]}
+    a, b = (same_rows(propensity.propensity_features(t, day).drop("label").collect(), [])[0] for t in (tables, earlier))
+    assert a == b and len(a) > 0
+
+
+def test_propensity_scores_every_active_account(spark, sf001):
     scored = jobs.churn_propensity_model(spark, sf001)
-    active = jobs.customer_features(spark, sf001).filter(~F.col("churned"))
-    assert scored.count() == active.count()
+    assert scored.count() == load(spark, sf001, "customers").filter("churn_date IS NULL OR churn_date >= DATE '2024-03-01'").count()
     assert scored.filter((F.col("churn_probability") < 0) | (F.col("churn_probability") > 1)).count() == 0
 
 
+def test_returning_customers_are_not_new(spark):
+    """Made-up subscriptions of one customer that leaves and comes back."""
+    rows = [(1, 1, 1, dt.date(2023, 1, 5), dt.date(2023, 3, 5), Decimal(10), "cancelled"), (2, 1, 1, dt.date(2023, 6, 5), None, Decimal(20), "active")]
+    subscriptions = spark.createDataFrame(rows, "subscription_id long, customer_id long, plan_id long, start_date date, end_date date, mrr decimal(10,2), status string")
+    customers, plans = spark.createDataFrame([(1, 1)], "customer_id long, plan_id long"), spark.createDataFrame([(1, "pro")], "plan_id long, tier string")
+    got = {r.month.month: (r.new_customers, r.returning_customers, r.churned_customers, r.new_mrr, r.returning_mrr)
+           for r in operations.mrr_movements(subscriptions, customers, plans).collect()}
+    assert got == {1: (1, 0, 0, 10, 0), 3: (0, 0, 1, 0, 0), 6: (0, 1, 0, 0, 20)}
+
+
 def test_time_arithmetic_ignores_session_time_zone(spark):
     t0 = dt.datetime(2024, 3, 10, 1, 50)   # clocks in Los Angeles jump from 02:00 to 03:00 this night
     df = spark.createDataFrame([(1, t0), (1, t0 + dt.timedelta(minutes=40)), (1, t0 + dt.timedelta(minutes=65))],
@@ -307,3 +328,9 @@ def test_append_table_and_stored_features(spark, sf001, tmp_path):
     a = sorted(map(tuple, stored.collect()))
     b = sorted(map(tuple, jobs.customer_features(spark, sf001).collect()))
     assert a == b
+
+
+def test_session_pages_join_lets_busy_accounts_be_split(spark, sf001):
+    """The right side of a left join can't be split, so no such join may bring the pages in."""
+    plan = jobs.customer_session_pages(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join Inner" in plan and "Join LeftOuter" not in plan

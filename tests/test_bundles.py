@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from churnscope import jobs
 from churnscope.plans import accounts, revenue
 from churnscope.sources import schemas
 from churnscope.sources.store import ResultStore
-from tests.compare import same_rows
+from churnscope.sources.tables import load
 
 
 def _counts(df):
@@ -44,8 +45,7 @@ def test_sql_report_runs_on_clean_tables(spark, odd):
     store = _store_of(spark, "sql_churn_report", run)
     clean = {n: store.read(n) for n in schemas.RELATIONAL}
     expected = revenue.tier_health(clean["customers"], clean["plans"], clean["subscriptions"], clean["support_tickets"])
-    a, b = same_rows(store.read("tier_health").collect(), expected.collect())
-    assert a == b
+    assert store.read("tier_health").collect() == expected.collect()
     assert counts["duplicate_accounts"] == accounts.duplicate_accounts(clean["customers"]).count()
     assert counts["ltv_ranking"] == revenue.ltv_ranking(clean["customers"], clean["plans"]).count()
     loaded = _counts(jobs.load_relational_tables(spark, odd).select(
@@ -53,6 +53,18 @@ def test_sql_report_runs_on_clean_tables(spark, odd):
     assert {n: clean[n].count() for n in schemas.RELATIONAL} == loaded
 
 
+def test_stored_results_keep_their_order_and_one_version(spark, sf001, tmp_path):
+    customers, plans = load(spark, sf001, "customers"), load(spark, sf001, "plans")
+    expected = revenue.ltv_ranking(customers, plans).collect()
+    for _ in range(2):
+        store = ResultStore(spark, str(tmp_path))
+        ranking = spark.createDataFrame(expected).repartitionByRange(8, "tier", "tier_rank", "customer_id")
+        store.write(ranking.sortWithinPartitions("tier", "tier_rank", "customer_id"), "ltv_ranking", keep_order=True)
+    assert len(list(Path(store.path_of("ltv_ranking")).glob("*.parquet"))) > 1
+    assert [tuple(r) for r in store.read("ltv_ranking").collect()] == [tuple(r) for r in expected]
+    assert spark.read.parquet(store.path_of("ltv_ranking")).count() == len(expected)
+
+
 def test_document_report_equals_raw_reports(spark, odd):
     counts = _counts(jobs.document_engagement_report(spark, odd, run_id=uuid.uuid4().hex))
     for name in ["session_stats", "feature_engagement", "onboarding_funnel", "upsell_fixed", "upsell_relative"]:
