@@ -191,14 +191,15 @@ def value_frequencies(df: DataFrame, by: Sequence[str], col: str) -> DataFrame:
             .withColumn("share", F.col("customers") / F.col("__t")).drop("__t"))
 
 
-def latest_per_key(df: DataFrame, key: str, order: Sequence[str], cols: Sequence[str]) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str, order: Sequence[str], cols: Sequence[str], also: Sequence[Column] = ()) -> DataFrame:
     """Per key, the last non-NULL value of each column under ``order``, column by column.
 
     ``max_by`` ignores rows whose ordering value is NULL, so a NULL measure
     hands the choice to the latest row where that measure is present.
+    Aggregates in ``also`` are taken in the same pass.
     """
     o = F.struct(*[F.col(c) for c in order])
-    return df.groupBy(key).agg(*[
+    return df.groupBy(key).agg(*also, *[
         F.max_by(F.col(c), F.when(F.col(c).isNotNull(), o)).alias(c) for c in cols])
 
 

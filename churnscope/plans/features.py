@@ -22,10 +22,7 @@ def latest_usage(usage: DataFrame) -> DataFrame:
     not the account exists; a measure NULL on all rows stays NULL.
     """
     rows = usage.filter(F.col("customer_id").isNotNull())
-    latest = latest_per_key(rows, "customer_id", ["month", "metric_id"], USAGE_MEASURES)
-    months = rows.groupBy("customer_id").agg(F.max("month").alias("latest_month"))
-    return (months.join(latest, "customer_id")
-            .select("customer_id", "latest_month", *USAGE_MEASURES))
+    return latest_per_key(rows, "customer_id", ["month", "metric_id"], USAGE_MEASURES, also=[F.max("month").alias("latest_month")])
 
 
 def ticket_counts(tickets: DataFrame) -> DataFrame:
