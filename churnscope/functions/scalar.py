@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 __all__ = [
-    "col_of", "email_domain", "month_start", "days_between", "shift_days",
-    "safe_ratio", "round_ratio", "exact_mean", "round_half_up", "round_half_even",
-    "clamp_scaled", "map_values", "case_when", "order_position", "month_end",
+    "col_of", "email_domain", "month_start",
+    "safe_ratio", "round_ratio", "exact_mean",
+    "clamp_scaled", "map_values", "order_position",
     "ntz_micros", "ntz_from_micros",
 ]
 
@@ -51,21 +51,6 @@ def month_start(d: Column | str) -> Column:
     return F.trunc(F.to_date(col_of(d)), "month")
 
 
-def month_end(d: Column | str) -> Column:
-    """Last day of the month of a date, as a date."""
-    return F.last_day(col_of(d))
-
-
-def days_between(start: Column | str, end: Column | str) -> Column:
-    """Signed whole days from ``start`` to ``end``."""
-    return F.datediff(col_of(end), col_of(start))
-
-
-def shift_days(d: Column | str, days: int) -> Column:
-    """A date moved by a whole number of days (negative moves back)."""
-    return F.date_add(col_of(d), days)
-
-
 def safe_ratio(num: Column | str, den: Column | str, scale: float = 1) -> Column:
     """``num / den * scale`` as a double, NULL when ``den`` is 0 or NULL."""
     n = col_of(num).cast("double")
@@ -118,16 +103,6 @@ def exact_mean(total: Column | str, count: Column | str) -> Column:
     return F.when(c > 0, t / c)
 
 
-def round_half_up(x: Column | str, digits: int) -> Column:
-    """SQL ``ROUND``: ties go away from zero (exact on decimals)."""
-    return F.round(col_of(x), digits)
-
-
-def round_half_even(x: Column | str, digits: int) -> Column:
-    """Banker's rounding: ties go to the even neighbour (exact on decimals)."""
-    return F.bround(col_of(x), digits)
-
-
 def clamp_scaled(x: Column | str, step: float = 80, lo: int = 8, hi: int = 30) -> Column:
     """``floor(x / step)`` clamped to ``[lo, hi]``; NULL stays NULL."""
     c = col_of(x)
@@ -144,16 +119,6 @@ def map_values(c: Column | str, mapping: Mapping[str, str]) -> Column:
     return F.try_element_at(F.create_map(*pairs), col_of(c))
 
 
-def case_when(branches: Sequence[tuple[Column, object]], default: object = None) -> Column:
-    """First true branch wins, like SQL ``CASE``."""
-    expr = None
-    for cond, value in branches:
-        v = value if isinstance(value, Column) else F.lit(value)
-        expr = F.when(cond, v) if expr is None else expr.when(cond, v)
-    d = default if isinstance(default, Column) else F.lit(default)
-    return d if expr is None else expr.otherwise(d)
-
-
 def order_position(c: Column | str, order: Sequence[str]) -> Column:
     """1-based position of a value in a business order; 0 when absent."""
     return F.array_position(F.array(*[F.lit(v) for v in order]), col_of(c))

@@ -150,7 +150,6 @@ NOT_NULL = {
 TIERS = ["free", "starter", "pro", "enterprise"]
 STATUSES = ["active", "cancelled", "downgraded", "upgraded"]
 SEVERITIES = ["low", "medium", "high", "critical"]
-TICKET_CATEGORIES = ["billing", "technical", "general"]
 
 # Onboarding steps, in order.
 ONBOARDING_STEPS = ["signup", "email_verified", "profile_completed", "first_feature_used",

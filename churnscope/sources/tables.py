@@ -39,11 +39,6 @@ def load_many(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[st
     return {name: load(spark, folder, name) for name in names}
 
 
-def from_records(spark: SparkSession, rows: Iterable[tuple], schema: T.StructType) -> DataFrame:
-    """Make a small table from literal rows, such as a plan catalogue."""
-    return spark.createDataFrame(list(rows), schema)
-
-
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a headered CSV folder: an empty field is NULL, booleans are True/False.
 
