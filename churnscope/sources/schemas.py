@@ -155,9 +155,6 @@ SEVERITIES = ["low", "medium", "high", "critical"]
 ONBOARDING_STEPS = ["signup", "email_verified", "profile_completed", "first_feature_used",
                     "invited_team", "billing_setup", "active"]
 
-# Usage event names.
-USAGE_EVENTS = ["login", "feature_click", "report_generated", "export_done"]
-
 # Country code to ISO-3 code, as the map chart reads them.
 COUNTRY_ISO3 = {
     "US": "USA", "IN": "IND", "UK": "GBR", "AU": "AUS", "SG": "SGP", "KR": "KOR",
