@@ -123,11 +123,10 @@ class ByteBpe:
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self.id_of = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
         self.pieces = regex.compile(PATTERN)
-        self.encode = ChunkEncoder(self._encode_all)
+        self.encode = ChunkEncoder(self._encode)
 
-    def _encode_all(self, texts: list[str]) -> list[bytes]:
-        return [b"".join(self.id_of[t] for piece in self.pieces.findall(text) for t in self.transducer.tokens(piece.encode()))
-                for text in texts]
+    def _encode(self, text: str) -> bytes:
+        return b"".join([self.id_of[t] for piece in self.pieces.findall(text) for t in self.transducer.tokens(piece.encode())])
 
     def decode(self, ids: Iterable[int], tokens_at_once: int = 65_536) -> Iterator[str]:
         """Text of a stream of ids, piece by piece.

@@ -11,31 +11,37 @@ JOINED_SPACE = re.compile(r" (?!\S)(?<=\s )")
 MEMO_CHARS = 6_000_000
 
 
+class Memo(dict):
+    """Results of a function by text; it starts afresh once the texts have more than ``limit`` characters."""
+
+    def __init__(self, function: Callable[[str], bytes], limit: int):
+        super().__init__()
+        self.function, self.limit, self.chars = function, limit, 0
+
+    def __missing__(self, text: str) -> bytes:
+        result = self.function(text)
+        if self.chars > self.limit:
+            self.clear()
+            self.chars = 0
+        self[text] = result
+        self.chars += len(text)
+        return result
+
+
 class ChunkEncoder:
     """Encodes texts as little-endian id bytes, calling ``encode`` once for each word not seen before.
 
     A text is cut before each space. With the byte-level split pattern such
     a cut always lies between two tokens, except inside runs of white space;
-    texts with such runs are encoded whole. ``encode`` takes a list of
-    strings and returns the id bytes of each.
+    texts with such runs are encoded whole.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], memo_chars: int | None = None):
+    def __init__(self, encode: Callable[[str], bytes], memo_chars: int | None = None):
         self.encode = encode
-        self.limit = memo_chars or MEMO_CHARS
-        self.memo: dict[str, bytes] = {}
-        self.chars = 0
+        self.words = Memo(lambda word: encode(f" {word}"), memo_chars or MEMO_CHARS)
 
     def __call__(self, text: str) -> bytes:
-        if not text:
-            return b""
         if JOINED_SPACE.search(text):
-            return self.encode([text])[0]
+            return self.encode(text)
         first, *words = text.split(" ")
-        new = [w for w in set(words) if w not in self.memo]
-        if new:
-            if self.chars > self.limit:
-                self.memo, self.chars, new = {}, 0, list(set(words))
-            self.memo.update(zip(new, self.encode([f" {w}" for w in new])))
-            self.chars += sum(map(len, new))
-        return self.encode([first])[0] + b"".join(map(self.memo.__getitem__, words))
+        return self.encode(first) + b"".join(map(self.words.__getitem__, words))

@@ -11,6 +11,7 @@ a chance of 2^-32. ``keys`` lists the stored keys in order for full reads.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.taskcontext import TaskContext
 
-from churnscope.llm.chunks import JOINED_SPACE, ChunkEncoder
+from churnscope.llm.chunks import ChunkEncoder, Memo
 from churnscope.sources.store import checkpoint_dir
 
 #: Bytes of ids after which a shard is closed; a longer document has a shard of its own.
@@ -31,6 +32,13 @@ SHARD_BYTES = 4_000_000
 MEMO_CHARS = 12_000_000
 #: Id appended to each document.
 END_ID = 0
+#: Byte-level vocabularies write bytes as printable signs: those without one, and the space, get the signs from U+0100 on.
+BYTE_SIGNS = {byte: chr(256 + i) for i, byte in enumerate(b for b in range(256) if b == 32 or not chr(b).isprintable())}
+#: Latin letters. Texts of these and ASCII are split here, and the library splits others.
+LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+LATIN_TEXT = re.compile(rf"[\0-\x7f{LATIN}]*")
+#: The byte-level split pattern for such texts.
+LATIN_PIECE = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LATIN}]+| ?[0-9]+| ?[^\s{LATIN}0-9]+|\s+(?!\S)|\s+", re.ASCII)
 
 SHARD_SCHEMA = ("partition int, shard int, n_ids long, width int, payload binary, bounds binary, "
                 "seeds binary, slots binary, keys array<long>")
@@ -122,28 +130,37 @@ def pack_shard(partition: int, shard: int, keys: list[int | None], encoded: list
 
 @lru_cache(maxsize=2)
 def load_encoder(path: str) -> tuple[Callable[[str], bytes], int]:
-    """Encoder of a byte-level ``tokenizers`` file, and the bytes that its ids take."""
+    """Encoder of a byte-level ``tokenizers`` file, and the bytes that its ids take.
+
+    Special tokens that a text spells out are ordinary text, so that no text
+    can forge the end of a document.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
+    from tokenizers.pre_tokenizers import ByteLevel
 
     tokenizer = Tokenizer.from_file(path)
+    if tokenizer.normalizer or not isinstance(tokenizer.pre_tokenizer, ByteLevel) or tokenizer.pre_tokenizer.add_prefix_space:
+        raise ValueError(f"{path} isn't a plain byte-level tokenizer")
+    tokenizer.encode_special_tokens = True
     width = 2 if tokenizer.get_vocab_size() <= 65_536 else 4
-
-    # Byte-level vocabularies write each byte as one sign.
-    sizes = np.array([len(tokenizer.id_to_token(i) or "") for i in range(tokenizer.get_vocab_size())])
-
-    def ids_of(texts: list[str]) -> list[np.ndarray]:
-        return [np.array(found.ids, f"<u{width}") for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(texts: list[str]) -> list[bytes]:
-        """One call for all words: their tokens are told apart by the bytes they stand for."""
-        line = "".join(texts)
-        if len(texts) == 1 or JOINED_SPACE.search(line):
-            return [ids.tobytes() for ids in ids_of(texts)]
-        ids = ids_of([line])[0]
-        ends = np.searchsorted(np.cumsum(sizes[ids]), np.cumsum([len(t.encode()) for t in texts]), side="right") * width
-        packed, ends = ids.tobytes(), ends.tolist()
-        return [packed[start:end] for start, end in zip([0, *ends], ends)]
+    packed = [i.to_bytes(width, "little") for i in range(tokenizer.get_vocab_size())]
+    merge = tokenizer.model.tokenize
+
+    def encode_piece(piece: str) -> bytes:
+        if piece.isascii() and piece.isprintable():
+            signs = piece.replace(" ", BYTE_SIGNS[32])
+        else:
+            signs = piece.encode().decode("latin-1").translate(BYTE_SIGNS)
+        return b"".join([packed[token.id] for token in merge(signs)])
+
+    pieces = Memo(encode_piece, MEMO_CHARS // 4)
+
+    def encode(text: str) -> bytes:
+        """Merge each piece by itself, which spares the library's record of where each sign came from."""
+        if text.isascii() or LATIN_TEXT.fullmatch(text):
+            return b"".join(map(pieces.__getitem__, LATIN_PIECE.findall(text)))
+        return b"".join([packed[i] for i in tokenizer.encode(text, add_special_tokens=False).ids])
 
     return ChunkEncoder(encode, MEMO_CHARS), width
 

@@ -69,6 +69,18 @@ def test_store_returns_what_was_encoded(spark, corpus, odd_documents, tmp_path,
             assert [(r.n_tokens, r.ids_crc32) for r in found] == [(len(i), zlib.crc32(packed(i))) for i in ids]
 
 
+def test_store_encoder_equals_library_on_random_text():
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    tokenizer.encode_special_tokens = True
+    encode, width = token_store.load_encoder(TOKENIZER)
+    draw = random.Random(6)
+    signs = " \n\t  abé'sxtre19 \r\x0b\x1c\x7f\x85\xa0\xad²½×ßŁǅɏ\u3000中文😀AB!?.-_"
+    texts = ["".join(draw.choice(signs) for _ in range(draw.randrange(40))) for _ in range(5_000)]
+    texts += ["".join(map(chr, range(0x250))), " ".join(map(chr, range(0x250))), "a" * 3_000, "ends <|endoftext|> here<|endoftext|>"]
+    for text in texts:
+        assert encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, f"<u{width}").tobytes(), repr(text)
+
+
 @pytest.mark.parametrize("size", [0, 1, 2, 3, 50, 3_000])
 def test_key_index_is_minimal_and_knows_its_keys(size):
     draw = random.Random(size)
