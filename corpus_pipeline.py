@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from churnscope.llm import bpe, jobs, language_id, minhash, mixing, token_store, toxicity
 
+#: Setting that lists the languages which documents may be in.
+LANGUAGES_SETTING = "churnscope.corpus.languages"
+
 
 def _keep(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: Column, added: list[str]) -> DataFrame:
     """Rows for which ``condition`` holds on the columns that ``judge`` adds; columns of these names in ``docs`` are kept as they are."""
@@ -29,9 +32,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no identifiable language: those without text or letters."""
-    model = language_id.train(docs)
-    return _keep(docs, lambda d: language_id.identify(d, model), F.col("lang_pred") != language_id.UNDETERMINED, ["lang_pred", "score"])
+    """Keep documents whose text is in a wanted language, as judged by a model that learns from the labelled ones.
+
+    The setting ``churnscope.corpus.languages`` lists the wanted languages,
+    separated by commas; without it all languages that were learned are
+    wanted. Texts without letters are in none. If no document is labelled,
+    languages can't be told apart, and all texts with letters stay.
+    """
+    wanted = [name.strip() for name in (spark.conf.get(LANGUAGES_SETTING, None) or "").split(",") if name.strip()]
+    model = language_id.train(docs.filter(F.col("lang") != language_id.UNDETERMINED))
+    if model.languages:
+        return _keep(docs, lambda d: language_id.identify(d, model), F.col("lang_pred").isin(wanted or model.languages), ["lang_pred", "score"])
+    if wanted and not docs.isEmpty():
+        raise ValueError(f"{LANGUAGES_SETTING} is set, but no document has a label to learn languages from")
+    return docs.filter(F.col("text").cast("string").rlike(r"\p{L}"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from churnscope.llm import bpe
@@ -30,6 +31,28 @@ def test_unidentified_documents_go(spark, sf0001, odd_documents):
     assert kept == {1, 5, 6, 8, -9, None}
 
 
+def test_documents_without_labels_stay_if_they_have_letters(spark, sf0001, odd_documents):
+    for label in (None, "und"):
+        unlabelled = odd_documents.withColumn("lang", F.lit(label).cast("string"))
+        kept = {r.doc_id for r in corpus_pipeline.drop_unidentified(spark, unlabelled, sf0001).collect()}
+        assert kept == {1, 5, 6, 8, -9, None}
+
+
+def test_predicted_language_decides(spark, sf0001, corpus):
+    """Labels are hidden from some documents, so only the prediction can tell that these are wanted."""
+    labels = {r.doc_id: r.lang for r in corpus.collect()}
+    wanted = sorted({lang for lang in labels.values() if lang})[0]
+    hidden = corpus.withColumn("lang", F.when(F.col("doc_id") % 4 != 0, F.col("lang")))
+    spark.conf.set(corpus_pipeline.LANGUAGES_SETTING, f"{wanted}, none")
+    try:
+        kept = {r.doc_id for r in corpus_pipeline.drop_unidentified(spark, hidden, sf0001).collect()}
+    finally:
+        spark.conf.unset(corpus_pipeline.LANGUAGES_SETTING)
+    unseen = [i for i in labels if i % 4 == 0 and labels[i]]
+    assert {labels[i] == wanted for i in unseen} == {True, False}
+    assert sum((i in kept) == (labels[i] == wanted) for i in unseen) >= 0.9 * len(unseen)
+
+
 def test_run_ends_in_token_ids_of_whole_texts(spark, sf0001):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
     rows, encoder = corpus_pipeline.run(spark, sf0001).collect(), bpe.load(bpe.rank_file())
