@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,8 @@ DIRECTIONS, BITS = 4, 12
 WINDOW = 0.2
 #: Vectors in a block of a curve, about. Each query has k hits from every block it visits, so larger blocks leave fewer to merge.
 BLOCK_ROWS = 16_384
+#: Numbers in the query vectors that one search holds at most, about. More queries are dealt into parts, and each part searches a copy of the block.
+QUERY_VALUES = 8_000_000
 
 
 def usable(vector: str) -> Column:
@@ -59,7 +63,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, window: float = W
     length.
 
     Every vector is put in a block of each curve by ranges of its key, and a
-    query visits the blocks around its own place. Of equal vectors only the
+    query visits the blocks around its own place. Queries are dealt into
+    parts by vec_id, so what one search holds does not grow with the table,
+    even if all queries visit the same block. Of equal vectors only the
     ``k + 1`` smallest ids can be among a query's nearest, so others are left
     out before the search, however many copies there are.
     """
@@ -76,6 +82,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, window: float = W
                     yield pa.RecordBatch.from_arrays([part.column("length"), pa.array([curve] * len(keys), pa.int32()), pa.array(keys)], ["length", "curve", "key"])
 
     blocks = {r.length: max(1, round(r.n / BLOCK_ROWS)) for r in found.groupBy("length").agg(F.count("*").alias("n")).collect()}
+    asked = rows.filter("asks").groupBy("length").agg(F.count("*").alias("n")).collect()
+    parts = {r.length: math.ceil(r.n * r.length / QUERY_VALUES) for r in asked}
     most = max(blocks.values(), default=1)
     shares = [i / most for i in range(1, most)]
     placed = found.mapInArrow(place, "length int, curve int, key long").groupBy("length", "curve")
@@ -85,21 +93,24 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, window: float = W
     def deal(asking: bool):
         def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for length, part in _by_length(batch):
-                    vectors = _matrix(part.column("embedding"), length)
+                for length, alike in _by_length(batch):
+                    vectors = _matrix(alike.column("embedding"), length)
                     reach = int(np.ceil(window * blocks[length]))
+                    mixed = np.asarray(alike.column("vec_id")).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+                    dealt_to = [(mixed % np.uint64(parts[length])).astype(np.int32)] if asking else [np.full(len(mixed), i, np.int32) for i in range(parts.get(length, 0))]
                     for curve in range(CURVES if blocks[length] > 1 else 1):
                         own = np.searchsorted(cuts.get((length, curve), np.empty(0)), _curve_keys(vectors, curve), side="right")
-                        for step in range(-reach, reach + 1) if asking else (0,):
+                        for step, part in product(range(-reach, reach + 1) if asking else (0,), dealt_to):
                             block = own + step
                             inside = (block >= 0) & (block < blocks[length])
-                            kept = part.filter(pa.array(inside))
+                            kept = alike.filter(pa.array(inside))
                             yield pa.RecordBatch.from_arrays([kept.column("vec_id"), kept.column("embedding"), kept.column("length"), pa.array(np.full(kept.num_rows, curve, np.int32)),
-                                                              pa.array(block[inside].astype(np.int32)), pa.array([asking] * kept.num_rows, pa.bool_())], ["vec_id", "embedding", "length", "curve", "block", "asks"])
+                                                              pa.array(block[inside].astype(np.int32)), pa.array(part[inside]), pa.array([asking] * kept.num_rows, pa.bool_())],
+                                                             ["vec_id", "embedding", "length", "curve", "block", "part", "asks"])
         return dealt
 
     kind = found.schema["embedding"].dataType.simpleString()
-    schema = f"vec_id long, embedding {kind}, length int, curve int, block int, asks boolean"
+    schema = f"vec_id long, embedding {kind}, length int, curve int, block int, part int, asks boolean"
 
     def search(group: pa.Table) -> pa.Table:
         asks, ids = np.asarray(group["asks"]), np.asarray(group["vec_id"])
@@ -121,6 +132,6 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, window: float = W
         return pa.table({name: np.concatenate(parts) for name, parts in zip(("query_id", "vec_id", "score"), out)})
 
     both = found.mapInArrow(deal(False), schema).union(rows.filter("asks").drop("asks").mapInArrow(deal(True), schema))
-    hits = both.groupBy("length", "curve", "block").applyInArrow(search, "query_id long, vec_id long, score double").distinct()
+    hits = both.groupBy("length", "curve", "block", "part").applyInArrow(search, "query_id long, vec_id long, score double").distinct()
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return hits.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

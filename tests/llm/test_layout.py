@@ -133,6 +133,26 @@ def test_nearest_vectors_against_brute_force(spark, sf001, monkeypatch):
     assert vector_search.nearest(every.limit(0), F.lit(True)).count() == 0
 
 
+def test_searches_hold_few_queries_however_many_there_are(spark, sf001, monkeypatch):
+    vectors = spark.read.parquet(f"{sf001}/embeddings.parquet").select("vec_id", "embedding")
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 50)
+    expected = sorted(map(tuple, vector_search.nearest(vectors, F.lit(True)).collect()))
+    matrix = vector_search._matrix
+
+    def bounded(column, length):
+        assert len(column) <= 150, f"{len(column)} vectors at once"
+        return matrix(column, length)
+
+    monkeypatch.setattr(vector_search, "_matrix", bounded)
+    monkeypatch.setattr(vector_search, "QUERY_VALUES", 50 * 64)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    try:
+        found = sorted(map(tuple, vector_search.nearest(vectors, F.lit(True)).collect()))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert found == expected and len({r[0] for r in found}) == vectors.count()
+
+
 def test_form_counts_words(spark):
     rows = spark.createDataFrame([(" ".join(["w"] * 1_000),), ("short",), (None,)], "text string")
     assert [r.form for r in jobs.with_form(rows).collect()] == ["long", "short", "short"]
