@@ -16,6 +16,8 @@ from churnscope.llm import bpe, jobs, language_id, minhash, mixing, token_store,
 
 #: Setting that lists the languages which documents may be in.
 LANGUAGES_SETTING = "churnscope.corpus.languages"
+#: Column that tells documents apart while near duplicates are dropped.
+KEY = "key (of doc_id and text)"
 
 
 def _keep(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: Column, added: list[str]) -> DataFrame:
@@ -51,15 +53,23 @@ def drop_unidentified(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document, that of the smallest doc_id, of each group that shares 80 % of its five-word shingles.
 
-    Of rows that repeat a doc_id one is kept; rows without doc_id all stay.
+    Documents are told apart by doc_id and text together, so different texts
+    under one doc_id are compared like any others, and so are those without
+    doc_id, which count as the largest. Of rows that agree in both, one is kept.
     """
-    groups = minhash.near_duplicates(docs).checkpoint()
-    repeated = groups.filter("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("n"), F.min("kept").alias("kept")).filter("n > 1").checkpoint()
-    gone = groups.filter("NOT kept").select("doc_id").union(repeated.select("doc_id")).distinct()
-    single = docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    key = F.xxhash64("doc_id", "text").alias("key")
+    keys = docs.select("doc_id", key).groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).checkpoint()
+    groups = minhash.near_duplicates(docs.select(key.alias("doc_id"), "text")).select(F.col("doc_id").alias("key"), "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "key")).alias("first")
+    kept = keys.join(groups, "key").groupBy("component_id").agg(first).select("first.key").checkpoint()
+    repeated = keys.filter("n > 1").select("key")
+    gone = keys.select("key").join(kept, "key", "left_anti").union(repeated)
+    keyed = docs.withColumn(KEY, key)
+    single = keyed.join(gone.toDF(KEY), KEY, "left_anti").select(docs.columns)
     if repeated.isEmpty():
         return single
-    return single.union(docs.join(repeated.filter("kept"), "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
+    again = repeated.join(kept, "key", "left_semi").toDF(KEY)
+    return single.union(keyed.join(again, KEY, "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"]))
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

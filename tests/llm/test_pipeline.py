@@ -26,6 +26,15 @@ def test_near_duplicates_leave_one_document(spark, sf0001, odd_documents):
     assert sorted(i for i in ids if i is not None) == [-9, 1, 2, 3, 4, 5, 7, 8] and ids.count(None) == 2
 
 
+def test_near_duplicates_are_found_whatever_their_ids(spark, sf0001):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
+    rows = [(1, one), (1, two), (2, one + " more"), (None, three), (None, three), (None, three + " more"), (None, two), (3, two), (0, two + " more"), (4, one)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, documents, sf0001).collect()]
+    assert len(kept) == 3 and {(1, one), (0, two + " more")} < set(kept)
+    assert [text.startswith(three) for i, text in kept if i is None] == [True]
+
+
 def test_unidentified_documents_go(spark, sf0001, odd_documents):
     kept = {r.doc_id for r in corpus_pipeline.drop_unidentified(spark, odd_documents, sf0001).collect()}
     assert kept == {1, 5, 6, 8, -9, None}
