@@ -12,12 +12,16 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnscope.llm.components import connected_components
+
 #: Steps of a walk that are kept from each doubling of its length; of the first steps, so many are all kept.
 SAMPLES = 64
 #: Walks that are worth stepping together.
 TOGETHER = 32
 #: Characters that one block of documents holds before it is fingerprinted.
 BLOCK_CHARS = 8_000_000
+#: Signs that one task compares at most, about.
+BLOCK_SIGNS = 500_000
 #: Random coins repeat after so many steps.
 COINS = 1 << 16
 #: Share of unrelated signs that agree by chance.
@@ -169,24 +173,63 @@ def compare_with_edits(documents: DataFrame) -> DataFrame:
     return _in_order(documents).mapInArrow(blocks, schema)
 
 
-def similar_documents(marked: DataFrame, least: float = 0.8, width: int = 8) -> DataFrame:
-    """Links (``doc_id``, ``near_id``, ``likeness``) between documents with similar fingerprints.
+def _links(ids: list[int], prints: list[str], least: float) -> list[tuple[int, int, float]]:
+    """Links that connect exactly the documents that similar pairs connect, each from the larger to the smaller id.
 
-    Signs are banded: a band is ``width`` neighbouring samples, and documents
-    that agree on one are compared, each with the smallest doc_id of the
-    band, so a band shared by many documents gives a link for each and not
-    for every pair. Empty texts and rows without doc_id have no links.
+    Each document reached is compared with those not reached yet, so pairs
+    inside a large group of like documents are not enumerated.
+    """
+    sizes = np.array([len(p) for p in prints])
+    signs = np.zeros((len(prints), sizes.max()), np.uint8)
+    for row, text in zip(signs, prints):
+        row[:len(text)] = np.frombuffer(text.encode(), np.uint8)
+    weights, total = WEIGHTS[:signs.shape[1]], np.cumsum(WEIGHTS)
+    waiting, found, reached = np.arange(len(ids)), [], []
+    while len(waiting):
+        if reached:
+            here = reached.pop()
+        else:
+            here, waiting = int(waiting[0]), waiting[1:]
+        size = sizes[here]
+        agree = (signs[waiting, :size] == signs[here, :size]) @ weights[:size] / total[np.maximum(sizes[waiting], size) - 1]
+        # Sums may differ in their last digits by the order of adding up; likeness decides.
+        near = waiting[(agree - CHANCE) / (1 - CHANCE) >= least - 1e-9]
+        new = [(int(i), score) for i in near if (score := likeness(prints[here], prints[i])) >= least]
+        found += [(max(ids[here], ids[i]), min(ids[here], ids[i]), score) for i, score in new]
+        reached += [i for i, _ in new]
+        waiting = np.setdiff1d(waiting, reached, assume_unique=True)
+    return found
+
+
+def similar_documents(marked: DataFrame, least: float = 0.8, width: int = 8) -> DataFrame:
+    """Links (``doc_id``, ``near_id``, ``likeness``) that connect the documents with similar fingerprints.
+
+    Signs are banded: a band is ``width`` neighbouring samples. Documents
+    that shared bands join, directly or through others, form a cluster, and
+    inside it every document is compared until it is linked or unlike all
+    others. A group of like documents gets enough links to connect it, not
+    one for every pair. Equal fingerprints are compared once. A cluster of
+    more than ``BLOCK_SIGNS`` is cut into blocks, and every two blocks meet
+    in a task of their own, so memory stays bounded while the work grows with
+    the square of the cluster. Empty texts and rows without doc_id have no
+    links.
     """
-    bands = marked.filter("doc_id IS NOT NULL AND fingerprint <> ''").select("doc_id", F.expr(
-        f"explode(transform(sequence(0, (length(fingerprint) - 1) div {width}), i -> struct(i AS band, substring(fingerprint, i * {width} + 1, {width}) AS signs)))").alias("b")).select("doc_id", "b.*")
-    hubs = bands.groupBy("band", "signs").agg(F.min("doc_id").alias("near_id"), F.max("doc_id").alias("last")).filter("near_id < last").drop("last")
-    pairs = bands.join(hubs, ["band", "signs"]).filter("near_id < doc_id").select("doc_id", "near_id").distinct()
-    prints = marked.select("doc_id", "fingerprint").dropDuplicates(["doc_id"])
-    both = pairs.join(prints, "doc_id").join(prints.toDF("near_id", "near_fingerprint"), "near_id")
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            near = [likeness(a.as_py(), b.as_py()) for a, b in zip(batch.column("fingerprint"), batch.column("near_fingerprint"))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("near_id"), pa.array(near, pa.float64())], ["doc_id", "near_id", "likeness"])
-
-    return both.mapInArrow(verify, "doc_id long, near_id long, likeness double").filter(F.col("likeness") >= least)
+    known = marked.filter("doc_id IS NOT NULL AND fingerprint <> ''").select("doc_id", "fingerprint").distinct()
+    prints = known.groupBy("fingerprint").agg(F.min("doc_id").alias("near_id")).checkpoint()
+    copies = known.join(prints, "fingerprint").filter("near_id < doc_id").select("doc_id", "near_id", F.lit(1.0).alias("likeness"))
+    bands = prints.select("near_id", F.expr(
+        f"explode(transform(sequence(0, (length(fingerprint) - 1) div {width}), i -> struct(i AS band, substring(fingerprint, i * {width} + 1, {width}) AS signs)))").alias("b")).select("near_id", "b.*")
+    hubs = bands.groupBy("band", "signs").agg(F.min("near_id").alias("hub"), F.max("near_id").alias("last")).filter("hub < last").drop("last")
+    clusters = connected_components(bands.join(hubs, ["band", "signs"]).select("near_id", "hub")).toDF("near_id", "cluster")
+    members = prints.join(clusters, "near_id").checkpoint()
+    blocks = members.groupBy("cluster").agg(F.ceil(2 * F.sum(F.length("fingerprint")) / BLOCK_SIGNS).cast("int").alias("blocks"))
+    dealt = members.join(blocks, "cluster").withColumn("own", F.pmod(F.xxhash64("near_id"), F.col("blocks")).cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+
+    def compare(group: pa.Table) -> pa.Table:
+        links = _links(group["near_id"].to_pylist(), group["fingerprint"].to_pylist(), least)
+        return pa.table({name: pa.array([x[i] for x in links], kind) for i, (name, kind) in enumerate([("doc_id", pa.int64()), ("near_id", pa.int64()), ("likeness", pa.float64())])})
+
+    pairs = dealt.select("near_id", "fingerprint", "cluster", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"))
+    links = pairs.groupBy("cluster", "left", "right").applyInArrow(compare, "doc_id long, near_id long, likeness double")
+    return copies.union(links.filter("near_id < doc_id")).groupBy("doc_id", "near_id").agg(F.max("likeness").alias("likeness"))

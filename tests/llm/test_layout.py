@@ -103,6 +103,19 @@ def test_similar_documents_are_linked(spark, corpus):
     assert sum((100 + i, i) in found for i in range(len(texts))) >= 0.8 * len(texts)
 
 
+@pytest.mark.parametrize("block", [500_000, 1_000])
+def test_similar_documents_are_linked_past_unlike_ones(spark, monkeypatch, block):
+    """Made-up fingerprints: each band that the two similar ones share also stands in an unlike one of smaller id."""
+    monkeypatch.setattr(edit_fingerprints, "BLOCK_SIGNS", block)
+    draw = np.random.default_rng(5)
+    base, *others = ("".join("%x" % i for i in draw.integers(0, 16, 160)) for _ in range(21))
+    rows = [(i, text[:8 * i] + base[8 * i:8 * i + 8] + text[8 * i + 8:]) for i, text in enumerate(others)]
+    rows += [(100, base), (101, others[0][:8] + base[8:]), (102, base), (103, ""), (None, base)]
+    marked = spark.createDataFrame(rows, "doc_id long, fingerprint string")
+    found = {(r.doc_id, r.near_id): r.likeness for r in edit_fingerprints.similar_documents(marked).collect()}
+    assert found == {(101, 100): pytest.approx(edit_fingerprints.likeness(base, rows[21][1])), (102, 100): 1.0}
+
+
 def test_curve_visits_neighbouring_cells():
     for columns, bits in ((2, 4), (3, 3), (4, 2)):
         cells = np.stack(np.meshgrid(*[np.arange(2**bits)] * columns, indexing="ij"), -1).reshape(-1, columns)
