@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.llm import bpe, edit_fingerprints, language_id, minhash, mixing, sharding, token_store, toxicity, url_filter, vector_search
+from churnscope.llm import (bpe, edit_fingerprints, language_id, minhash, mixing, ngram_join, sharding, token_alignment,
+                            token_store, toxicity, url_filter, vector_search)
 
 #: Hosts and path beginnings whose pages are not wanted, and exceptions that are.
 BLOCKED_URLS = [("net", "/"), ("example.com", "/de/")]
@@ -86,3 +87,17 @@ def grade_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents")
     model = toxicity.train(documents, _table(spark, folder, "labels"))
     return toxicity.grade(documents.select("doc_id", "text"), model).select("doc_id", "severity", "toxic")
+
+
+def join_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by sharing 80 % or more of their five-word shingles, no link missed."""
+    return ngram_join.similar_documents(_table(spark, folder, "documents"), words=5, percent=80)
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies cover each other in every document, and how common their links are."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = token_alignment.align_documents(_table(spark, folder, "documents"), *files)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return token_alignment.score_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -1,9 +1,9 @@
-"""Near-duplicate groups of documents: MinHash banding, then confirmation on the full shingle sets."""
+"""Near-duplicate groups of documents: MinHash banding, signature verification, then confirmation on the full shingle sets."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,34 +11,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnscope.llm.components import connected_components
+from churnscope.llm.similar_sets import Near, candidate_clusters, confirmed_groups, first_of_equal, keyed_texts, shingle_set, with_components
 
 #: Minima that make up the key of one band.
 BAND_ROWS = 5
 #: Chance, at most, that two documents exactly at the threshold share no band.
 MISS_RATE = 1e-6
-#: Shingles that one confirming task holds at most, unless a single document has more.
-BLOCK_SHINGLES = 2_000_000
-
-
-def shingle_set(text: str | None, words: int) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of the text's runs of ``words`` words.
-
-    Words are what white space (space and the control characters 9 to 13)
-    separates, with A-Z in lower case. A shorter text is one shingle of all
-    its words; a text without words has none.
-    """
-    found = (text or "").encode().lower().split()
-    if not found:
-        return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, found), np.uint64, len(found))
-    width = min(words, len(found))
-    weights = np.random.default_rng(words).integers(1, 2**63, words, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    mixed = np.full(len(found) - width + 1, width, np.uint64)
-    for i in range(width):
-        mixed += hashes[i:len(hashes) - width + 1 + i] * weights[i]
-    mixed ^= mixed >> np.uint64(31)
-    return np.unique(mixed * np.uint64(0x9E3779B97F4A7C15))
 
 
 class MinHasher:
@@ -67,45 +45,20 @@ class MinHasher:
         keys = (rows * self.mix).sum(axis=2, dtype=np.uint64) + np.arange(self.bands, dtype=np.uint64) * self.mix[:, 0]
         return (keys ^ (keys >> np.uint64(29))).view(np.int64)
 
-    def links(self, sets: list[np.ndarray]) -> list[tuple[int, int]]:
-        """Links that connect exactly the sets that similar pairs connect.
-
-        Each set reached is compared with the sets not reached yet: first by
-        a shared band, then by the share of equal minima, then by the sets
-        themselves. A large group of copies is reached after a few
-        comparisons with all, so pairs inside it are not enumerated.
-        """
-        signatures = np.array([self.signature(s) for s in sets])
-        keys = self.band_keys(signatures)
-        similar = self.percent / 100
-        agree = (similar - 6 * math.sqrt(similar * (1 - similar) / signatures.shape[1])) * signatures.shape[1]
-        waiting = np.arange(len(sets))
-        found, reached = [], []
-        while len(waiting) or reached:
-            if reached:
-                here = reached.pop()
-            else:
-                here, waiting = int(waiting[0]), waiting[1:]
-            near = waiting[(keys[waiting] == keys[here]).any(axis=1)]
-            near = near[(signatures[near] == signatures[here]).sum(axis=1) >= agree]
-            new = [int(i) for i in near if self.similar(sets[here], sets[i])]
-            if new:
-                found += [(here, i) for i in new]
-                reached += new
-                waiting = np.setdiff1d(waiting, new, assume_unique=True)
-        return found
-
-    def similar(self, a: np.ndarray, b: np.ndarray) -> bool:
-        if 100 * min(len(a), len(b)) < self.percent * max(len(a), len(b)):
-            return False
-        at = np.searchsorted(a, b)
-        at[at == len(a)] = 0
-        both = int((a[at] == b).sum())
-        return 100 * both >= self.percent * (len(a) + len(b) - both)
+    def sketch(self, shingles: np.ndarray) -> bytes:
+        """The lowest byte of each minimum."""
+        return self.signature(shingles).astype(np.uint8).tobytes()
+
+    def comparer(self, sketches: Sequence[bytes], sizes: np.ndarray) -> Near:
+        """Keeps sets with nearly as many equal minima as similar ones have: six standard deviations fewer are allowed."""
+        minima = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(sketches), -1)
+        share = self.percent / 100
+        agree = (share - 6 * math.sqrt(share * (1 - share) / minima.shape[1])) * minima.shape[1]
+        return lambda here, waiting: waiting[(minima[waiting] == minima[here]).sum(axis=1) >= agree]
 
 
 def _sketches(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document: number of shingles, a hash of the whole set, and the band keys."""
+    """Per document: number of shingles, a hash of the whole set, the signature's sketch and the band keys."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = MinHasher(percent)
         for batch in batches:
@@ -119,21 +72,11 @@ def _sketches(documents: DataFrame, words: int, percent: int) -> DataFrame:
                     signatures.append(hasher.signature(shingles))
                 keys = hasher.band_keys(np.array(signatures))
                 bands = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32), keys.ravel())
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(contents, pa.binary()), bands],
-                                                 ["doc_id", "n_shingles", "content", "bands"])
-
-    return (documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-            .mapInArrow(sketch, "doc_id long, n_shingles long, content binary, bands array<long>"))
-
-
-def _confirmed(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links between the similar documents of each (cluster, left, right) group."""
-    def confirm(group: pa.Table) -> pa.Table:
-        ids = group.column("doc_id").to_pylist()
-        links = MinHasher(percent).links([shingle_set(t.as_py(), words) for t in group.column("text")])
-        return pa.table({"a": pa.array([ids[i] for i, _ in links], pa.int64()), "b": pa.array([ids[j] for _, j in links], pa.int64())})
+                marks = pa.array([s.astype(np.uint8).tobytes() for s in signatures], pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(contents, pa.binary()), marks, bands],
+                                                 ["doc_id", "n_shingles", "content", "sketch", "bands"])
 
-    return texts.groupBy("cluster", "left", "right").applyInArrow(confirm, "a long, b long")
+    return keyed_texts(documents).mapInArrow(sketch, "doc_id long, n_shingles long, content binary, sketch binary, bands array<long>")
 
 
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -146,29 +89,16 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     an id are one document.
 
     Documents with equal sets are folded into their smallest id first, so a
-    hot group of exact copies is one row from there on. Shared bands then
-    form candidate clusters, and only clustered documents are read again to
-    compare full sets. A cluster that exceeds ``BLOCK_SHINGLES`` is cut into
-    blocks, and every two blocks meet in a task of their own, so memory stays
-    bounded while no pair is missed.
+    hot group of exact copies is one row from there on. Documents that share
+    a band and have similar signatures form clusters, and only those are
+    read again to compare full sets.
     """
     sketches = _sketches(documents, words, percent).checkpoint()
-    sets = sketches.filter("content IS NOT NULL AND doc_id IS NOT NULL").groupBy("content").agg(
-        F.min("doc_id").alias("first_id")).checkpoint()
+    sets = first_of_equal(sketches).checkpoint()
     distinct = sketches.join(sets.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    buckets = distinct.select("doc_id", F.explode("bands").alias("band"))
-    hubs = buckets.groupBy("band").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).filter("hub < last").select("band", "hub")
-    clusters = connected_components(buckets.join(hubs.checkpoint(), "band").select("doc_id", "hub")).toDF("doc_id", "cluster")
-    sized = clusters.join(distinct.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles")), "doc_id").checkpoint()
-    blocks = sized.groupBy("cluster").agg(F.ceil(2 * F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    blocks = blocks.withColumn("blocks", F.when(F.col("blocks") <= 2, 1).otherwise(F.col("blocks")))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    members = (sized.join(blocks, "cluster").withColumn("own", own)
-               .select("doc_id", "cluster", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-               .select("doc_id", "cluster", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right")))
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).join(members, "doc_id")
-    groups = connected_components(_confirmed(texts, words, percent)).toDF("first_id", "component_id")
-    labels = sets.join(groups, "first_id", "left").select("content", F.coalesce("component_id", "first_id").alias("component_id")).checkpoint()
-    component = F.coalesce("component_id", "doc_id")
-    return sketches.drop("bands").join(labels, "content", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
+    members = distinct.select("doc_id", F.explode("bands").alias("bucket"))
+    clusters = candidate_clusters(members, distinct.select("doc_id", "n_shingles", "sketch"), lambda: MinHasher(percent))
+    groups = confirmed_groups(keyed_texts(documents), clusters, distinct, words, lambda: MinHasher(percent))
+    labelled = with_components(sketches.select("doc_id", "n_shingles", "content"), sets, groups)
+    return labelled.select("doc_id", "n_shingles", "component_id",
+                           F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))

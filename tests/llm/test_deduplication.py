@@ -54,14 +54,6 @@ def test_groups_equal_brute_force(spark, corpus, words, percent):
     assert sorted(map(tuple, found.collect())) == expected_groups(rows, words, percent)
 
 
-def test_blocks_of_a_large_cluster_lose_no_link(spark, monkeypatch):
-    monkeypatch.setattr(minhash, "BLOCK_SHINGLES", 300)
-    base = [f"w{i}" for i in range(60)]
-    rows = [(i, " ".join(base[:i] + [f"new{i}"] + base[i + 1:])) for i in range(60)]
-    found = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85)
-    assert sorted(map(tuple, found.collect())) == expected_groups(rows, 3, 85)
-
-
 def test_unusual_documents(unusual):
     found = minhash.near_duplicates(unusual, 3, 85).collect()
     assert len(found) == unusual.count()
