@@ -12,7 +12,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnscope.plans import accounts, data_quality, engagement, loading, operations, reports, revenue, studies
+from churnscope.plans import accounts, collections, data_quality, engagement, history, loading, merging, operations, reports, revenue, studies
 from churnscope.plans import features as feat
 from churnscope.plans import propensity
 from churnscope.sources import schemas
@@ -490,3 +490,46 @@ def feature_adoption_by_tenure(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_retention_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
     """Net and gross recurring-revenue retention of each signup-month cohort."""
     return operations.revenue_retention_by_cohort(load(spark, folder, "subscriptions"), load(spark, folder, "customers"))
+
+
+def account_month_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every account at every month end: tier, revenue, tickets and usage as known then, and whether it churned soon after."""
+    t = load_many(spark, folder, schemas.RELATIONAL)
+    return history.account_month_history(t["customers"], t["plans"], t["subscriptions"], t["support_tickets"], t["usage_metrics"])
+
+
+def merge_duplicate_accounts(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """Merge accounts that were registered again into one, store all tables so, and count what moved."""
+    return merging.merge_duplicate_accounts(load_many(spark, folder, ["customers", *merging.OWNED]), _store(spark, "merge_duplicate_accounts", run_id))
+
+
+def monthly_usage_rollup(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """Build the monthly usage table from raw sessions and usage events, and store it."""
+    return collections.monthly_usage_rollup(load(spark, folder, "sessions"), load(spark, folder, "product_events"), _store(spark, "monthly_usage_rollup", run_id))
+
+
+def customer_activity_store(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """Store sessions and events by customer, and summarise each customer's activity from the stored tables."""
+    return collections.customer_activity_store(load(spark, folder, "sessions"), load(spark, folder, "product_events"), _store(spark, "customer_activity_store", run_id))
+
+
+def revenue_gap_by_account(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts that make recurring revenue from subscriptions differ from that at list prices."""
+    t = load_many(spark, folder, ["customers", "plans", "subscriptions"])
+    return revenue.revenue_gap_by_account(t["customers"], t["plans"], t["subscriptions"])
+
+
+def plan_change_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets raised in the 90 days before every downgrade and upgrade."""
+    return revenue.plan_change_tickets(load(spark, folder, "subscriptions"), load(spark, folder, "support_tickets"))
+
+
+def stalled_onboarding(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts that took no step within 48 hours of verifying their email."""
+    return engagement.stalled_onboarding(load(spark, folder, "product_events"))
+
+
+def rolling_active_users(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """Daily, weekly and monthly active users per tier, from stored daily summaries."""
+    sketches = engagement.daily_user_sketches(load(spark, folder, "product_events"))
+    return engagement.rolling_active_users(_store(spark, "rolling_active_users", run_id).write(sketches, "daily_users"))

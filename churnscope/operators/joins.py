@@ -83,3 +83,30 @@ def lookup_nested(left: DataFrame, right: DataFrame, local: str, foreign: str, a
     empty = F.array().cast(f"array<struct<{element}>>")
     joined = left.join(grouped, left[local] == grouped["__key"], "left")
     return joined.withColumn(as_, F.coalesce(reordered, empty)).drop("__key", "__items")
+
+
+def interval_counts(anchors: DataFrame, facts: DataFrame, key: str, anchor_date: str, ts: str, days: int, name: str = "n") -> DataFrame:
+    """Every anchor with the number of its key's facts in ``[anchor - days, anchor)`` (0 when none); a key may have many anchors.
+
+    Facts are counted by day first, as bounds are midnights. Time is cut into
+    buckets of ``days`` days. An interval touches two of them, so each anchor
+    looks into two buckets of its key instead of all its facts. Anchor rows
+    that agree in key and date are counted once and share the result.
+    """
+    day = F.unix_date(F.to_date(ts))
+    daily = facts.filter(F.col(key).isNotNull()).groupBy(F.col(key), day.alias("__day")).agg(F.count("*").alias("__n")).withColumn(
+        "__bucket", F.floor(F.col("__day") / days))
+    end = F.unix_date(anchor_date)
+    dates = anchors.select(key, anchor_date).filter(F.col(key).isNotNull()).distinct().withColumn("__end", end)
+    asked = dates.withColumn("__bucket", F.explode(F.array_distinct(F.array(F.floor((F.col("__end") - days) / days), F.floor((F.col("__end") - 1) / days)))))
+    inside = asked.join(daily, [key, "__bucket"]).filter((F.col("__day") >= F.col("__end") - days) & (F.col("__day") < F.col("__end")))
+    counts = inside.groupBy(key, anchor_date).agg(F.sum("__n").alias(name))
+    return anchors.join(counts, [key, anchor_date], "left").withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("long"))
+
+
+def full_join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Full outer equi-join in which NULL keys match each other; each key column comes back once, from whichever side has the row."""
+    other = right.withColumnsRenamed({k: f"__r_{k}" for k in keys})
+    on = [F.col(k).eqNullSafe(F.col(f"__r_{k}")) for k in keys]
+    merged = [F.coalesce(F.col(k), F.col(f"__r_{k}")).alias(k) for k in keys]
+    return left.join(other, on, "full").select(*merged, *(c for c in [*left.columns, *right.columns] if c not in keys))

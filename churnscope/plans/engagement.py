@@ -7,6 +7,7 @@ or event_id are exact copies, and every report counts each id once.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -335,3 +336,45 @@ def feature_adoption_by_tenure(sessions: DataFrame, customers: DataFrame) -> Dat
     return (adopters.join(active, "months_since")
             .select(F.col("months_since").cast("int").alias("months_since"), "feature_used", "adopters", "active",
                     (F.col("adopters") / F.col("active")).alias("share")))
+
+
+def stalled_onboarding(events: DataFrame, hours: int = 48, as_of: dt.date = dt.date(2024, 3, 1)) -> DataFrame:
+    """Accounts that took no step within ``hours`` of verifying their email: when a nudge was due and when they went on.
+
+    Steps count by the time they happened, however late they arrived; one
+    stamped before the verification counts as taken. Accounts whose time
+    isn't up at the start of ``as_of`` are left out. Each account's events
+    come down to two times in one pass.
+    """
+    verified = F.col("event") == "email_verified"
+    later = F.col("event").isin(ONBOARDING_STEPS[ONBOARDING_STEPS.index("email_verified") + 1:])
+    times = (events.filter((F.col("event_type") == "onboarding") & F.col("customer_id").isNotNull()).groupBy("customer_id")
+             .agg(F.min(F.when(verified, F.col("timestamp"))).alias("verified_at"), F.min(F.when(later, F.col("timestamp"))).alias("resumed_at")))
+    due = times.withColumn("nudge_at", F.col("verified_at") + F.make_dt_interval(hours=F.lit(hours)))
+    return due.filter((F.col("nudge_at") <= F.lit(as_of).cast("timestamp_ntz")) & (F.col("resumed_at").isNull() | (F.col("resumed_at") > F.col("nudge_at")))).select(
+        "customer_id", "verified_at", "nudge_at", "resumed_at")
+
+
+#: Size of the sketches that estimate distinct users: 2^14 cells, for a standard error of 0.8 %.
+USER_SKETCH_BITS = 14
+
+
+def daily_user_sketches(events: DataFrame) -> DataFrame:
+    """One mergeable summary (``users``) of the distinct users per ``day`` and ``tier`` with a usage event.
+
+    Summaries of further events can be appended: those of one day are merged
+    when read, and repeated events change nothing.
+    """
+    used = events.filter(F.col("event_type") == "usage").groupBy(F.to_date("timestamp").alias("day"), "tier")
+    return used.agg(F.hll_sketch_agg("customer_id", F.lit(USER_SKETCH_BITS)).alias("users"))
+
+
+def rolling_active_users(sketches: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> DataFrame:
+    """Estimated distinct users per day and tier in the ``spans`` of days that end with it, from stored summaries alone.
+
+    Each summary is offered to the days whose spans hold it. So the work
+    depends on days and tiers, not on the number of events.
+    """
+    offered = sketches.select("tier", "users", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))).alias("age"), F.col("day").alias("seen")).withColumn("day", F.date_add("seen", F.col("age")))
+    active = [F.coalesce(F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") < n, F.col("users")))), F.lit(0)).cast("double").alias(f"active_{n}d") for n in spans]
+    return offered.groupBy("day", "tier").agg(*active, F.min("age").alias("age")).filter("age = 0").drop("age")

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from churnscope.functions.scalar import exact_mean, month_start, round_ratio
 from churnscope.operators.common import attach_scalar, bounded_broadcast, join_null_safe
-from churnscope.operators.joins import lookback_counts
+from churnscope.operators.joins import full_join_null_safe, interval_counts, lookback_counts
 from churnscope.operators.ranking import ordered_prefix, value_ranks
 from churnscope.operators.windows import lag_growth, rolling_ratio, running_total
 
@@ -180,3 +180,33 @@ def monthly_trend(customers: DataFrame, subscriptions: DataFrame, dense: bool =
                           F.coalesce("churned", F.lit(0)).cast("long").alias("churned"),
                           F.coalesce("new_mrr", F.lit(0)).cast(MONEY).alias("new_mrr")))
     return _trend_columns(months)
+
+
+def revenue_gap_by_account(customers: DataFrame, plans: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Accounts whose revenue from active subscriptions differs from their plan's list price, and by how much.
+
+    The two headline revenue figures differ by the sum of these gaps. An
+    account may cause one by a discount, by several active subscriptions, by
+    having churned or by being unknown to ``customers``. Subscriptions
+    without customer_id count as one account with a NULL id. They are added
+    up per account before the join.
+    """
+    active = F.col("status") == "active"
+    billed = subscriptions.groupBy("customer_id").agg(F.count_if(active).alias("active_subscriptions"), F.sum(F.when(active, F.col("mrr"))).alias("billed"))
+    listed = customers.join(bounded_broadcast(plans.select("plan_id", "monthly_price")), "plan_id", "left").select(
+        "customer_id", F.lit(True).alias("known"), F.col("churn_date").isNotNull().alias("churned"), F.when(F.col("churn_date").isNull(), F.col("monthly_price")).alias("listed"))
+    money = {new: F.coalesce(old, F.lit(0)).cast(MONEY) for new, old in (("billed_mrr", "billed"), ("list_mrr", "listed"))}
+    return (full_join_null_safe(listed, billed, ["customer_id"]).withColumns(money).withColumn("gap", (F.col("billed_mrr") - F.col("list_mrr")).cast(MONEY))
+            .filter("gap <> 0").select("customer_id", F.coalesce("known", F.lit(False)).alias("in_customers"), "churned",
+                                       F.coalesce("active_subscriptions", F.lit(0)).alias("active_subscriptions"), "billed_mrr", "list_mrr", "gap"))
+
+
+def plan_change_tickets(subscriptions: DataFrame, tickets: DataFrame, days: int = 90) -> DataFrame:
+    """Every downgrade and upgrade with the tickets that its customer raised in the ``days`` days before.
+
+    A ticket counts for each change that it precedes closely enough, also
+    when a customer changes plans several times.
+    """
+    changes = subscriptions.filter(F.col("customer_id").isNotNull() & F.col("status").isin("downgraded", "upgraded")).select(
+        "subscription_id", "customer_id", "status", F.col("start_date").alias("change_date"))
+    return interval_counts(changes, tickets, "customer_id", "change_date", "created_at", days, "tickets").select(*changes.columns, "tickets")

@@ -54,17 +54,19 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def committed_versions(spark: SparkSession, root: str, name: str) -> list[str]:
-    """Folders of the committed versions of ``name`` under ``root``, oldest commit first."""
+def committed_versions(spark: SparkSession, root: str, name: str | None = None) -> list[str]:
+    """Folders of the committed versions of ``name``, or of all results, under ``root``, oldest commit first."""
     fs, hpath = _fs(spark, root)
     if not fs.exists(hpath):
         return []
     found = []
     for status in fs.listStatus(hpath):
         run = status.getPath().getName()
-        marker = status.getPath().suffix(f"/{name}/_SUCCESS")
-        if run.startswith("v=") and fs.exists(marker):
-            found.append((fs.getFileStatus(marker).getModificationTime(), f"{root}/{run}/{name}"))
+        if run.startswith("v="):
+            for each in [name] if name else [s.getPath().getName() for s in fs.listStatus(status.getPath())]:
+                marker = status.getPath().suffix(f"/{each}/_SUCCESS")
+                if fs.exists(marker):
+                    found.append((fs.getFileStatus(marker).getModificationTime(), f"{root}/{run}/{each}"))
     return [folder for _, folder in sorted(found)]
 
 

@@ -229,7 +229,7 @@ def test_store_versions_replace_without_deleting(spark, tmp_path):
     store_b = ResultStore(spark, str(tmp_path / "store"))
     store_b.write(spark.range(5), "t")
     assert store_b.read("t").count() == 5
-    assert len(list((tmp_path / "store" / "t").iterdir())) == 2
+    assert len(list((tmp_path / "store").glob("v=*/t"))) == 2
 
 
 def test_propensity_model_foretells_a_later_quarter(spark, sf01):
