@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import hashlib
 import os
 from collections.abc import Iterable, Iterator
@@ -152,14 +153,24 @@ def rank_file(folder: str | None = None) -> str:
 
 
 def encode_documents(documents: DataFrame, ranks: str) -> DataFrame:
-    """Add ``token_ids`` (little-endian unsigned 32-bit integers) to documents; NULL text counts as empty."""
+    """Add ``token_ids`` (little-endian unsigned 32-bit integers) to documents; NULL text counts as empty.
+
+    Each task frees the transducer and the remembered words when it ends.
+    They take some 200 MB, and Spark uses its Python workers again for
+    whatever comes next.
+    """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load(ranks)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
-                ids = [bpe.encode(text.as_py() or "") for text in part.column("text")]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(ids, pa.binary())], [*part.schema.names, "token_ids"])
+        try:
+            for batch in batches:
+                for start in range(0, batch.num_rows, 1000):
+                    part = batch.slice(start, 1000)
+                    ids = [bpe.encode(text.as_py() or "") for text in part.column("text")]
+                    yield pa.RecordBatch.from_arrays([*part.columns, pa.array(ids, pa.binary())], [*part.schema.names, "token_ids"])
+        finally:
+            bpe = None
+            load.cache_clear()
+            gc.collect()
 
     kept = documents.drop("token_ids").withColumn("text", F.col("text").cast("string"))
     return kept.mapInArrow(encode, kept.select("*", F.lit(b"").alias("token_ids")).schema)

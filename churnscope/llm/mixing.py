@@ -57,9 +57,10 @@ def mix(documents: DataFrame, levels: Sequence[str], share: float = 0.8, weights
     over ranges of hashes and then inside one range, which bounds the rows
     that any task has to sort, also for a source with most of the documents.
     """
-    kept = documents.drop("n_tokens", "copies").withColumn("n_tokens", word_count(F.col("text")))
     names = [f"level_{i}" for i in range(len(levels))]
-    tagged = kept.select("*", *(F.coalesce(F.col(level).cast("string"), F.lit("\0")).alias(name) for level, name in zip(levels, names)))
+    # The documents' own columns wait in one, so that their names can't clash with those below.
+    given = F.struct(*(F.col(f"`{c}`") for c in documents.columns if c.lower() not in ("n_tokens", "copies"))).alias("given")
+    tagged = documents.select(given, "doc_id", word_count(F.col("text")).alias("n_tokens"), *(F.coalesce(F.col(level).cast("string"), F.lit("\0")).alias(name) for level, name in zip(levels, names)))
     narrow = tagged.select("doc_id", "n_tokens", *names).checkpoint()
     leaves = narrow.groupBy(*names).agg(F.sum("n_tokens").alias("tokens")).checkpoint()
     total = F.lit((leaves.agg(F.sum("tokens")).first()[0] or 0) * share)
@@ -78,4 +79,4 @@ def mix(documents: DataFrame, levels: Sequence[str], share: float = 0.8, weights
             .groupBy(*names).agg(F.min(F.when(F.col("sum") > F.col("rest"), F.col("place"))).alias("end")))
     cuts = planned.join(ends, names, "left").select(*names, "passes", F.coalesce("end", F.lit(2**63 - 1)).alias("end"), "rest").checkpoint()
     extra = ((F.col("rest") > 0) & (place < F.col("end"))).cast("long")
-    return tagged.join(bounded_broadcast(cuts), names).withColumn("copies", F.col("passes") + extra).drop(*names, "passes", "end", "rest")
+    return tagged.join(bounded_broadcast(cuts), names).select("given.*", "n_tokens", (F.col("passes") + extra).alias("copies"))

@@ -4,22 +4,22 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnscope.operators.common import bounded_broadcast
 
 #: UTF-8 bytes of text that a shard holds at most.
 SHARD_BYTES = 64 * 1024 * 1024
+#: Columns that lead documents to their shards; the names are unlikely in documents.
+ENTRY, TASK = "entry (of the directory)", "task (that writes the shard)"
+#: What is read back of a shard, also if there is none.
+READ_SCHEMA = "doc_id long, text string, shard string, shard_bytes long"
 
 
-def _prefix(depth: int) -> Column:
+def _prefix(depth: int, key_hash: Column | None = None) -> Column:
     """The first ``depth`` bits of the key's hash."""
-    return F.shiftrightunsigned("hash", 64 - depth) if depth else F.lit(0).cast("long")
-
-
-def _hashed(documents: DataFrame) -> DataFrame:
-    return documents.withColumn("hash", F.xxhash64("doc_id"))
+    return F.shiftrightunsigned(F.col("hash") if key_hash is None else key_hash, 64 - depth) if depth else F.lit(0).cast("long")
 
 
 def plan_shards(documents: DataFrame, limit: int = SHARD_BYTES) -> tuple[DataFrame, int]:
@@ -31,7 +31,7 @@ def plan_shards(documents: DataFrame, limit: int = SHARD_BYTES) -> tuple[DataFra
     it is. Returns ``entry``, ``shard`` (``s`` and the bucket's bits) and
     ``shard_bytes``. Rounds work on one small row per key.
     """
-    sizes = _hashed(documents.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("bytes"))).groupBy("hash").agg(F.sum("bytes").alias("bytes")).checkpoint()
+    sizes = documents.select(F.xxhash64("doc_id").alias("hash"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("bytes")).groupBy("hash").agg(F.sum("bytes").alias("bytes")).checkpoint()
     total = sizes.agg(F.sum("bytes")).first()[0] or 0
     depth, left, buckets = max(0, math.floor(math.log2(max(1, total / limit)))), sizes, []
     while True:
@@ -56,14 +56,19 @@ def write_shards(documents: DataFrame, folder: str, limit: int = SHARD_BYTES) ->
 
     A document's shard depends on its doc_id only; rows that repeat one, or
     have none, stay together. NULL text takes no bytes. Columns named
-    ``shard`` or ``shard_bytes`` are replaced.
+    ``shard`` or ``shard_bytes`` are replaced. Each shard is written by a task
+    of its own.
     """
     directory, depth = plan_shards(documents, limit)
-    dealt = _hashed(documents.drop("shard", "shard_bytes", "entry", "hash")).withColumn("entry", _prefix(depth)).join(bounded_broadcast(directory), "entry").drop("entry", "hash")
-    dealt.repartition("shard").write.partitionBy("shard").parquet(folder)
+    names = directory.select("shard").distinct()
+    # One row per shard, so one task can number them.
+    numbers = names.withColumn(TASK, F.row_number().over(Window.orderBy("shard")) - 1).checkpoint()
+    entries = directory.join(bounded_broadcast(numbers), "shard").withColumnRenamed("entry", ENTRY)
+    dealt = documents.drop("shard", "shard_bytes").withColumn(ENTRY, _prefix(depth, F.xxhash64("doc_id"))).join(bounded_broadcast(entries), ENTRY)
+    dealt.repartitionById(max(1, numbers.count()), F.col(f"`{TASK}`")).drop(ENTRY, TASK).write.partitionBy("shard").parquet(folder)
 
 
 def read_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Which shard holds each document: ``doc_id``, ``n_bytes``, ``shard`` and ``shard_bytes``, read from the files."""
-    return spark.read.option("basePath", folder).parquet(folder).select(
+    return spark.read.schema(READ_SCHEMA).option("basePath", folder).parquet(folder).select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), F.col("shard").cast("string").alias("shard"), "shard_bytes")

@@ -26,10 +26,14 @@ def test_shards_fit_and_hold_every_document_once(spark, corpus, tmp_path):
 
 
 def test_shards_of_unusual_documents(spark, unusual, tmp_path):
-    sharding.write_shards(unusual, str(tmp_path / "shards"), 1_000)
-    if unusual.count():
-        rows = sharding.read_shards(spark, str(tmp_path / "shards")).collect()
-        assert len(rows) == unusual.count() and len({r.shard for r in rows if r.doc_id == 1}) == 1
+    named = unusual.withColumns({"hash": F.lit("h"), "entry": F.lit("e")})
+    sharding.write_shards(named, str(tmp_path / "shards"), 1_000)
+    rows = sharding.read_shards(spark, str(tmp_path / "shards")).collect()
+    assert len(rows) == unusual.count()
+    if rows:
+        assert len({r.shard for r in rows if r.doc_id == 1}) == 1
+        stored = spark.read.parquet(str(tmp_path / "shards"))
+        assert {(r.hash, r.entry) for r in stored.collect()} == {("h", "e")} and {"toxic", "score"} <= set(stored.columns)
 
 
 def fill(total, rooms, weights):
@@ -69,8 +73,11 @@ def test_mixture_meets_its_budgets(corpus):
 
 
 def test_mixture_of_unusual_documents(unusual):
-    rows = mixing.mix(unusual, ["lang", "source"], share=1.0).collect()
-    assert len(rows) == unusual.count() and all(r.copies == 1 for r in rows)
+    named = unusual.withColumns({c: F.lit(c) for c in ("rest", "end", "passes", "level_0", "range", "place", "given")})
+    mixed = mixing.mix(named, ["lang", "source"], share=1.0)
+    rows = mixed.collect()
+    assert len(rows) == unusual.count() and all(r.copies == 1 and r.rest == "rest" and r.level_0 == "level_0" for r in rows)
+    assert mixed.columns == [c for c in named.columns if c.lower() not in ("n_tokens", "copies")] + ["n_tokens", "copies"]
 
 
 def test_fingerprints_of_edited_documents(corpus, odd_documents):
