@@ -17,11 +17,12 @@ from churnscope.llm.hilbert import hilbert_keys
 CURVES = 4
 #: Directions that vectors are projected to, and bits of a curve's grid in each.
 DIRECTIONS, BITS = 4, 12
-#: Share of all vectors, before and after a query along each curve, that is searched at least. Vectors without
-#: clusters need this much for a recall of 0.9; clustered ones do with far less.
-WINDOW = 0.2
-#: Vectors in a block of a curve, about. Each query has k hits from every block it visits, so larger blocks leave fewer to merge.
-BLOCK_ROWS = 16_384
+#: Vectors in a block of a curve, about, and blocks before and after its own that a query visits.
+BLOCK_ROWS, REACH = 2_048, 1
+#: Vectors in a block of an exact search, about. Each query has k hits from every block, so larger blocks leave fewer to merge.
+EXACT_BLOCK_ROWS = 16_384
+#: Queries that are also searched exactly to measure the recall.
+RECALL_QUERIES = 256
 #: Numbers in the query vectors that one search holds at most, about. More queries are dealt into parts, and each part searches a copy of the block.
 QUERY_VALUES = 8_000_000
 
@@ -53,7 +54,7 @@ def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
         yield int(length), batch.filter(pa.array(lengths == length))
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 20, window: float = WINDOW) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0.9) -> DataFrame:
     """The ``k`` vectors of largest inner product found for each query row, the query's own row left out.
 
     Needs ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` (from
@@ -62,27 +63,45 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, window: float = W
     rows without vec_id take no part, and vectors only meet others of their
     length.
 
-    Every vector is put in a block of each curve by ranges of its key, and a
-    query visits the blocks around its own place. Queries are dealt into
-    parts by vec_id, so what one search holds does not grow with the table,
-    even if all queries visit the same block. Of equal vectors only the
-    ``k + 1`` smallest ids can be among a query's nearest, so others are left
-    out before the search, however many copies there are.
+    A query visits a fixed number of blocks around its place on each curve,
+    so its work doesn't grow with the table. How well that does depends on
+    the vectors: clustered ones have their neighbours close by on some curve,
+    while those spread evenly in many dimensions don't. So a sample of
+    queries is also searched exactly. If the curves found less than
+    ``recall`` of its true neighbours, all queries are compared with all
+    vectors, block by block; ``recall=0`` rules that out and ``recall=1``
+    nearly always asks for it. Of equal vectors only the ``k + 1`` smallest ids can be
+    among a query's nearest, so others are left out before the search.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", F.size("embedding").alias("length"), is_query.alias("asks")).filter(
         usable("embedding") & F.col("vec_id").isNotNull())
     of_copies = Window.partitionBy("embedding").orderBy("vec_id")
     found = rows.withColumn("copy", F.row_number().over(of_copies)).filter(F.col("copy") <= k + 1).drop("copy", "asks").checkpoint()
+    queries = rows.filter("asks").drop("asks")
+    near = _search(found, queries, k, BLOCK_ROWS, CURVES, REACH).checkpoint()
+    if recall <= 0:
+        return near
+    sample = queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(RECALL_QUERIES).checkpoint()
+    true = _search(found, sample, k, EXACT_BLOCK_ROWS, 1, None).select("query_id", "vec_id").withColumn("true", F.lit(1))
+    known = true.join(near.select("query_id", "vec_id", F.lit(1).alias("near")), ["query_id", "vec_id"], "left").agg(F.sum("near"), F.sum("true")).first()
+    return near if (known[0] or 0) >= recall * (known[1] or 0) else _search(found, queries, k, EXACT_BLOCK_ROWS, 1, None)
 
+
+def _search(found: DataFrame, queries: DataFrame, k: int, block_rows: int, curves: int, reach: int | None) -> DataFrame:
+    """Compare each query with the blocks up to ``reach`` from its own on each curve, or with all, and keep its best hits.
+
+    Queries are dealt into parts by vec_id, so what one search holds does not
+    grow with the table, even if all queries visit the same block.
+    """
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for length, part in _by_length(batch):
-                for curve in range(CURVES):
+                for curve in range(curves):
                     keys = _curve_keys(_matrix(part.column("embedding"), length), curve)
                     yield pa.RecordBatch.from_arrays([part.column("length"), pa.array([curve] * len(keys), pa.int32()), pa.array(keys)], ["length", "curve", "key"])
 
-    blocks = {r.length: max(1, round(r.n / BLOCK_ROWS)) for r in found.groupBy("length").agg(F.count("*").alias("n")).collect()}
-    asked = rows.filter("asks").groupBy("length").agg(F.count("*").alias("n")).collect()
+    blocks = {r.length: max(1, round(r.n / block_rows)) for r in found.groupBy("length").agg(F.count("*").alias("n")).collect()}
+    asked = queries.groupBy("length").agg(F.count("*").alias("n")).collect()
     parts = {r.length: math.ceil(r.n * r.length / QUERY_VALUES) for r in asked}
     most = max(blocks.values(), default=1)
     shares = [i / most for i in range(1, most)]
@@ -95,12 +114,12 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, window: float = W
             for batch in batches:
                 for length, alike in _by_length(batch):
                     vectors = _matrix(alike.column("embedding"), length)
-                    reach = int(np.ceil(window * blocks[length]))
+                    far = blocks[length] if reach is None else reach
                     mixed = np.asarray(alike.column("vec_id")).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
                     dealt_to = [(mixed % np.uint64(parts[length])).astype(np.int32)] if asking else [np.full(len(mixed), i, np.int32) for i in range(parts.get(length, 0))]
-                    for curve in range(CURVES if blocks[length] > 1 else 1):
+                    for curve in range(curves if blocks[length] > 1 else 1):
                         own = np.searchsorted(cuts.get((length, curve), np.empty(0)), _curve_keys(vectors, curve), side="right")
-                        for step, part in product(range(-reach, reach + 1) if asking else (0,), dealt_to):
+                        for step, part in product(range(-far, far + 1) if asking else (0,), dealt_to):
                             block = own + step
                             inside = (block >= 0) & (block < blocks[length])
                             kept = alike.filter(pa.array(inside))
@@ -131,7 +150,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, window: float = W
                 out[2].append(exact[best])
         return pa.table({name: np.concatenate(parts) for name, parts in zip(("query_id", "vec_id", "score"), out)})
 
-    both = found.mapInArrow(deal(False), schema).union(rows.filter("asks").drop("asks").mapInArrow(deal(True), schema))
+    both = found.mapInArrow(deal(False), schema).union(queries.mapInArrow(deal(True), schema))
     hits = both.groupBy("length", "curve", "block", "part").applyInArrow(search, "query_id long, vec_id long, score double").distinct()
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return hits.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -133,6 +133,7 @@ def test_curve_visits_neighbouring_cells():
 
 def test_nearest_vectors_against_brute_force(spark, sf001, monkeypatch):
     monkeypatch.setattr(vector_search, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(vector_search, "EXACT_BLOCK_ROWS", 50)
     vectors = spark.read.parquet(f"{sf001}/embeddings.parquet").select("vec_id", "embedding")
     copies = vectors.filter("vec_id = 7").crossJoin(spark.range(10_000, 10_060)).select("id", "embedding")
     odd = spark.createDataFrame([(20_000, None), (20_020, [0.0] * 64), (20_040, [float("nan")] * 64), (20_060, [None] * 64), (20_080, []), (20_100, [float("inf")] * 64), (20_120, [1.0, 2.0]), (20_140, [2.0, 1.0])], "vec_id long, embedding array<float>")
@@ -156,6 +157,7 @@ def test_nearest_vectors_against_brute_force(spark, sf001, monkeypatch):
 def test_searches_hold_few_queries_however_many_there_are(spark, sf001, monkeypatch):
     vectors = spark.read.parquet(f"{sf001}/embeddings.parquet").select("vec_id", "embedding")
     monkeypatch.setattr(vector_search, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(vector_search, "EXACT_BLOCK_ROWS", 50)
     expected = sorted(map(tuple, vector_search.nearest(vectors, F.lit(True)).collect()))
     matrix = vector_search._matrix
 
@@ -173,6 +175,22 @@ def test_searches_hold_few_queries_however_many_there_are(spark, sf001, monkeypa
     assert found == expected and len({r[0] for r in found}) == vectors.count()
 
 
+def test_curves_find_clustered_vectors_in_few_blocks(spark, monkeypatch):
+    """Made-up clusters of 30 vectors: the curves alone must do, with three of 60 blocks on each."""
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 50)
+    draw = np.random.default_rng(4)
+    centres = draw.normal(size=(100, 32))
+    points = {i: centres[i % 100] / np.linalg.norm(centres[i % 100]) + draw.normal(size=32) * 0.01 for i in range(3_000)}
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in points.items()], "vec_id long, embedding array<double>")
+    matrix, hits = np.array(list(points.values())), 0
+    found = vector_search.nearest(table, F.col("vec_id") % 20 == 0, recall=0).collect()
+    for query in range(0, 3_000, 20):
+        scores = matrix @ matrix[query]
+        scores[query] = -np.inf
+        hits += len(set(np.argsort(-scores)[:20]) & {r.vec_id for r in found if r.query_id == query})
+    assert hits >= 0.9 * 20 * 150
+
+
 def test_form_counts_words(spark):
     rows = spark.createDataFrame([(" ".join(["w"] * 1_000),), ("short",), (None,)], "text string")
     assert [r.form for r in jobs.with_form(rows).collect()] == ["long", "short", "short"]
