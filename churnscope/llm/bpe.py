@@ -24,6 +24,30 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 MAX_STATES = 200_000
 
 
+@lru_cache(maxsize=1)
+def public_classes() -> tuple[str, frozenset[str]]:
+    """The split pattern with letters, numbers and white space spelled out as tiktoken knows them, and what ``regex`` judges otherwise.
+
+    The two libraries follow different versions of Unicode. A tiktoken
+    encoding whose pattern is one class and whose tokens are single bytes
+    gives back exactly the members of that class.
+    """
+    import tiktoken
+
+    signs = "".join(chr(i) for i in range(0x110000) if not 0xD800 <= i < 0xE000)
+    pattern, differing = PATTERN.replace(r"\S", r"[^\s]"), set()
+    for name in (r"\p{L}", r"\p{N}", r"\s"):
+        encoding = tiktoken.Encoding("class", pat_str=name, mergeable_ranks={bytes([i]): i for i in range(256)}, special_tokens={})
+        members = bytes(encoding.encode_ordinary(signs)).decode()
+        differing |= set(members) ^ set(regex.findall(name, signs))
+        codes = np.array([ord(c) for c in members])
+        ends = np.flatnonzero(np.diff(codes) != 1)
+        ranges = "".join(f"\\U{codes[a]:08x}-\\U{codes[b]:08x}" for a, b in zip([0, *(ends + 1)], [*ends, len(codes) - 1]))
+        # Inside a negated set the ranges stand as they are, elsewhere they need a set of their own.
+        pattern = regex.sub(r"\[\^[^]]*\]|" + regex.escape(name), lambda m: m[0].replace(name, ranges) if m[0][0] == "[" else f"[{ranges}]", pattern)
+    return pattern, frozenset(differing)
+
+
 class BytePairTransducer:
     """Turns bytes into the tokens that merging by rank would give, in one pass.
 
@@ -124,10 +148,14 @@ class ByteBpe:
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self.id_of = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
         self.pieces = regex.compile(PATTERN)
+        pattern, self.differing = public_classes()
+        # Slow, as its sets have many ranges, and only needed for signs that the libraries judge differently.
+        self.exact_pieces = regex.compile(pattern)
         self.encode = ChunkEncoder(self._encode)
 
     def _encode(self, text: str) -> bytes:
-        return b"".join([self.id_of[t] for piece in self.pieces.findall(text) for t in self.transducer.tokens(piece.encode())])
+        pieces = self.pieces if text.isascii() or self.differing.isdisjoint(text) else self.exact_pieces
+        return b"".join([self.id_of[t] for piece in pieces.findall(text) for t in self.transducer.tokens(piece.encode())])
 
     def decode(self, ids: Iterable[int], tokens_at_once: int = 65_536) -> Iterator[str]:
         """Text of a stream of ids, piece by piece.

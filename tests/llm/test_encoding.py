@@ -39,6 +39,13 @@ def test_transducer_equals_reference_on_random_text(reference):
         assert "".join(encoder.decode(np.frombuffer(ids, "<u4").tolist(), tokens_at_once=3)) == text
 
 
+def test_every_code_point_is_split_like_the_library(reference):
+    signs, encoder = [chr(i) for i in range(0x110000) if not 0xD800 <= i < 0xE000], bpe.load(bpe.rank_file())
+    for start in range(0, len(signs), 500):
+        text = " ".join(f"a{c}1{c}{c}.{c} " for c in signs[start:start + 500])
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == reference.encode_ordinary(text)
+
+
 def test_memo_starts_afresh(reference, monkeypatch):
     monkeypatch.setattr("churnscope.llm.chunks.MEMO_CHARS", 50)
     monkeypatch.setattr(bpe, "MAX_STATES", 20)
