@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 __all__ = [
     "col_of", "email_domain", "month_start",
-    "safe_ratio", "round_ratio", "exact_mean",
+    "round_ratio", "exact_mean",
     "clamp_scaled", "map_values", "order_position",
     "ntz_micros", "ntz_from_micros",
 ]
@@ -51,13 +51,6 @@ def month_start(d: Column | str) -> Column:
     return F.trunc(F.to_date(col_of(d)), "month")
 
 
-def safe_ratio(num: Column | str, den: Column | str, scale: float = 1) -> Column:
-    """``num / den * scale`` as a double, NULL when ``den`` is 0 or NULL."""
-    n = col_of(num).cast("double")
-    d = col_of(den).cast("double")
-    return F.try_divide(n * F.lit(float(scale)), F.nullif(d, F.lit(0.0)))
-
-
 def round_ratio(num: Column | str, den: Column | str, digits: int, mode: str = "half_up",
                 scale: int = 1, as_double: bool = False) -> Column:
     """Exactly rounded ``num * scale / den`` for integral ``num`` and ``den``.

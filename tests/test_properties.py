@@ -88,14 +88,12 @@ def test_round_ratio_matches_exact_rational_rounding(spark):
 
 
 def test_scalar_helpers_on_odd_values(spark):
-    from churnscope.functions.scalar import clamp_scaled, email_domain, map_values, safe_ratio
+    from churnscope.functions.scalar import clamp_scaled, email_domain, map_values
     # made-up emails and values for the test
-    rows = [("a@B.Example", "US", Decimal("100.00"), 1, 0), ("no-at-sign", "us", None, 3, 4),
-            ("x@y@z", None, Decimal("5000.00"), 0, 2), (None, "UK", Decimal("-5.00"), 5, None)]
-    df = spark.createDataFrame(rows, "email string, country string, ltv decimal(12,2), n int, d int")
+    rows = [("a@B.Example", "US", Decimal("100.00")), ("no-at-sign", "us", None), ("x@y@z", None, Decimal("5000.00")), (None, "UK", Decimal("-5.00"))]
+    df = spark.createDataFrame(rows, "email string, country string, ltv decimal(12,2)")
     got = df.select(email_domain("email").alias("dom"), map_values("country", {"US": "USA", "UK": "GBR"}).alias("iso"),
-                    clamp_scaled("ltv").alias("w"), safe_ratio("n", "d", 100).alias("r")).collect()
+                    clamp_scaled("ltv").alias("w")).collect()
     assert [r.dom for r in got] == ["b.example", "", "y", None]
     assert [r.iso for r in got] == ["USA", None, None, "GBR"]
     assert [r.w for r in got] == [8, None, 30, 8]
-    assert [r.r for r in got] == [None, 75.0, 0.0, None]
