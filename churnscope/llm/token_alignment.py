@@ -5,18 +5,21 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import accumulate, count
+from itertools import accumulate, chain, count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnscope.llm.chunks import JOINED_SPACE, Memo
 from churnscope.llm.token_store import load_encoder
 from churnscope.operators.common import bounded_broadcast
 
 #: Documents that are encoded together.
 TOGETHER = 200
+#: Characters of words whose alignment a task remembers; each word takes some 700 bytes.
+MEMO_CHARS = 1_000_000
 
 
 @lru_cache(maxsize=2)
@@ -75,6 +78,48 @@ def group_tokens(a: list[int], b: list[int], a_lengths: Sequence[int], b_lengths
     return groups, Counter(links) + wide
 
 
+class Aligner:
+    """Aligns texts word by word, and each word only when it is new.
+
+    Both tokenizers end a token before a space that follows something else,
+    so a text's groups are those of its words. Texts with joined or outer
+    spaces are aligned whole.
+    """
+
+    def __init__(self, bytes_file: str, pieces_file: str):
+        encoder, width = load_encoder(bytes_file)
+        self.encode, self.kind, self.a_lengths = encoder.encode, f"<u{width}", _byte_lengths(bytes_file)
+        self.pieces, self.b_bytes = _pieces(pieces_file)
+        self.words = Memo(self.align, MEMO_CHARS)
+        self.by_word = not any(b" " in piece.lstrip(b" ") for piece in self.b_bytes)
+
+    def align(self, text: str) -> tuple[int, int, int, str, list[int], list[int]] | None:
+        """Tokens of both, groups, their ids and the linked pairs; None if a tokenizer doesn't give the text back."""
+        whole = f" {text}".encode()
+        a, b = np.frombuffer(self.encode(f" {text}"), self.kind).tolist(), self.pieces.encode(text)
+        a_lengths = [self.a_lengths[i] for i in a]
+        if b"".join([self.b_bytes[i] for i in b]) != whole or sum(a_lengths) != len(whole):
+            return None
+        groups, links = group_tokens(a, b, a_lengths, [len(self.b_bytes[i]) for i in b])
+        return len(a), len(b), len(groups), ";".join(groups), [x << 32 | y for x, y in links], list(links.values())
+
+    def __call__(self, text: str) -> tuple[int, int, int, str, list[int], list[int]]:
+        nothing = 0, 0, 0, "", [], []
+        if not text:
+            return nothing
+        spaced = f" {text}"
+        if not self.by_word or "  " in spaced or text[-1] == " " or JOINED_SPACE.search(spaced):
+            return self.align(text) or nothing
+        found = list(map(self.words.__getitem__, text.split(" ")))
+        if None in found:
+            return nothing
+        a, b, sizes, groups, pairs, times = zip(*found)
+        links: dict[int, int] = {}
+        for pair, n in zip(chain.from_iterable(pairs), chain.from_iterable(times)):
+            links[pair] = links.get(pair, 0) + n
+        return sum(a), sum(b), sum(sizes), ";".join(groups), list(links), list(links.values())
+
+
 def align_documents(documents: DataFrame, bytes_file: str, pieces_file: str) -> DataFrame:
     """Encode whole texts with a byte-level and a sentencepiece tokenizer and align the tokens.
 
@@ -87,22 +132,12 @@ def align_documents(documents: DataFrame, bytes_file: str, pieces_file: str) ->
     or that a tokenizer doesn't give back byte by byte, has no tokens.
     """
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (encode, width), a_lengths = load_encoder(bytes_file), _byte_lengths(bytes_file)
-        pieces, b_bytes = _pieces(pieces_file)
-        b_lengths = list(map(len, b_bytes))
+        aligner = Aligner(bytes_file, pieces_file)
+        types = [pa.int64()] * 3 + [pa.string(), pa.list_(pa.int64()), pa.list_(pa.int64())]
         for batch in batches:
             for start in range(0, batch.num_rows, TOGETHER):
                 part = batch.slice(start, TOGETHER)
-                texts, rows = [t or "" for t in part.column("text").to_pylist()], []
-                for text, b in zip(texts, pieces.encode(texts, num_threads=1)):
-                    a = np.frombuffer(encode(f" {text}"), f"<u{width}").tolist() if text else []
-                    whole = f" {text}".encode()
-                    if not text or b"".join(map(b_bytes.__getitem__, b)) != whole or sum(map(a_lengths.__getitem__, a)) != len(whole):
-                        rows.append((0, 0, 0, "", [], []))
-                        continue
-                    groups, links = group_tokens(a, b, list(map(a_lengths.__getitem__, a)), list(map(b_lengths.__getitem__, b)))
-                    rows.append((len(a), len(b), len(groups), ";".join(groups), [x << 32 | y for x, y in links], list(links.values())))
-                types = [pa.int64()] * 3 + [pa.string(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+                rows = [aligner(text or "") for text in part.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), *(pa.array(c, t) for c, t in zip(zip(*rows), types))],
                                                  ["doc_id", "n_a", "n_b", "n_groups", "groups", "pairs", "times"])
 
