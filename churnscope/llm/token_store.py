@@ -6,6 +6,8 @@ starts. A minimal perfect hash (``seeds``, ``slots``) leads from a document
 key to its place without storing keys in the index: a slot holds a 32-bit
 fingerprint of its key, so a key that was never stored is recognised but for
 a chance of 2^-32. ``keys`` lists the stored keys in order for full reads.
+``before`` counts the ids that the same task stored earlier, so offsets in the
+whole store only need one total per writing task.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ import os
 import re
 import uuid
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -40,8 +42,8 @@ LATIN_TEXT = re.compile(rf"[\0-\x7f{LATIN}]*")
 #: The byte-level split pattern for such texts.
 LATIN_PIECE = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LATIN}]+| ?[0-9]+| ?[^\s{LATIN}0-9]+|\s+(?!\S)|\s+", re.ASCII)
 
-SHARD_SCHEMA = ("partition int, shard int, n_ids long, width int, payload binary, bounds binary, "
-                "seeds binary, slots binary, keys array<long>")
+SHARD_SCHEMA = ("partition int, shard int, before long, n_ids long, width int, first_key long, last_key long, "
+                "payload binary, bounds binary, seeds binary, slots binary, keys array<long>")
 
 
 def _mixed(key: int, seed: int) -> int:
@@ -117,14 +119,16 @@ class Shard:
         return None if place is None else self.at(place)[1]
 
 
-def pack_shard(partition: int, shard: int, keys: list[int | None], encoded: list[bytes], width: int) -> dict:
+def pack_shard(keys: list[int | None], encoded: list[bytes], width: int) -> dict:
+    """One row of a store but for its place among the others; keys come in ascending order, None first."""
     places: dict[int, int] = {}
     for place, key in enumerate(keys):
         if key is not None:
             places.setdefault(key, place)
     index = KeyIndex.build(places)
     bounds = np.cumsum([0, *(len(ids) // width for ids in encoded)], dtype="<i8")
-    return {"partition": partition, "shard": shard, "n_ids": int(bounds[-1]), "width": width, "payload": b"".join(encoded), "bounds": bounds.tobytes(),
+    return {"n_ids": int(bounds[-1]), "width": width, "first_key": next(iter(places), None), "last_key": keys[-1],
+            "payload": b"".join(encoded), "bounds": bounds.tobytes(),
             "seeds": index.seeds.astype("<i4").tobytes(), "slots": index.slots.astype("<u4").tobytes(), "keys": keys}
 
 
@@ -173,21 +177,28 @@ def write_store(documents: DataFrame, tokenizer: str, folder: str) -> None:
     first and can only be read in full. Documents are range-partitioned by
     key, so every task writes its own shards and a lost task is simply redone.
     """
-    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def filled(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         encode, width = load_encoder(tokenizer)
-        end, partition = END_ID.to_bytes(width, "little"), TaskContext.get().partitionId()
-        keys, encoded, size, shard = [], [], 0, 0
-        schema = pa.schema([("partition", pa.int32()), ("shard", pa.int32()), ("n_ids", pa.int64()), ("width", pa.int32()), *((c, pa.binary()) for c in ("payload", "bounds", "seeds", "slots")), ("keys", pa.list_(pa.int64()))])
+        end, keys, encoded, size = END_ID.to_bytes(width, "little"), [], [], 0
         for batch in batches:
             for key, text in zip(batch.column("doc_id"), batch.column("text")):
                 keys.append(key.as_py())
                 encoded.append(encode(text.as_py() or "") + end)
                 size += len(encoded[-1])
                 if size >= SHARD_BYTES:
-                    yield pa.RecordBatch.from_pylist([pack_shard(partition, shard, keys, encoded, width)], schema)
-                    keys, encoded, size, shard = [], [], 0, shard + 1
+                    yield pack_shard(keys, encoded, width)
+                    keys, encoded, size = [], [], 0
         if keys:
-            yield pa.RecordBatch.from_pylist([pack_shard(partition, shard, keys, encoded, width)], schema)
+            yield pack_shard(keys, encoded, width)
+
+    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        partition, before = TaskContext.get().partitionId(), 0
+        schema = pa.schema([("partition", pa.int32()), ("shard", pa.int32()), ("before", pa.int64()), ("n_ids", pa.int64()), ("width", pa.int32()),
+                            ("first_key", pa.int64()), ("last_key", pa.int64()), *((c, pa.binary()) for c in ("payload", "bounds", "seeds", "slots")),
+                            ("keys", pa.list_(pa.int64()))])
+        for number, shard in enumerate(filled(batches)):
+            yield pa.RecordBatch.from_pylist([{"partition": partition, "shard": number, "before": before, **shard}], schema)
+            before += shard["n_ids"]
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(shards, SHARD_SCHEMA).write.parquet(folder)
@@ -207,18 +218,49 @@ def read_store(spark: SparkSession, folder: str) -> DataFrame:
                 for place, key in enumerate(row["keys"]):
                     if key is not None and key != last[0]:
                         last = (key, shard.index.place(key))
-                        assert last[1] == place, f"the index of key {key} is damaged"
+                        if last[1] != place:
+                            raise ValueError(f"the index of key {key} is damaged")
                     start, ids = shard.at(place)
-                    found.append((key, row["before"] + start, len(ids), zlib.crc32(ids.astype("<u4").tobytes())))
+                    found.append((key, row["earlier"] + row["before"] + start, len(ids), zlib.crc32(ids.astype("<u4").tobytes())))
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
     stored = spark.read.schema(SHARD_SCHEMA).parquet(folder)
-    earlier = Window.orderBy("partition", "shard").rowsBetween(Window.unboundedPreceding, -1)
-    before = stored.select("partition", "shard", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)).alias("before"))
-    return stored.join(F.broadcast(before), ["partition", "shard"]).mapInArrow(
+    # One row per task that wrote the store, so neither the window nor the broadcast grows with its shards.
+    totals = stored.groupBy("partition").agg(F.sum("n_ids").alias("total"))
+    earlier = F.sum("total").over(Window.orderBy("partition")) - F.col("total")
+    return stored.join(F.broadcast(totals.select("partition", earlier.alias("earlier"))), "partition").mapInArrow(
         documents, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
+def look_up(spark: SparkSession, folder: str, keys: Iterable[int]) -> DataFrame:
+    """Token ids (``doc_id``, ``ids`` with the closing id) of the documents with the given keys.
+
+    Keys that were never stored have no row; of documents that share a key,
+    the first is returned. Only shards whose range of keys holds a wanted one
+    are read, and each finds a document without reading through the others.
+    """
+    wanted = np.array(sorted(set(keys)), np.int64)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                shard = Shard(row)
+                here = wanted[np.searchsorted(wanted, row["first_key"]):np.searchsorted(wanted, row["last_key"], "right")].tolist()
+                found = [(key, ids.astype(np.int64)) for key in here if (ids := shard.get(key)) is not None]
+                yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in found], pa.int64()), pa.array([i for _, i in found], pa.list_(pa.int64())),
+                                                  pa.array([row["shard"]] * len(found), pa.int32())], ["doc_id", "ids", "shard"])
+
+    stored = spark.read.schema(SHARD_SCHEMA).parquet(folder).drop("keys")
+    if not len(wanted):
+        stored = stored.limit(0)
+    else:
+        # The outer range reaches the files' statistics; the exact one drops shards between wanted keys.
+        holds = F.exists(F.lit(wanted.tolist()), lambda key: key.between(F.col("first_key"), F.col("last_key")))
+        stored = stored.filter((F.col("last_key") >= int(wanted[0])) & (F.col("first_key") <= int(wanted[-1])) & holds)
+    # Documents that share a key lie side by side, at most across shards of one task.
+    return stored.mapInArrow(find, "doc_id long, ids array<long>, shard int").groupBy("doc_id").agg(F.min_by("ids", "shard").alias("ids"))
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A folder of its own for one run, on the storage that all executors share."""
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"

@@ -76,6 +76,23 @@ def test_store_returns_what_was_encoded(spark, corpus, odd_documents, tmp_path,
             assert [(r.n_tokens, r.ids_crc32) for r in found] == [(len(i), zlib.crc32(packed(i))) for i in ids]
 
 
+def test_documents_are_found_by_key(spark, tmp_path, monkeypatch):
+    """Many small shards, one key on several rows, one row without a key."""
+    monkeypatch.setattr(token_store, "SHARD_BYTES", 200)
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    texts = {i * 7 - 300: f"document {i} " + "word " * (i % 40) for i in range(300)} | {2**62 + 1: "a large key", 5: None}
+    rows = [*texts.items(), *[(2**62 + 1, "a large key")] * 60, (None, "no key")]
+    folder = str(tmp_path / "store")
+    token_store.write_store(spark.createDataFrame(rows, "doc_id long, text string"), TOKENIZER, folder)
+    assert spark.read.parquet(folder).count() > 20
+    starts = sorted((r.start, r.n_tokens) for r in token_store.read_store(spark, folder).collect())
+    assert len(starts) == len(rows) and all(a + n == b for (a, n), (b, _) in zip(starts, starts[1:]))
+    keys = [*list(texts)[::9], 2**62 + 1, 5, 6, -10**9, 2**62]
+    found = {r.doc_id: r.ids for r in token_store.look_up(spark, folder, keys).collect()}
+    assert found == {k: tokenizer.encode(texts[k] or "", add_special_tokens=False).ids + [0] for k in keys if k in texts}
+    assert token_store.look_up(spark, folder, []).count() == 0
+
+
 def test_store_encoder_equals_library_on_random_text():
     tokenizer = Tokenizer.from_file(TOKENIZER)
     tokenizer.encode_special_tokens = True
