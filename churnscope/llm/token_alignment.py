@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
@@ -17,15 +16,19 @@ from churnscope.operators.common import bounded_broadcast
 
 #: Documents that are encoded together.
 TOGETHER = 200
+#: Pairs of ids whose texts a task remembers.
+NAMED_PAIRS = 200_000
+#: Stands for groups that are more than one pair of ids.
+NO_PAIR = -1
 
 
 @lru_cache(maxsize=2)
-def _byte_lengths(path: str) -> list[int]:
+def _byte_lengths(path: str) -> np.ndarray:
     """Bytes that each id of a byte-level ``tokenizers`` file stands for: one for each sign of its entry."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    return [len(tokenizer.id_to_token(i) or "") for i in range(tokenizer.get_vocab_size())]
+    return np.array([len(tokenizer.id_to_token(i) or "") for i in range(tokenizer.get_vocab_size())])
 
 
 @lru_cache(maxsize=2)
@@ -38,41 +41,64 @@ def _pieces(path: str) -> tuple[object, list[bytes]]:
     return encoder, [bytes([int(p[3:5], 16)]) if encoder.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
 
 
-def slices(a_lengths: Sequence[int], b_lengths: Sequence[int]) -> tuple[list[int], list[int]]:
+class PairNames(dict):
+    """Texts (``a|b``) of pairs of ids (a * 2^32 + b); all are forgotten once there are ``NAMED_PAIRS``."""
+
+    def __missing__(self, pair: int) -> str:
+        if len(self) >= NAMED_PAIRS:
+            self.clear()
+        name = self[pair] = f"{pair >> 32}|{pair & 0xFFFFFFFF}"
+        return name
+
+
+def slices(a_lengths: np.ndarray, b_lengths: np.ndarray) -> tuple[list[int], list[int]]:
     """Cut two lists of tokens that cover the same bytes wherever tokens of both end.
 
     Takes the tokens' lengths and returns, for either list, the index after
     the last token of each group.
     """
-    a_ends, b_ends = (dict(zip(accumulate(lengths), count(1))) for lengths in (a_lengths, b_lengths))
-    common = sorted(a_ends.keys() & b_ends.keys())
+    a_ends, b_ends = (dict(zip(np.cumsum(lengths).tolist(), range(1, len(lengths) + 1))) for lengths in (a_lengths, b_lengths))
+    common = sorted(filter(b_ends.__contains__, a_ends))
     return list(map(a_ends.__getitem__, common)), list(map(b_ends.__getitem__, common))
 
 
-def group_tokens(a: list[int], b: list[int], a_lengths: Sequence[int], b_lengths: Sequence[int]) -> tuple[list[str], Counter]:
-    """The groups of two aligned id lists as texts (``a1,a2|b1``), and how often each pair of ids is linked.
+def _group_name(a_ids: Sequence[int], b_ids: Sequence[int]) -> str:
+    return f"{','.join(map(str, a_ids))}|{','.join(map(str, b_ids))}"
+
+
+@lru_cache(maxsize=NAMED_PAIRS)
+def _small_group(a_ids: tuple[int, ...], b_ids: tuple[int, ...]) -> tuple[str, list[int]]:
+    """Text and linked pairs of a group, remembered because most groups come again and again."""
+    return _group_name(a_ids, b_ids), [x << 32 | y for x in a_ids for y in b_ids]
+
+
+def group_tokens(a: np.ndarray, b: np.ndarray, a_lengths: np.ndarray, b_lengths: np.ndarray, names: PairNames) -> tuple[list[str], Counter]:
+    """The groups of two aligned id lists as texts (``a1,a2|b1``), and how often each pair of ids (a * 2^32 + b) is linked.
 
-    All tokens of a group are linked with each other. In groups of many
-    tokens, equal ids are counted first, so that only different ones are paired.
+    All tokens of a group are linked with each other. Most groups hold one
+    token of each side and are handled together. In groups of many tokens,
+    equal ids are counted first, so that only different ones are paired.
     """
-    groups, links, wide = [], [], Counter()
-    i = j = 0
-    for i_end, j_end in zip(*slices(a_lengths, b_lengths)):
-        if i_end - i == 1 == j_end - j:
-            links.append((a[i], b[j]))
-            groups.append(f"{a[i]}|{b[j]}")
+    ends = np.array(slices(a_lengths, b_lengths))
+    starts = np.concatenate([[[0], [0]], ends[:, :-1]], axis=1)
+    mixed = np.flatnonzero((ends - starts != 1).any(axis=0))
+    pairs = (a[starts[0]] << 32) | b[starts[1]]
+    pairs[mixed] = NO_PAIR
+    pairs = pairs.tolist()
+    counts, links = Counter(pairs), []
+    counts.pop(NO_PAIR, None)
+    groups, a_ids, b_ids = list(map(names.__getitem__, pairs)), a.tolist(), b.tolist()
+    for group, i, j, i_end, j_end in zip(mixed.tolist(), *starts[:, mixed].tolist(), *ends[:, mixed].tolist()):
+        if (i_end - i) * (j_end - j) <= 64:
+            groups[group], linked = _small_group(tuple(a_ids[i:i_end]), tuple(b_ids[j:j_end]))
+            links += linked
         else:
-            a_ids, b_ids = a[i:i_end], b[j:j_end]
-            groups.append(f"{','.join(map(str, a_ids))}|{','.join(map(str, b_ids))}")
-            if len(a_ids) * len(b_ids) <= 64:
-                links += [(x, y) for x in a_ids for y in b_ids]
-            else:
-                b_counts = Counter(b_ids)
-                for x, n in Counter(a_ids).items():
-                    for y, m in b_counts.items():
-                        wide[x, y] += n * m
-        i, j = i_end, j_end
-    return groups, Counter(links) + wide
+            groups[group], b_counts = _group_name(a_ids[i:i_end], b_ids[j:j_end]), Counter(b_ids[j:j_end])
+            for x, n in Counter(a_ids[i:i_end]).items():
+                for y, m in b_counts.items():
+                    counts[x << 32 | y] += n * m
+    counts.update(links)
+    return groups, counts
 
 
 def align_documents(documents: DataFrame, bytes_file: str, pieces_file: str) -> DataFrame:
@@ -89,19 +115,20 @@ def align_documents(documents: DataFrame, bytes_file: str, pieces_file: str) ->
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (encode, width), a_lengths = load_encoder(bytes_file), _byte_lengths(bytes_file)
         pieces, b_bytes = _pieces(pieces_file)
-        b_lengths = list(map(len, b_bytes))
+        b_lengths, names = np.array(list(map(len, b_bytes))), PairNames()
         for batch in batches:
             for start in range(0, batch.num_rows, TOGETHER):
                 part = batch.slice(start, TOGETHER)
                 texts, rows = [t or "" for t in part.column("text").to_pylist()], []
                 for text, b in zip(texts, pieces.encode(texts, num_threads=1)):
-                    a = np.frombuffer(encode(f" {text}"), f"<u{width}").tolist() if text else []
-                    whole = f" {text}".encode()
-                    if not text or b"".join(map(b_bytes.__getitem__, b)) != whole or sum(map(a_lengths.__getitem__, a)) != len(whole):
+                    whole = f" {text}"
+                    a = np.frombuffer(encode(whole) if text else b"", f"<u{width}").astype(np.int64)
+                    if not text or b"".join(map(b_bytes.__getitem__, b)) != whole.encode() or a_lengths[a].sum() != len(whole.encode()):
                         rows.append((0, 0, 0, "", [], []))
                         continue
-                    groups, links = group_tokens(a, b, list(map(a_lengths.__getitem__, a)), list(map(b_lengths.__getitem__, b)))
-                    rows.append((len(a), len(b), len(groups), ";".join(groups), [x << 32 | y for x, y in links], list(links.values())))
+                    b = np.array(b, np.int64)
+                    groups, links = group_tokens(a, b, a_lengths[a], b_lengths[b], names)
+                    rows.append((len(a), len(b), len(groups), ";".join(groups), list(links), list(links.values())))
                 types = [pa.int64()] * 3 + [pa.string(), pa.list_(pa.int64()), pa.list_(pa.int64())]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), *(pa.array(c, t) for c, t in zip(zip(*rows), types))],
                                                  ["doc_id", "n_a", "n_b", "n_groups", "groups", "pairs", "times"])
