@@ -2,12 +2,14 @@
 
 New rows are appended to a store that is partitioned by month. A second
 stream follows that store: each of its batches computes the report anew
-for the days that got rows, and only for those. A row
+for the days (or accounts) that got rows, and only for those. A row
 therefore counts in its own day however late it comes, one with a
 date far in the future harms no other, and copies, which share their day,
 are recognised without keeping ids in memory. Both streams have checkpoints
 under ``state``: a later call with the same ``state`` reads only files that
-are new, and a batch repeated after a failure counts once.
+are new. Results are appended with the number of their batch, and the newest
+batch that holds a day or account speaks for it. A batch repeated after a
+failure appends the same rows again, which does no harm.
 """
 
 from __future__ import annotations
@@ -21,10 +23,11 @@ from pyspark.sql import types as T
 from churnscope.functions.scalar import month_start, round_ratio
 from churnscope.plans import engagement
 from churnscope.sources import schemas
-from churnscope.streaming.changelog import ChangeLog
+from churnscope.sources.store import _fs
 from churnscope.streaming.source import read_stream
 
 MONTH = "stored_month"
+BATCH = "batch_number"
 
 
 def _store_arrivals(spark: SparkSession, source: str, schema: T.StructType, time: str, state: str,
@@ -38,29 +41,41 @@ def _store_arrivals(spark: SparkSession, source: str, schema: T.StructType, time
     return f"{state}/rows"
 
 
+def _follow(spark: SparkSession, folder: str, schema: T.StructType, state: str,
+            changed: Callable[[DataFrame, DataFrame], DataFrame], report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Append ``report`` of the ``changed`` part of all stored rows for every new batch; return all rows appended so far."""
+    stored = T.StructType([*schema.fields, T.StructField(MONTH, T.DateType())])
+    results = f"{state}/results"
+
+    def update(batch: DataFrame, number: int) -> None:
+        rows = changed(batch, batch.sparkSession.read.schema(stored).parquet(folder))
+        report(rows).withColumn(BATCH, F.lit(number).cast("long")).write.mode("append").parquet(results)
+
+    (spark.readStream.schema(stored).parquet(folder).writeStream.foreachBatch(update)
+     .option("checkpointLocation", f"{state}/followed").trigger(availableNow=True).start().awaitTermination())
+    empty = report(spark.createDataFrame([], stored)).withColumn(BATCH, F.lit(0).cast("long"))
+    fs, path = _fs(spark, results)
+    return spark.read.schema(empty.schema).parquet(results) if fs.exists(path) else empty
+
+
 def _by_changed_day(spark: SparkSession, source: str, schema: T.StructType, time: str, state: str,
                     files_per_batch: int | None, report: Callable[[DataFrame], DataFrame], keys: Sequence[str]) -> DataFrame:
     """Rows of ``report``, whose groups never span days, after computing it anew for every day with new rows."""
-    folder = _store_arrivals(spark, source, schema, time, state, files_per_batch)
-    stored = T.StructType([*schema.fields, T.StructField(MONTH, T.DateType())])
-    log = ChangeLog(spark, f"{state}/changes")
-
-    def update(batch: DataFrame, batch_id: int) -> None:
+    def changed(batch: DataFrame, rows: DataFrame) -> DataFrame:
         # Calendar days only, so the list stays short.
         found = {r[0] for r in batch.select(F.to_date(time)).distinct().collect()}
-        rows = batch.sparkSession.read.schema(stored).parquet(folder)
-        changed = F.col(time).isNull() if None in found else F.lit(False)
+        wanted = F.col(time).isNull() if None in found else F.lit(False)
         if days := sorted(found - {None}):
             # Months prune folders and the time span prunes files; the days decide.
-            changed |= (F.col(MONTH).isin({d.replace(day=1) for d in days}) & F.to_date(time).isin(days)
-                        & F.col(time).between(F.lit(days[0]).cast("timestamp_ntz"), F.date_add(F.lit(days[-1]), 1).cast("timestamp_ntz")))
-        log.append(report(rows.filter(changed)), batch_id)
+            wanted |= (F.col(MONTH).isin({d.replace(day=1) for d in days}) & F.to_date(time).isin(days)
+                       & F.col(time).between(F.lit(days[0]).cast("timestamp_ntz"), F.date_add(F.lit(days[-1]), 1).cast("timestamp_ntz")))
+        return rows.filter(wanted)
 
-    (spark.readStream.schema(stored).parquet(folder).writeStream.foreachBatch(update)
-     .option("checkpointLocation", f"{state}/updates").trigger(availableNow=True).start().awaitTermination())
-    result = report(spark.createDataFrame([], stored)).schema
-    log.compact(result, keys)
-    return log.current(result, keys)
+    folder = _store_arrivals(spark, source, schema, time, state, files_per_batch)
+    results = _follow(spark, folder, schema, state, changed, report)
+    values = [c for c in results.columns if c not in (*keys, BATCH)]
+    newest = results.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("newest"))
+    return newest.select(*(F.col(f"newest.{c}").alias(c) if c in values else c for c in results.columns if c != BATCH))
 
 
 def session_partials(sessions: DataFrame) -> DataFrame:
@@ -110,8 +125,13 @@ def streaming_event_sessions(spark: SparkSession, source: str, state: str,
                              files_per_batch: int | None = None, gap_minutes: int = 30) -> DataFrame:
     """Activity sessions over an event stream, equal to the batch sessions of all events so far.
 
-    Sessions are cut over all stored events, so an event arriving late
-    merges or splits sessions exactly as its timestamp requires.
+    Each batch cuts the sessions of the accounts it has events of anew, over
+    all their stored events, so an event arriving late merges or splits
+    sessions exactly as its timestamp requires. Other accounts keep theirs.
     """
     folder = _store_arrivals(spark, source, schemas.PRODUCT_EVENTS, "timestamp", state, files_per_batch)
-    return engagement.event_sessions(spark.read.schema(schemas.PRODUCT_EVENTS).parquet(folder), gap_minutes)
+    results = _follow(spark, folder, schemas.PRODUCT_EVENTS, state,
+                      lambda batch, rows: rows.join(batch.select("customer_id").distinct(), "customer_id", "left_semi"),
+                      lambda rows: engagement.event_sessions(rows, gap_minutes))
+    newest = results.groupBy("customer_id").agg(F.max(BATCH).alias(BATCH))
+    return results.join(newest, ["customer_id", BATCH], "left_semi").drop(BATCH).distinct()

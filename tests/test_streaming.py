@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -127,16 +128,16 @@ def test_event_session_stream_equals_batch(spark, sf001, tmp_path):
     assert a == b
 
 
-def test_change_log_compaction_keeps_the_latest_rows(spark, tmp_path):
-    from pyspark.sql import types as T
-
-    from churnscope.streaming.changelog import ChangeLog
-    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
-    log = ChangeLog(spark, str(tmp_path / "log"))
-    log.append(spark.createDataFrame([(1, 10), (2, 20)], schema), 0)
-    log.append(spark.createDataFrame([(1, 11)], schema), 1)
-    log.append(spark.createDataFrame([(1, 99)], schema), 1)          # a replayed batch id is ignored
-    assert log.compact(schema, ["k"], min_batches=2)
-    log.append(spark.createDataFrame([(2, 21), (3, 30)], schema), 2)
-    assert not log.compact(schema, ["k"], min_batches=2)
-    assert sorted(map(tuple, log.current(schema, ["k"]).collect())) == [(1, 11), (2, 21), (3, 30)]
+def test_repeated_batches_do_no_harm(spark, sf0001, tmp_path):
+    """The results of every batch lie there twice, as after a failure between writing them and noting the batch."""
+    events = spark.read.schema(schemas.PRODUCT_EVENTS).parquet(f"{sf0001}/product_events.parquet")
+    landing = str(tmp_path / "events")
+    events.repartition(2, "event_id").write.parquet(landing)
+    for name, report, batch in [("daily", stream_reports.streaming_daily_active_users, engagement.daily_active_users),
+                                ("sessions", stream_reports.streaming_event_sessions, engagement.event_sessions)]:
+        state = str(tmp_path / name)
+        report(spark, landing, state, files_per_batch=1)
+        for part in list((tmp_path / name / "results").glob("part-*.parquet")):
+            shutil.copy(part, part.with_name(f"again-{part.name}"))
+        a, b = same_rows(report(spark, landing, state).collect(), batch(events).collect())
+        assert a == b, name
