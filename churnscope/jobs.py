@@ -12,7 +12,8 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnscope.plans import accounts, collections, data_quality, engagement, history, loading, merging, operations, reports, revenue, studies
+from churnscope.plans import (accounts, backtest, collections, corrections, data_quality, engagement, history, loading, merging, operations, reports,
+                              revenue, studies)
 from churnscope.plans import features as feat
 from churnscope.plans import propensity
 from churnscope.sources import schemas
@@ -533,3 +534,25 @@ def rolling_active_users(spark: SparkSession, folder: str, run_id: str | None =
     """Daily, weekly and monthly active users per tier, from stored daily summaries."""
     sketches = engagement.daily_user_sketches(load(spark, folder, "product_events"))
     return engagement.rolling_active_users(_store(spark, "rolling_active_users", run_id).write(sketches, "daily_users"))
+
+
+def churn_model_backtest(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """Score accounts at past month ends with churn models that know only what was known then, and store how well they did."""
+    return backtest.churn_model_backtest(account_month_history(spark, folder), _store(spark, "churn_model_backtest", run_id))
+
+
+def correct_activity_tiers(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """Store sessions and events with the tier held at that moment, and count logged against held tiers."""
+    return corrections.correct_activity_tiers(load_many(spark, folder, ["sessions", "product_events", "subscriptions", "plans"]),
+                                              _store(spark, "correct_activity_tiers", run_id))
+
+
+def sync_account_documents(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """Bring the account documents in line with the accounts, store them, and list what changed."""
+    t = load_many(spark, folder, ["customers", "plans", "customer_docs"])
+    return corrections.sync_account_documents(t["customers"], t["plans"], t["customer_docs"], _store(spark, "sync_account_documents", run_id))
+
+
+def revenue_at_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Recurring revenue that each tier can expect to lose to churn in the coming months."""
+    return reports.revenue_at_risk(load(spark, folder, "customers"), load(spark, folder, "plans"))

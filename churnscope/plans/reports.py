@@ -6,15 +6,18 @@ few also the raw tables) and returns one small report.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions.scalar import clamp_scaled, exact_mean, map_values, order_position, round_ratio
-from churnscope.operators.common import attach_scalar, complete_categories
+from churnscope.operators.common import attach_scalar, bounded_broadcast, complete_categories
 from churnscope.operators.stats import (box_stats, describe_by, exact_quantiles, kernel_density, pivot_table,
                                         value_frequencies, welch_ttest)
+from churnscope.plans.features import AS_OF
 from churnscope.sources.schemas import COUNTRY_ISO3, TIERS
 
 TIER_SLICES = ["all"] + TIERS
@@ -230,3 +233,34 @@ def tenure_survival_by_tier(features: DataFrame) -> DataFrame:
     return events.select("tier", F.col("tenure_days").cast("int").alias("tenure_days"), "at_risk",
                          F.col("churned").cast("long").alias("churned"),
                          F.product(factor).over(w_asc).alias("survival"))
+
+
+def revenue_at_risk(customers: DataFrame, plans: DataFrame, horizons: Sequence[int] = (30, 90, 180, 365), as_of: dt.date = AS_OF) -> DataFrame:
+    """Recurring revenue at list price that each tier can expect to lose to churn within each of ``horizons`` days.
+
+    An account of tenure t stays h days longer with probability
+    S(t + h) / S(t), where S is its tier's survival by tenure. Accounts are
+    summed per tier and tenure first, so S is looked up once per distinct
+    tenure. All horizons are summed in one pass and hence in one order, so no
+    rounding makes a longer horizon lose less than a shorter one.
+    """
+    tenure = F.datediff(F.coalesce("churn_date", F.lit(as_of)), "signup_date")
+    known = customers.join(bounded_broadcast(plans.select("plan_id", "tier", "monthly_price")), "plan_id").select(
+        "tier", "monthly_price", tenure.alias("tenure_days"), F.col("churn_date").isNotNull().alias("churned"))
+    active = _known_tier(known).filter("NOT churned AND tenure_days >= 0").groupBy("tier", "tenure_days").agg(
+        F.count("*").alias("accounts"), F.sum("monthly_price").alias("mrr"))
+    curve = tenure_survival_by_tier(known).select("tier", F.col("tenure_days").alias("day"), "survival")
+    asked = active.withColumn("ahead", F.explode(F.array(*map(F.lit, (0, *horizons))))).withColumn("day", F.col("tenure_days") + F.col("ahead"))
+    by_day = Window.partitionBy("tier").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    found = asked.unionByName(curve, allowMissingColumns=True).withColumn(
+        "survival", F.coalesce(F.last("survival", ignorenulls=True).over(by_day), F.lit(1.0))).filter("ahead IS NOT NULL")
+    wide = found.groupBy("tier", "tenure_days", "accounts", "mrr").agg(*(F.max(F.when(F.col("ahead") == h, F.col("survival"))).alias(f"s{h}") for h in (0, *horizons)))
+    sums = []
+    for h in horizons:
+        lost = 1 - F.col(f"s{h}") / F.col("s0")
+        sums += [F.sum(F.col("accounts") * lost).alias(f"churns{h}"), F.sum(F.col("mrr").cast("double") * lost).alias(f"mrr{h}")]
+    tiers = wide.groupBy("tier").agg(F.sum("accounts").alias("accounts"), F.sum("mrr").cast("decimal(20,2)").alias("current_mrr"), *sums)
+    rows = F.explode(F.array(*(F.struct(F.lit(h).alias("horizon_days"), F.col(f"churns{h}").alias("churns"), F.col(f"mrr{h}").alias("mrr")) for h in horizons)))
+    return tiers.withColumn("at", rows).select(
+        "tier", "at.horizon_days", "accounts", "current_mrr", F.col("at.churns").alias("expected_churns"),
+        F.least("at.mrr", F.col("current_mrr").cast("double")).alias("mrr_at_risk"))

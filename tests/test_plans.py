@@ -13,7 +13,8 @@ STORING = {"load_relational_tables", "load_document_collections", "customer_snap
            "document_engagement_report", "churn_wrangling_report", "dashboard_data_build",
            "customer_features_stored", "streaming_session_stats", "streaming_daily_active_users",
            "streaming_feature_counts_hourly", "streaming_event_sessions", "churn_propensity_model",
-           "merge_duplicate_accounts", "monthly_usage_rollup", "customer_activity_store", "rolling_active_users"}
+           "merge_duplicate_accounts", "monthly_usage_rollup", "customer_activity_store", "rolling_active_users",
+           "churn_model_backtest", "correct_activity_tiers", "sync_account_documents"}
 REPORTS = sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
                  if f.__module__ == jobs.__name__ and not n.startswith("_") and n not in STORING)
 
