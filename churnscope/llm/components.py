@@ -6,19 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Parts that the neighbours of one vertex are dealt into, so that a vertex with very many of them is joined by as many tasks.
+PARTS = 256
+
+
+def _with_least(links: DataFrame, vertex: str, near: str) -> DataFrame:
+    """Add each vertex's smallest neighbour (``least``) to all its links."""
+    dealt = links.withColumn("part", F.pmod(F.xxhash64(near), F.lit(PARTS)))
+    least = dealt.groupBy(vertex).agg(F.min(near).alias("least"), F.collect_set("part").alias("parts"))
+    return dealt.join(least.select(vertex, "least", F.explode("parts").alias("part")), [vertex, "part"])
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a vertex to the smallest vertex of its neighbourhood."""
     both = edges.union(edges.select("low", "high")).toDF("vertex", "near")
-    least = both.groupBy("vertex").agg(F.min("near").alias("least"))
-    return (both.filter("near > vertex").join(least, "vertex")
+    return (_with_least(both, "vertex", "near").filter("near > vertex")
             .select(F.col("near").alias("high"), F.least("vertex", "least").alias("low")).distinct())
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link a vertex and its smaller neighbours to the smallest of them."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
-    moved = edges.join(least, "high").filter("low > least").select(F.col("low").alias("high"), F.col("least").alias("low"))
-    return moved.union(least.select("high", "least")).distinct()
+    moved = F.when(F.col("low") > F.col("least"), F.col("low")).otherwise(F.col("high"))
+    return _with_least(edges, "high", "low").select(moved.alias("high"), F.col("least").alias("low")).distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
