@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from churnscope import jobs
 from churnscope.functions.scalar import round_ratio
+from churnscope.operators import common, quality
 from churnscope.operators.ranking import ordered_prefix, value_ranks
 from churnscope.operators.sessionize import gap_sessions
 from churnscope.operators.stats import exact_quantiles, welch_ttest
@@ -334,3 +335,12 @@ def test_session_pages_join_lets_busy_accounts_be_split(spark, sf001):
     """The right side of a left join can't be split, so no such join may bring the pages in."""
     plan = jobs.customer_session_pages(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "Join Inner" in plan and "Join LeftOuter" not in plan
+
+
+def test_repeated_keys_are_counted_by_as_many_tasks_as_the_rows_need(spark, monkeypatch):
+    monkeypatch.setattr(common, "TASK_ROWS", 100)
+    rows = spark.range(1000).selectExpr("id AS k").union(spark.range(0, 1000, 2).selectExpr("id AS k")).union(
+        spark.sql("SELECT CAST(NULL AS BIGINT) AS k FROM range(3)"))
+    found = quality.unique_violations(rows, "t", "k").withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((int(r.key_value), r.occurrences) for r in found) == [(k, 2) for k in range(0, 1000, 2)]
+    assert len({r.task for r in found}) > 10
