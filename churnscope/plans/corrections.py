@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnscope.operators.common import bounded_broadcast, drop_copies
+from churnscope.operators.common import bounded_broadcast, deal_by_key, drop_copies
 from churnscope.sources import schemas
 from churnscope.sources.store import ResultStore
 
@@ -30,27 +30,29 @@ def held_tiers(days: DataFrame, subscriptions: DataFrame, plans: DataFrame) -> D
         "customer_id", "day", F.col("latest.tier").alias("held_tier"))
 
 
-def _with_held(rows: DataFrame, key: str, time: str, held: DataFrame) -> DataFrame:
-    return drop_copies(rows, key).withColumn("day", F.to_date(time)).join(held, ["customer_id", "day"], "left")
-
-
 def correct_activity_tiers(tables: Mapping[str, DataFrame], store: ResultStore) -> DataFrame:
     """Store sessions and events with the tier that the account held at that moment, and count logged against held tiers.
 
     A row whose account held no known tier that day keeps its logged one.
     Tiers are looked up once per account and day and stored as
     ``held_tiers``. A busy account's rows meet them day by day, so they spread
-    over many tasks.
+    over many tasks. Only the columns that this needs take part; what was
+    found is stored by row key as ``<collection>_tiers``. Whole rows are thus
+    shuffled once, by their key, to drop copies and to take over their tier.
     """
     days = [tables[name].filter("customer_id IS NOT NULL").select("customer_id", F.to_date(time).alias("day")) for name, time in ACTIVITY_TIMES.items()]
     held = store.write(held_tiers(reduce(DataFrame.union, days).distinct(), tables["subscriptions"], tables["plans"]), "held_tiers")
     counts = []
     for name, time in ACTIVITY_TIMES.items():
         rows, key = tables[name], schemas.KEYS[name]
-        store.write(_with_held(rows, key, time, held).withColumn("tier", F.coalesce("held_tier", "tier")).select(rows.columns), name)
-        # Counting reads four columns again, which costs less than storing logged tiers beside the corrected ones.
-        per_account = _with_held(rows.select(key, "customer_id", time, "tier"), key, time, held).groupBy("tier", "held_tier", "customer_id").agg(F.count("*").alias("n"))
-        counts.append(per_account.groupBy(F.lit(name).alias("collection"), F.col("tier").alias("logged_tier"), "held_tier").agg(
+        n = rows.count()
+        logged = rows.select(key, "customer_id", F.to_date(time).alias("day"), F.col("tier").alias("logged_tier"))
+        tiers = store.write(drop_copies(deal_by_key(logged, key, n), key).join(held, ["customer_id", "day"], "left").drop("day"), f"{name}_tiers")
+        found = deal_by_key(tiers.filter("held_tier IS NOT NULL").select(key, "held_tier"), key, n)
+        store.write(drop_copies(deal_by_key(rows, key, n), key).join(found, key, "left")
+                    .withColumn("tier", F.coalesce("held_tier", "tier")).select(rows.columns), name)
+        per_account = tiers.groupBy("logged_tier", "held_tier", "customer_id").agg(F.count("*").alias("n"))
+        counts.append(per_account.groupBy(F.lit(name).alias("collection"), "logged_tier", "held_tier").agg(
             F.sum("n").alias("row_count"), F.count("customer_id").alias("customers")))
     return reduce(DataFrame.union, counts)
 

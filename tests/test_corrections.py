@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,6 +34,26 @@ def test_activity_keeps_all_but_its_tier(spark, request, tmp_path, folder):
         assert final == {r.tier: r["count"] for r in stored.groupBy("tier").count().collect()}
 
 
+def test_whole_activity_rows_are_shuffled_once(spark, sf0001, tmp_path, capsys):
+    plans = {}
+
+    class Watched(ResultStore):
+        def write(self, df, name, keep_order=False):
+            df.explain("formatted")
+            plans[name] = capsys.readouterr().out
+            return super().write(df, name, keep_order)
+
+    tables = load_many(spark, sf0001, ["sessions", "product_events", "subscriptions", "plans"])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        corrections.correct_activity_tiers(tables, Watched(spark, str(tmp_path)))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for name in corrections.ACTIVITY_TIMES:
+        shuffled = [int(n) for n in re.findall(r"\) Exchange\nInput \[(\d+)\]", plans[name])]
+        assert sum(n >= len(tables[name].columns) for n in shuffled) == 1
+
+
 @pytest.mark.parametrize("folder", ["sf0001", "odd"])
 def test_synced_documents_need_no_further_change(spark, request, tmp_path, folder):
     t = load_many(spark, request.getfixturevalue(folder), ["customers", "plans", "customer_docs"])
