@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnscope import jobs
+from churnscope.operators import common
 from churnscope.plans import backtest, corrections, history, reports
 from churnscope.sources import schemas
 from churnscope.sources.store import ResultStore
@@ -34,7 +35,8 @@ def test_activity_keeps_all_but_its_tier(spark, request, tmp_path, folder):
         assert final == {r.tier: r["count"] for r in stored.groupBy("tier").count().collect()}
 
 
-def test_whole_activity_rows_are_shuffled_once(spark, sf0001, tmp_path, capsys):
+def test_whole_activity_rows_are_shuffled_once(spark, sf0001, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(common, "TASK_ROWS", 500)
     plans = {}
 
     class Watched(ResultStore):
