@@ -22,6 +22,8 @@ from churnscope.llm.chunks import ChunkEncoder
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: States that are remembered before the transducer is built afresh.
 MAX_STATES = 200_000
+#: Characters of words that are remembered while documents are encoded next to other work.
+SMALL_MEMO_CHARS = 1_500_000
 
 
 @lru_cache(maxsize=1)
@@ -34,7 +36,7 @@ def public_classes() -> tuple[str, frozenset[str]]:
     """
     import tiktoken
 
-    signs = "".join(chr(i) for i in range(0x110000) if not 0xD800 <= i < 0xE000)
+    signs = np.r_[:0xD800, 0xE000:0x110000].astype("<u4").tobytes().decode("utf-32-le")
     pattern, differing = PATTERN.replace(r"\S", r"[^\s]"), set()
     for name in (r"\p{L}", r"\p{N}", r"\s"):
         encoding = tiktoken.Encoding("class", pat_str=name, mergeable_ranks={bytes([i]): i for i in range(256)}, special_tokens={})
@@ -49,27 +51,26 @@ def public_classes() -> tuple[str, frozenset[str]]:
 
 
 class BytePairTransducer:
-    """Turns bytes into the tokens that merging by rank would give, in one pass.
+    """Turns bytes into the tokens that merging by rank would give.
 
     A sequence of tokens is the BPE encoding of its bytes exactly if each two
-    neighbours are the encoding of theirs. So each prefix of the input has
-    one last token, and a state only needs the ways in which the bytes since
-    some token boundary may still grow into a token: (tokens not yet emitted,
-    last token, bytes since). What all ways agree on is emitted, which takes
-    no more lookahead than the longest token. States and transitions are
-    computed when first met.
+    neighbours are the encoding of theirs. So a state is a pair of neighbours,
+    and a step reads the bytes of one more token, which must fit the last one.
+    Longer tokens are tried first. Each prefix of the input has one encoding
+    at most, so an end from which no step leads on is never visited again, and
+    the work grows with the length of the input. States are judged when first
+    met.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.prefixes = {token[:i] for token in ranks for i in range(1, len(token))}
+        sizes: dict[bytes, set[int]] = {}
+        for token in ranks:
+            sizes.setdefault(token[:2], {1}).add(len(token))
+        #: Lengths of the tokens that begin with the same two bytes, longest first.
+        self.lengths = {start: tuple(sorted(found, reverse=True)) for start, found in sizes.items()}
         self.ends: dict[bytes, tuple[list, list] | None] = {b"": ([], [])}
-        self._restart()
-
-    def _restart(self) -> None:
-        self.states = [(((), b"", b""),)]
-        self.numbers = {self.states[0]: 0}
-        self.moves: dict[tuple[int, int], tuple[int, tuple[bytes, ...]]] = {}
+        self.states: dict[tuple[bytes, bytes], bool] = {}
 
     def _last_merge(self, token: bytes) -> list[bytes]:
         """The parts that merging by rank, lowest and leftmost first, leaves of a token before the last merge."""
@@ -107,41 +108,35 @@ class BytePairTransducer:
                     return False
         return True
 
-    def _move(self, state: int, byte: int) -> tuple[int, tuple[bytes, ...]]:
-        ways, ended = [], None
-        for pending, last, since in self.states[state]:
-            grown = since + bytes((byte,))
-            if grown in self.prefixes:
-                ways.append((pending, last, grown))
-            if ended is None and grown in self.ranks and self._fits(last, grown):
-                ended = (pending + (grown,), grown, b"")
-        ways.append(ended)
-        agreed = os.path.commonprefix([pending for pending, _, _ in ways])
-        following = tuple((pending[len(agreed):], last, since) for pending, last, since in ways)
-        number = self.numbers.setdefault(following, len(self.states))
-        if number == len(self.states):
-            self.states.append(following)
-        return number, tuple(agreed)
-
     def tokens(self, piece: bytes) -> list[bytes]:
-        if piece in self.ranks:
+        ranks, states, lengths = self.ranks, self.states, self.lengths
+        if piece in ranks:
             return [piece]
-        if len(self.states) > MAX_STATES:
-            self._restart()
-        state, found = 0, []
-        for byte in piece:
-            move = self.moves.get((state, byte))
-            if move is None:
-                move = self.moves[state, byte] = self._move(state, byte)
-            state = move[0]
-            found += move[1]
-        return found + [t for pending, _, since in self.states[state] if not since for t in pending]
+        if len(states) > MAX_STATES:
+            states.clear()
+        found, last, start, size, dead = [], b"", 0, len(piece), set()
+        while start < size:
+            for length in lengths.get(piece[start:start + 2], (1,)):
+                end = start + length
+                if end <= size and end not in dead and (token := piece[start:end]) in ranks:
+                    fits = states.get((last, token))
+                    if fits is None:
+                        fits = states[last, token] = self._fits(last, token)
+                    if fits:
+                        found.append(token)
+                        last, start = token, end
+                        break
+            else:
+                dead.add(start)
+                start -= len(found.pop())
+                last = found[-1] if found else b""
+        return found
 
 
 class ByteBpe:
     """Encoder and decoder for one vocabulary; ``ids`` are little-endian unsigned 32-bit integers."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, memo_chars: int | None = None):
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.transducer = BytePairTransducer(ranks)
@@ -151,7 +146,7 @@ class ByteBpe:
         pattern, self.differing = public_classes()
         # Slow, as its sets have many ranges, and only needed for signs that the libraries judge differently.
         self.exact_pieces = regex.compile(pattern)
-        self.encode = ChunkEncoder(self._encode)
+        self.encode = ChunkEncoder(self._encode, memo_chars)
 
     def _encode(self, text: str) -> bytes:
         pieces = self.pieces if text.isascii() or self.differing.isdisjoint(text) else self.exact_pieces
@@ -171,8 +166,8 @@ class ByteBpe:
 
 
 @lru_cache(maxsize=2)
-def load(path: str) -> ByteBpe:
-    return ByteBpe(path)
+def load(path: str, memo_chars: int | None = None) -> ByteBpe:
+    return ByteBpe(path, memo_chars)
 
 
 def rank_file(folder: str | None = None) -> str:
@@ -183,12 +178,11 @@ def rank_file(folder: str | None = None) -> str:
 def encode_documents(documents: DataFrame, ranks: str) -> DataFrame:
     """Add ``token_ids`` (little-endian unsigned 32-bit integers) to documents; NULL text counts as empty.
 
-    Each task frees the transducer and the remembered words when it ends.
-    They take some 200 MB, and Spark uses its Python workers again for
-    whatever comes next.
+    Each task remembers few words and frees them and the transducer when it
+    ends, because Spark uses its Python workers again for whatever comes next.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = load(ranks)
+        bpe = load(ranks, SMALL_MEMO_CHARS)
         try:
             for batch in batches:
                 for start in range(0, batch.num_rows, 1000):

@@ -6,6 +6,7 @@ import base64
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -55,6 +56,19 @@ def test_memo_starts_afresh(reference, monkeypatch):
         assert encoder.encode(text) == packed(reference.encode_ordinary(text))
 
 
+def test_transducer_stays_small_on_ever_new_words():
+    draw, encoder = random.Random(7), bpe.load(bpe.rank_file())
+    syllables = ["th", "er", "on", "an", "re", "in", "ed", "nd", "ha", "at", "en", "es", "of", "or", "ti", "hi", "ing", "tion"]
+    words = {"".join(draw.choices(syllables, k=5)).encode() for _ in range(20_000)}
+    transducer = bpe.BytePairTransducer(encoder.transducer.ranks)
+    tracemalloc.start()
+    for word in words:
+        transducer.tokens(word)
+    taken = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert taken < 10_000_000
+
+
 def test_round_trip_of_documents(corpus, odd_documents, reference):
     for documents in (corpus, odd_documents, odd_documents.limit(0)):
         texts = [(r.doc_id, r.text or "") for r in documents.select("doc_id", "text").collect()]
