@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -60,6 +61,35 @@ def test_alignment_equals_a_walk_over_bytes(spark, request, which):
     assert expected[90_002][:3] == (0, 0, 0) and expected[90_003][0] > 5
 
 
+def test_words_are_aligned_once(monkeypatch):
+    encoder, width = token_alignment.load_encoder(BYTES_FILE)
+    pieces, b_bytes = token_alignment._pieces(PIECES_FILE)
+    asked = []
+
+    class Counting:
+        def encode(self, words, num_threads):
+            asked.extend(words)
+            return pieces.encode(words, num_threads=num_threads)
+
+    def encode(text):
+        return np.frombuffer(encoder.encode(text), f"<u{width}").astype(np.int64)
+
+    words = token_alignment.WordAlignments(encode, token_alignment._byte_lengths(BYTES_FILE), Counting(), b_bytes)
+    monkeypatch.setattr(token_alignment, "KNOWN_WORDS", 3)
+    texts = ["the cat's naïve friend, the other cat", "the cat's 中文 friend", "an unheard-of the cat's\nfriend a▁b"]
+    tokenizer = Tokenizer.from_file(BYTES_FILE)
+    for text in texts:
+        words.learn(text.split(" "))
+        for word in set(text.split(" ")) - {"a▁b"}:
+            groups = walk(word, tokenizer, pieces)
+            expected = ";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups)
+            links = Counter(a << 32 | b for left, right in groups for a in left for b in right)
+            assert words[word][:4] == (sum(len(a) for a, _ in groups), sum(len(b) for _, b in groups), len(groups), expected)
+            assert Counter(words[word][4]) == links
+    assert "a▁b" not in words
+    assert len(asked) == len(set(asked))
+
+
 def test_tables_without_tokens(spark, odd_documents):
     aligned = token_alignment.align_documents(odd_documents.limit(0), BYTES_FILE, PIECES_FILE)
     assert token_alignment.score_links(aligned).count() == 0
