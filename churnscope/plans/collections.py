@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,15 +42,18 @@ class AppendedCollection:
         found = committed_versions(self.spark, self.root)
         return self.spark.read.schema(self.schema).parquet(*found) if found else self.spark.createDataFrame([], self.schema)
 
-    def append(self, rows: DataFrame, batch: str) -> DataFrame:
+    def append(self, rows: DataFrame, batch: str, since: Column | None = None) -> DataFrame:
         """Store the rows whose key is new and return those that the batch added, now or when first loaded.
 
         Only keys of stored rows from the batch's own span of time are read.
+        A caller that knows a time before which no row of the batch lies
+        gives it as ``since``; otherwise the batch is read once more to find it.
         """
         stored = self.rows_of(batch)
         if stored is None:
-            first = rows.agg(F.min(self.time)).first()[0]
-            known = self.read().filter(F.col(self.time) >= F.lit(first).cast("timestamp_ntz")).select(self.key)
+            if since is None:
+                since = F.lit(rows.agg(F.min(self.time)).first()[0]).cast("timestamp_ntz")
+            known = self.read().filter(F.col(self.time) >= since).select(self.key)
             new = drop_copies(rows, self.key).join(known, self.key, "left_anti").select(self.schema.fieldNames())
             stored = ResultStore(self.spark, self.root).write(new, f"batch={batch}")
         return stored

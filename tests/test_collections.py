@@ -8,6 +8,7 @@ from collections import defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnscope import jobs
 from churnscope.operators.joins import full_join_null_safe, interval_counts
@@ -52,6 +53,23 @@ def test_a_batch_that_stopped_half_way_is_loaded_anew(spark, tmp_path):
     assert stored.read().count() == 50
 
 
+def test_a_batch_of_known_span_is_read_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+    given = [session(i, 1 + i) for i in range(9)]
+
+    def counted(row):
+        seen.add(1)
+        return row
+
+    stored = collection(spark, tmp_path)
+    stored.append(spark.createDataFrame(given[:5], schemas.SESSIONS), "one")
+    rows = spark.createDataFrame(spark.sparkContext.parallelize(given[3:], 2).map(counted), schemas.SESSIONS)
+    since = F.lit(dt.datetime(2024, 1, 2)).cast("timestamp_ntz")
+    assert stored.append(rows, "two", since).count() == 4 and seen.value == 6
+    assert stored.append(rows, "two", since).count() == 4 and seen.value == 6
+    assert sorted(map(tuple, stored.read().collect())) == given
+
+
 def test_merged_tables_keep_every_row(spark, sf0001, tmp_path):
     tables = load_many(spark, sf0001, ["customers", *merging.OWNED])
     store = ResultStore(spark, str(tmp_path))
