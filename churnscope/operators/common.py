customer_activity_store: shuffle sessions and events once before storing them

Symptom: storing both tables by customer shuffled all their rows twice.
Evidence: rows went to one task per id to drop copies, then again to the task that writes their bucket; 4 exchanges, and only 165 of 256 writing tasks had rows.
Fix: copies share the customer as well as the id, so rows go straight to the task that writes them and copies are dropped there. Each writing task gets its share of exactly one bucket, and larger tables get more of these tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 579 -> 464 s, shuffle 4.71 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.49 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 503 -> 403 MB; at 6 GB of input CPU 2069 -> 1964 s, shuffle 28.23 -> 13.79 GB, spill 0.23 -> 0.00 GB, read 9.43 -> 9.21 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 906 -> 537 MB; with hot keys, at 1 GB of input CPU 530 -> 523 s, shuffle 4.67 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.46 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 503 -> 470 MB.

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def drop_copies(df: DataFrame, key: str) -> DataFrame:
+def drop_copies(df: DataFrame, key: str, dealt_by: Sequence[str] = ()) -> DataFrame:
     """Keep one row per ``key`` where rows sharing a key are exact copies.
 
     Spark removes copies map-side before the shuffle on ``key``, so each
-    copy crosses the network at most once per partition.
+    copy crosses the network at most once per partition. Rows already dealt
+    out by columns, which copies share as well, need no shuffle when these
+    are given as ``dealt_by``.
     """
-    return df.dropDuplicates([key])
+    return df.dropDuplicates([*dealt_by, key])
 
 
 # Rows that one task should get when rows are dealt out by a key that few rows share.
@@ -39,13 +41,17 @@ def deal_by_key(df: DataFrame, key: str, rows: int) -> DataFrame:
 # Largest optimizer size estimate, in bytes, that is broadcast without counting rows (Spark's own
 # default threshold for automatic broadcasts).
 BROADCAST_BYTES_LIMIT = 10 * 1024 * 1024
+# Spark takes rows of unknown size for some 2**63 bytes; no real table comes near this.
+UNKNOWN_BYTES = 2**55
 
 
-def _estimated_bytes(df: DataFrame) -> int | None:
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate, which for a stored table is the size of its files; None if unknown."""
     try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
         return None
+    return size if size < UNKNOWN_BYTES else None
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
@@ -57,7 +63,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
     above ``max_bytes`` or unknown, the rows are counted, reading at most
     ``max_rows + 1`` of them. Above both bounds Spark plans a shuffle join.
     """
-    est = _estimated_bytes(df)
+    est = estimated_bytes(df)
     if est is not None and est <= max_bytes:
         return F.broadcast(df)
     n = df.limit(max_rows + 1).count()

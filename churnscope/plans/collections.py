@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnscope.functions.scalar import month_start
-from churnscope.operators.common import drop_copies
+from churnscope.operators.common import drop_copies, estimated_bytes
 from churnscope.operators.joins import full_join_null_safe
 from churnscope.sources import schemas
 from churnscope.sources.store import ResultStore, committed_versions
@@ -16,8 +18,10 @@ from churnscope.sources.tables import apply_defaults, scan_documents
 #: What the usage table holds for a measure that no source reports.
 USAGE_DEFAULTS = {"login_count": (0, T.IntegerType()), "feature_usage": (0, T.IntegerType()), "session_mins": (0, T.DecimalType(10, 2))}
 FEATURE_EVENTS = ["feature_click", "report_generated", "export_done"]
-#: Buckets of the activity tables, and tasks that share the rows of one bucket when it is written.
+#: Buckets of the activity tables, and the least number of tasks that share the rows of one bucket when it is written.
 ACTIVITY_BUCKETS, WRITERS = 64, 4
+#: Bytes of a table for which each bucket gets another task, so that a busy account's rows fit a task at any size.
+WRITER_BYTES = 256 * 2**20
 
 
 class AppendedCollection:
@@ -98,6 +102,18 @@ def monthly_usage_rollup(sessions: DataFrame | None, events: DataFrame | None, s
     return store.write(filled.select(*keys, *USAGE_DEFAULTS), "usage_metrics")
 
 
+def dealt_by_customer(rows: DataFrame, key: str) -> DataFrame:
+    """Each row once, in the task that writes it to its bucket of ``customer_id``.
+
+    Copies share the customer as well as the key, so they meet in that task
+    and the rows are shuffled once. Each task gets its share of one bucket.
+    """
+    writers = max(WRITERS, math.ceil((estimated_bytes(rows) or 0) / WRITER_BYTES))
+    bucket, part = F.pmod(F.hash("customer_id"), F.lit(ACTIVITY_BUCKETS)), F.pmod(F.hash(key), F.lit(writers))
+    dealt = rows.withColumn("__task", bucket * writers + part).repartitionById(ACTIVITY_BUCKETS * writers, "__task")
+    return drop_copies(dealt, key, ["__task"]).drop("__task")
+
+
 def store_by_customer(rows: DataFrame, key: str, name: str, store: ResultStore) -> DataFrame:
     """Store each row once in a table bucketed by ``customer_id`` and read it back.
 
@@ -105,11 +121,10 @@ def store_by_customer(rows: DataFrame, key: str, name: str, store: ResultStore)
     Several tasks write each bucket, so a busy account doesn't hold up one of
     them. Each run makes a table of its own, with its files in the store.
     """
-    bucket, part = F.pmod(F.hash("customer_id"), F.lit(ACTIVITY_BUCKETS)), F.pmod(F.hash(key), F.lit(WRITERS))
     table = f"{name}_{store.run_id}".replace("-", "_").lower()
     if not rows.sparkSession.catalog.tableExists(table):
-        (drop_copies(rows, key).repartition(ACTIVITY_BUCKETS * WRITERS, bucket, part)
-         .write.bucketBy(ACTIVITY_BUCKETS, "customer_id").option("path", store.version_path(name)).saveAsTable(table))
+        (dealt_by_customer(rows, key).write.bucketBy(ACTIVITY_BUCKETS, "customer_id")
+         .option("path", store.version_path(name)).saveAsTable(table))
     return rows.sparkSession.table(table)
 
 

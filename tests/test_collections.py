@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnscope import jobs
+from churnscope.operators.common import estimated_bytes
 from churnscope.operators.joins import full_join_null_safe, interval_counts
 from churnscope.plans import collections, engagement, merging, revenue
 from churnscope.sources import schemas
@@ -111,6 +112,25 @@ def test_stored_activity_joins_without_shuffle(spark, sf0001, tmp_path):
     assert sorted(map(str, sessions.collect())) == sorted(map(str, load(spark, sf0001, "sessions").distinct().collect()))
 
 
+def test_activity_is_shuffled_once_and_each_row_kept_once(spark):
+    """Made-up sessions: a busy account, unknown accounts and values, and every third row twice."""
+    given = [(i, draw, None, dt.datetime(2024, 1, 1), None, None, "" if i % 2 else None, i) for i, draw in enumerate([7, 7, 7, None, 1, 2] * 60)]
+    dealt = collections.dealt_by_customer(spark.createDataFrame(given + given[::3], schemas.SESSIONS), "session_id")
+    assert plan_of(dealt).count("Exchange") == 1
+    assert sorted(map(tuple, dealt.collect())) == given
+    tasks = defaultdict(set)
+    for r in dealt.select("customer_id", F.spark_partition_id().alias("task")).collect():
+        tasks[r.task].add(r.customer_id)
+    assert all(len(found) == 1 for found in tasks.values()) and sum(found == {7} for found in tasks.values()) == collections.WRITERS
+
+
+def test_larger_tables_are_written_by_more_tasks(spark, sf0001, monkeypatch):
+    rows = load(spark, sf0001, "sessions")
+    assert collections.dealt_by_customer(rows, "session_id").rdd.getNumPartitions() == collections.ACTIVITY_BUCKETS * collections.WRITERS
+    monkeypatch.setattr(collections, "WRITER_BYTES", estimated_bytes(rows) // 5)
+    assert collections.dealt_by_customer(rows, "session_id").rdd.getNumPartitions() >= collections.ACTIVITY_BUCKETS * 5
+
+
 def test_interval_counts_equal_plain_search(spark):
     draw, start = random.Random(3), dt.date(2023, 1, 1)
     anchors = [(i, draw.choice([1, 1, 1, 2, None]), start + dt.timedelta(draw.randrange(400))) for i in range(120)]
